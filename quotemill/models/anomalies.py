@@ -27,8 +27,9 @@ _PRIOR_TICKS = 50
 _EVEN_ODDS_AT = 5.0
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
+# Floors for pairs that hardly vary: on the log spread, and on jumps in basis points.
 _LEAST_SPREAD_SCALE = 0.1
-_LEAST_JUMP = 0.5
+_LEAST_JUMP_SCALE = 0.5
 
 
 def tick_features(ticks: DataFrame, events: DataFrame) -> DataFrame:
@@ -90,11 +91,12 @@ def _suspicion(deviations: Column) -> Column:
 
 def apply_profiles(features: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add `anomaly_score` and its main `reason`. Both are null where there is no profile."""
-    # A mid can always wobble by about half the spread, however little time has passed.
-    wobble = F.greatest(F.expm1("usual_log_spread") / 2, F.lit(_LEAST_JUMP))
+    # A mid can always wobble by half the spread, however little time has passed.
+    beyond_spread = F.greatest(F.col("jump") - F.expm1("usual_log_spread") / 2, F.lit(0.0))
+    jump_scale = _LEAST_JUMP_SCALE + F.col("usual_jump") * F.col("root_minutes")
     spread_scale = F.greatest("spread_scale", F.lit(_LEAST_SPREAD_SCALE))
     scores = {
-        "jump": _suspicion(F.col("jump") / (wobble + F.col("usual_jump") * F.col("root_minutes"))),
+        "jump": _suspicion(beyond_spread / jump_scale),
         "spread": _suspicion((F.col("log_spread") - F.col("usual_log_spread")) / spread_scale),
         "frozen": F.col("frozen").cast("int") / (1 + 20 * F.col("frozen_share")),
     }

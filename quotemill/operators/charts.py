@@ -64,14 +64,22 @@ def date_extent(series: DataFrame, label: str) -> DataFrame:
     )
 
 
-def trailing_ranges(series: DataFrame, presets: Sequence[str] = tuple(PRESET_MONTHS)) -> DataFrame:
-    """The dated rows of a series under each `preset`, counted back from its overall last date."""
+def last_date(series: DataFrame) -> Column:
+    """The latest date of a whole series, as a scalar subquery."""
+    return series.agg(F.max("date")).scalar()
+
+
+def trailing_ranges(
+    series: DataFrame, presets: Sequence[str] = tuple(PRESET_MONTHS), end: Column | None = None
+) -> DataFrame:
+    """The dated rows under each `preset`, counted back from `end` or the series' `last_date`."""
     if unknown := set(presets) - set(PRESET_MONTHS):
         raise ValueError(f"Unknown presets {sorted(unknown)}; choose from {list(PRESET_MONTHS)}.")
-    stored = materialize(series)
-    last_date = stored.agg(F.max("date")).scalar()
-    return stored.select(F.explode(F.lit(list(presets))).alias("preset"), "*").where(
-        F.col("date") >= F.add_months(last_date, -_preset_months(F.col("preset")))
+    if end is None:
+        series = materialize(series)
+        end = last_date(series)
+    return series.select(F.explode(F.lit(list(presets))).alias("preset"), "*").where(
+        F.col("date") >= F.add_months(end, -_preset_months(F.col("preset")))
     )
 
 

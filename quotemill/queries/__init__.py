@@ -4,3 +4,30 @@ A query only picks its inputs and parameters; the work is in `operators`, `model
 Where plain SQL can state a query's result, a `<NAME>_SQL` constant beside it does so in DuckDB's
 dialect, with no thought for scale. The tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package, by name."""
+    queries = {}
+    for module in pkgutil.iter_modules(__path__):
+        queries |= queries_in(importlib.import_module(f"{__name__}.{module.name}"))
+    return queries

@@ -75,6 +75,8 @@ class Table:
         interrupted is finished by calling it again with the same `change_id`, which must happen
         before the next merge; one that was finished does nothing. One writer at a time.
         """
+        # Even a repeated merge computes its changes: only then does a stream commit its state.
+        changes = materialize(changes)
         journal = f"{self.path}/_merges/{quote(str(change_id), safe='')}"
         staged = f"{journal}.rows"
         finished = StoragePath(self.spark, f"{journal}.done")
@@ -83,7 +85,6 @@ class Table:
 
         staged_here = not StoragePath(self.spark, f"{staged}/_STAGED").exists()
         if staged_here:
-            changes = materialize(changes)
             merged = combine(self.read_partitions_of(changes), changes)
             Table(self.spark, staged, self.schema).overwrite(merged)
             StoragePath(self.spark, f"{staged}/_STAGED").touch()

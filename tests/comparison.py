@@ -1,5 +1,9 @@
 """Compares a Spark result with a DuckDB statement over the same data folder."""
 
+import io
+from contextlib import redirect_stdout
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -8,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotemill import schemas
+from quotemill.queries.sql import COMMON
 
 
 def duck(data_dir: str | Path, sql: str) -> duckdb.DuckDBPyRelation:
@@ -41,3 +46,15 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:
     assert_same_table(result.toArrow(), duck(data_dir, sql).to_arrow_table())
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def by_pair(data_dir: str | Path, table: str, columns: str) -> dict[str, list[tuple]]:
+    """The sorted rows per pair of a table that `COMMON` defines, as input to brute-force checks."""
+    rows = duck(data_dir, f"{COMMON} SELECT pair, {columns} FROM {table} ORDER BY ALL").fetchall()
+    return {pair: [row[1:] for row in group] for pair, group in groupby(rows, itemgetter(0))}
