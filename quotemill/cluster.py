@@ -54,6 +54,7 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def spread_over_cores(frame: DataFrame, *keys: str | Column) -> DataFrame:
+def spread_over_cores(frame: DataFrame, *keys: str | Column, tasks_per_core: int = 1) -> DataFrame:
     """Partition few but costly rows by `keys`; by size alone Spark would give them to one task."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores * tasks_per_core, *keys)

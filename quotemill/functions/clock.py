@@ -3,8 +3,8 @@
 Operators hold times as `millis`, the milliseconds since 1970-01-01 on that clock. That keeps time
 arithmetic in integers and independent of the session's time zone.
 
-Tick times (`yyyyMMdd HHmmssSSS`) are checked by pattern and then converted by arithmetic. This is
-about twice as fast as Spark's format parser and does not depend on its parser policy.
+Tick times (`yyyyMMdd HHmmssSSS`) are read as one number and taken apart by arithmetic. This is
+about three times as fast as Spark's format parser and does not depend on its parser policy.
 """
 
 from pyspark.sql import Column
@@ -20,56 +20,52 @@ WEEK = 7 * DAY
 _FIRST_CLOSE = DAY + 17 * HOUR
 _CLOSED_FOR = 2 * DAY
 
-_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
-_MONTH_AND_DAY = (
-    r"(?:0[1-9]|1[0-2])(?:0[1-9]|1\d|2[0-8])"
-    r"|(?:0[13-9]|1[0-2])(?:29|30)"
-    r"|(?:0[13578]|1[02])31"
-)
-_DATE = rf"(?!0000)(?:\d{{4}}(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})0229)"
-_TIME_OF_DAY = r"(?:[01]\d|2[0-3])[0-5]\d[0-5]\d{4}"
-_MONTH = r"(?!0000)\d{4}-(?:0[1-9]|1[0-2])"
-
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def starts_with_date(text: Column) -> Column:
-    """Whether the first eight characters are a real `yyyyMMdd` date; null for null."""
-    return text.rlike(f"^{_DATE}")
-
-
-def is_tick_time(text: Column) -> Column:
-    """Whether the whole text, untrimmed, is a real `yyyyMMdd HHmmssSSS` time; null for null."""
-    return text.rlike(rf"^{_DATE} {_TIME_OF_DAY}\z")
+def _number(digits: Column, count: int) -> Column:
+    """The value of `count` ASCII digits; negative or null for a shorter or any other text."""
+    # After a leading 1 the cast refuses signs and spaces, and its result shows the digit count.
+    return F.concat(F.lit("1"), digits).try_cast("long") - 10**count
 
 
-def _digits(text: Column, start: int, length: int) -> Column:
-    return F.substring(text, start, length).try_cast("int")
+def _field(number: Column, digits: int, followed_by: int) -> Column:
+    return (F.call_function("div", number, F.lit(10**followed_by)) % 10**digits).cast("int")
 
 
-def _leading_date(text: Column) -> Column:
-    months = (_digits(text, 1, 4) - 1970) * 12 + _digits(text, 5, 2) - 1
-    return F.date_add(F.add_months(F.expr("DATE '1970-01-01'"), months), _digits(text, 7, 2) - 1)
+def _date(number: Column, followed_by: int) -> Column:
+    """The date whose yyyyMMdd digits lead `number`; null if the calendar has no such day."""
+    year = _field(number, 4, followed_by + 4)
+    month = _field(number, 2, followed_by + 2)
+    day = _field(number, 2, followed_by)
+    first = F.add_months(F.expr("DATE '1969-12-01'"), (year - 1970) * 12 + month)
+    date = F.date_add(first, day - 1)
+    # A month or day out of range has run over into another month.
+    return F.when((F.month(date) == month) & (year > 0), date)
 
 
 def tick_date(text: Column) -> Column:
     """The date that a tick time starts with, whatever follows it; null if there is none."""
-    return F.when(starts_with_date(text), _leading_date(text))
+    return _date(_number(F.substring(text, 1, 8), 8), followed_by=0)
+
+
+def time_digits(text: Column) -> Column:
+    """The first half of parsing a tick time: its 17 digits as one number."""
+    has_shape = (F.octet_length(text) == 18) & (F.instr(text, " ") == 9)
+    return F.when(has_shape, _number(F.replace(text, F.lit(" ")), 17))
 
 
-def tick_millis(text: Column) -> Column:
-    """The `millis` of a text that passed `is_tick_time`. Meaningless, but no error, for others."""
-    return (
-        F.unix_date(_leading_date(text)).cast("long") * DAY
-        + _digits(text, 10, 2) * HOUR
-        + _digits(text, 12, 2) * MINUTE
-        + _digits(text, 14, 5)
-    )
+def millis_of(digits: Column) -> Column:
+    """The second half: `time_digits` as `millis`; null unless they are a real date and time."""
+    hour, minute, in_minute = _field(digits, 2, 7), _field(digits, 2, 5), _field(digits, 5, 0)
+    is_time = (hour < 24) & (minute < 60) & (in_minute < MINUTE)
+    midnight = F.unix_date(_date(digits, followed_by=9)).cast("long") * DAY
+    return midnight + F.when(is_time, hour * HOUR + minute * MINUTE + in_minute)
 
 
 def period_month(text: Column) -> Column:
     """The first day of a `yyyy-MM` period; null for quarters, years and anything else."""
-    return F.when(text.rlike(rf"^{_MONTH}\z"), text.try_cast("date"))
+    return F.when(text.rlike(r"^(?!0000)\d{4}-\d\d\z"), text.try_cast("date"))
 
 
 def month_number(date: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quotemill.cluster import broadcast_if_small, materialize
 from quotemill.functions import clock, prices
 from quotemill.operators.ordered import expand_copies
-from quotemill.operators.ticks import defect, distinct_quotes, with_neighbours
+from quotemill.operators.ticks import defective_ticks, distinct_quotes, with_neighbours
 
 AFTER_EVENT = 24
 
@@ -118,14 +118,7 @@ def score_ticks(ticks: DataFrame, events: DataFrame) -> DataFrame:
     """One row per tick with its `anomaly_score`, and the `reason` if it is probably an error."""
     features = materialize(tick_features(ticks, events))
     scored = apply_profiles(expand_copies(features), learn_profiles(features))
-    time = F.col("tick_time")
-    malformed = ticks.withColumns(
-        {
-            "millis": F.when(clock.is_tick_time(time), clock.tick_millis(time)),
-            "anomaly_score": F.lit(1.0),
-            "reason": defect(),
-        }
-    ).where(F.col("reason").isNotNull())
+    malformed = defective_ticks(ticks).withColumn("anomaly_score", F.lit(1.0))
     quoted_at = clock.timestamp_of(F.col("millis")).alias("quoted_at")
     columns = ["pair", quoted_at, "bid", "ask", "anomaly_score", "reason"]
     return scored.select(*columns).unionByName(malformed.select(*columns))

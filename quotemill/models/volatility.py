@@ -31,7 +31,7 @@ def _fit_each_pair(
         return pd.DataFrame([(*key, *row) for row in fit(series.sort_values("date"))])
 
     return (
-        spread_over_cores(returns, "pair")
+        spread_over_cores(returns, "pair", tasks_per_core=2)
         .groupBy("pair")
         .applyInPandas(fit_pair, f"pair STRING, {schema}")
     )

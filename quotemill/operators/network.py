@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.cluster import materialize, spread_over_cores
+from quotemill.functions import clock
 from quotemill.functions.pairs import both_sides, links_two_currencies
-from quotemill.operators.daily import dated_stats
-from quotemill.operators.ticks import is_clean
+from quotemill.operators.ticks import clean_ticks
 
 _ENDS = ["from_currency", "to_currency"]
 
@@ -87,18 +87,20 @@ def route_hops(ticks: DataFrame) -> DataFrame:
 
 
 def _chain(heads: DataFrame, tails: DataFrame) -> DataFrame:
-    """Routes made of a head and a tail that starts where it ends, with no currency twice."""
-    onward = F.slice("tail", 2, F.size("tail"))
+    """Join legs (date, from_currency, stop, to_currency, rate) end to start, no currency twice.
+
+    A leg's `stop` is the currency in its middle, and null for a single conversion.
+    """
+    start, first_stop, last_stop, end = map(
+        F.col, ("from_currency", "first_stop", "last_stop", "to_currency")
+    )
+    repeats = (start == end) | (start == last_stop) | (first_stop == end) | (first_stop == last_stop)
     return (
-        heads.toDF("date", "from_currency", "via", "head_rate", "head")
-        .join(tails.toDF("date", "via", "to_currency", "tail_rate", "tail"), ["date", "via"])
-        .where(~F.arrays_overlap("head", onward))
-        .select(
-            "date",
-            *_ENDS,
-            (F.col("head_rate") * F.col("tail_rate")).alias("rate"),
-            F.concat("head", onward).alias("route"),
-        )
+        heads.toDF("date", "from_currency", "first_stop", "stop", "head_rate")
+        .join(tails.toDF("date", "stop", "last_stop", "to_currency", "tail_rate"), ["date", "stop"])
+        .where(~repeats.eqNullSafe(True))
+        .withColumn("rate", F.col("head_rate") * F.col("tail_rate"))
+        .drop("head_rate", "tail_rate")
     )
 
 
@@ -111,31 +113,32 @@ def best_conversions(ticks: DataFrame) -> DataFrame:
     two currencies can be part of a best route: a half is ruled out only if its middle currency is
     one of the two others on the route, so one of any three is free.
     """
-    rate = F.when(_is_forward(), F.col("avg_bid")).otherwise(1 / F.col("avg_ask"))
-    quotes = materialize(spread_over_cores(dated_stats(ticks.where(is_clean())), "date"))
-    steps = _directions(quotes).select(
-        "date", *_ENDS, rate.alias("rate"), F.array(*_ENDS).alias("route")
+    quotes = materialize(
+        clean_ticks(ticks)
+        .groupBy("pair", clock.date_of(F.col("millis")).alias("date"))
+        .agg(F.avg("bid").alias("bid"), F.avg("ask").alias("ask"))
     )
-    route_key = ["date", *_ENDS]
+    key, leg = ["date", *_ENDS], ["date", "from_currency", "stop", "to_currency", "rate"]
+    rate = F.when(_is_forward(), F.col("bid")).otherwise(1 / F.col("ask"))
     direct = (
-        steps.groupBy(*route_key, "route")
-        .agg(F.max("rate").alias("rate"))
-        .select(*steps.columns)
+        spread_over_cores(_directions(quotes), "date")
+        .groupBy(*key)
+        .agg(F.max(rate).alias("rate"), F.lit(None).cast("string").alias("stop"))
+        .select(*leg)
     )
-    best_first = Window.partitionBy(*route_key).orderBy(F.desc("rate"), "route")
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("rate"), "stop"))
     halves = materialize(
-        _chain(direct, direct)
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= 3)
-        .drop("place")
+        _chain(direct, direct).withColumn("place", place).where(F.col("place") <= 3).select(*leg)
     )
     short = direct.unionByName(halves)
+    stops = ["first_stop", "stop", "last_stop"]
+    route = F.array_compact(F.array("from_currency", *(f"best.{s}" for s in stops), "to_currency"))
     return (
-        short.unionByName(_chain(halves, short))
-        .groupBy(*route_key)
+        short.unionByName(_chain(halves, short), allowMissingColumns=True)
+        .groupBy(*key)
         .agg(
-            F.max(F.struct("rate", "route")).alias("best"),
-            F.max(F.when(F.size("route") == 2, F.col("rate"))).alias("direct_rate"),
+            F.max(F.struct("rate", *stops)).alias("best"),
+            F.max(F.when(F.isnull("stop"), F.col("rate"))).alias("direct_rate"),
         )
-        .select(*route_key, F.col("best.rate").alias("best_rate"), "direct_rate", "best.route")
+        .select(*key, F.col("best.rate").alias("best_rate"), "direct_rate", route.alias("route"))
     )

@@ -9,35 +9,43 @@ from pyspark.sql import functions as F
 
 from quotemill.cluster import broadcast_if_small, materialize
 from quotemill.functions import clock, file_names, lines, prices
-from quotemill.operators.ticks import QUOTE_ORDER, defect, distinct_quotes, with_neighbours
+from quotemill.operators.ticks import (
+    QUOTE_ORDER,
+    defect,
+    distinct_quotes,
+    with_millis,
+    with_neighbours,
+)
 
 _LINES_PER_BLOCK = 65_536
 
 
 def defect_counts(ticks: DataFrame) -> DataFrame:
     """Per monthly file, its ticks and how many show each defect. A tick can show several."""
-    time, bid, ask = F.col("tick_time"), F.col("bid"), F.col("ask")
+    time, date, bid, ask = map(F.col, ("tick_time", "date", "bid", "ask"))
     defects = {
-        "bad_date": time.isNull() | ~clock.starts_with_date(time),
-        "bad_time": time.isNull() | ~clock.is_tick_time(time),
-        "other_month": (F.substring(time, 1, 6) != F.col("ym")) & clock.starts_with_date(time),
+        "bad_date": date.isNull(),
+        "bad_time": F.isnull("millis"),
+        "other_month": date.isNotNull() & (F.substring(time, 1, 6) != F.col("ym")),
         "null_price": bid.isNull() | ask.isNull(),
         "bad_price": ~prices.is_price(bid) | ~prices.is_price(ask),
         "crossed": (bid > ask) & prices.is_price(bid) & prices.is_price(ask),
     }
     copies = F.col("copies")
+    counts = [F.sum(F.when(shows, copies).otherwise(0)).alias(n) for n, shows in defects.items()]
+    distinct = ticks.groupBy("pair", "ym", time, bid, ask).agg(F.count("*").alias("copies"))
     return (
-        ticks.groupBy("pair", "ym", time, bid, ask)
-        .agg(F.count("*").alias("copies"))
+        with_millis(distinct.withColumn("date", clock.tick_date(time)))
         .groupBy("pair", "ym")
-        .agg(
-            F.sum(copies).alias("ticks"),
-            *(F.sum(F.when(shows, copies).otherwise(0)).alias(name) for name, shows in defects.items()),
-            F.sum(copies - 1).alias("repeats"),
-        )
+        .agg(F.sum(copies).alias("ticks"), *counts, F.sum(copies - 1).alias("repeats"))
     )
 
 
+def _parsed(tick_lines: DataFrame) -> DataFrame:
+    ticks = tick_lines.withColumn("tick", lines.parse_tick(F.col("line_text")))
+    return with_millis(ticks.select(*tick_lines.columns, "tick.*"))
+
+
 def judge_lines(tick_lines: DataFrame) -> DataFrame:
     """Parse each line (file_name, line_text) and add the first `reason` to reject it, or null."""
     name, text = F.col("file_name"), F.col("line_text")
@@ -47,9 +55,7 @@ def judge_lines(tick_lines: DataFrame) -> DataFrame:
         .when(~lines.has_fields(text, 3), "too_few_fields")
         .otherwise(defect())
     )
-    # Unpacking through a generator parses each line once; filters would each parse it again.
-    parsed = tick_lines.select("*", F.inline_outer(F.array(lines.parse_tick(text))))
-    return parsed.withColumns({**file_names.pair_and_month(name), "reason": reason})
+    return _parsed(tick_lines).withColumns({**file_names.pair_and_month(name), "reason": reason})
 
 
 def late_lines(tick_lines: DataFrame, block_size: int = _LINES_PER_BLOCK) -> DataFrame:
@@ -58,17 +64,11 @@ def late_lines(tick_lines: DataFrame, block_size: int = _LINES_PER_BLOCK) -> Dat
     Files are sorted in blocks of `block_size` line ids; each block is told the latest time in the
     blocks before it.
     """
-    time = F.col("tick_time")
     timed = materialize(
-        judge_lines(tick_lines)
-        .where(clock.is_tick_time(time))
-        .select(
-            "line_id",
-            "file_name",
-            F.floor(F.col("line_id") / block_size).alias("block"),
-            clock.tick_millis(time).alias("millis"),
-        )
-    )
+        _parsed(tick_lines)
+        .where(F.isnotnull("millis"))
+        .select("line_id", "file_name", "millis")
+    ).withColumn("block", F.floor(F.col("line_id") / block_size))
     block = ["block", "file_name"]
     earlier_blocks = (
         Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -97,11 +97,11 @@ def feed_gaps(ticks: DataFrame, longer_than: int = clock.HOUR) -> DataFrame:
     Such a gap cannot lie inside a slot of that length, so each slot's first and last time is all
     that is shuffled. Prices play no part.
     """
-    time, millis = F.col("tick_time"), F.col("millis")
+    millis = F.col("millis")
     start, end = F.col("previous"), F.col("first")
     return (
-        ticks.where(clock.is_tick_time(time))
-        .withColumn("millis", clock.tick_millis(time))
+        with_millis(ticks)
+        .where(millis.isNotNull())
         .groupBy("pair", clock.slot_of(millis, longer_than))
         .agg(F.min(millis).alias("first"), F.max(millis).alias("last"))
         .withColumn("previous", F.lag("last").over(Window.partitionBy("pair").orderBy("first")))

@@ -9,21 +9,32 @@ from quotemill.functions import clock, prices
 QUOTE_ORDER = ("millis", "bid", "ask")
 
 
-def is_clean() -> Column:
-    """Whether a raw tick has an exact time and finite prices with 0 < bid <= ask; may be null."""
-    return prices.is_quote(F.col("bid"), F.col("ask")) & clock.is_tick_time(F.col("tick_time"))
+def with_millis(rows: DataFrame) -> DataFrame:
+    """Add `millis`, which is null unless `tick_time` is exactly a valid time, untrimmed."""
+    # Spark would copy the parse into every filter and join condition that it pushes down. Nothing
+    # is pushed through a generator, so passing the value through one parses each time once.
+    return (
+        rows.withColumn("millis", clock.time_digits(F.col("tick_time")))
+        .withColumn("millis", clock.millis_of(F.col("millis")))
+        .withColumn("millis", F.explode(F.array("millis")))
+    )
 
 
 def defect() -> Column:
-    """Why a raw tick is not clean: 'bad_time', 'bad_price' or 'crossed'; null if it is clean."""
+    """Why a tick `with_millis` is not clean: 'bad_time', 'bad_price' or 'crossed'; else null."""
     bid, ask = F.col("bid"), F.col("ask")
     return (
-        F.when(~clock.is_tick_time(F.col("tick_time")).eqNullSafe(True), "bad_time")
+        F.when(F.isnull("millis"), "bad_time")
         .when(~(prices.is_price(bid) & prices.is_price(ask)).eqNullSafe(True), "bad_price")
         .when(bid > ask, "crossed")
     )
 
 
+def defective_ticks(ticks: DataFrame) -> DataFrame:
+    """The ticks that `clean_ticks` leaves out, `with_millis` and their defect as `reason`."""
+    return with_millis(ticks).withColumn("reason", defect()).where(F.isnotnull("reason"))
+
+
 def dated_ticks(ticks: DataFrame) -> DataFrame:
     """Every tick with its day in place of its time; the day is null if it cannot be read."""
     date = clock.tick_date(F.col("tick_time"))
@@ -31,14 +42,15 @@ def dated_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def clean_ticks(ticks: DataFrame) -> DataFrame:
-    """The clean ticks, repeats included, with `millis`, `mid` and `spread` added."""
+    """The ticks with an exact time and finite prices with 0 < bid <= ask, repeats included.
+
+    Adds `millis`, `mid` and `spread`.
+    """
     bid, ask = F.col("bid"), F.col("ask")
-    return ticks.where(is_clean()).withColumns(
-        {
-            "millis": clock.tick_millis(F.col("tick_time")),
-            "mid": prices.mid(bid, ask),
-            "spread": prices.spread(bid, ask),
-        }
+    return (
+        with_millis(ticks.where(prices.is_quote(bid, ask)))
+        .where(F.isnotnull("millis"))
+        .withColumns({"mid": prices.mid(bid, ask), "spread": prices.spread(bid, ask)})
     )
 
 

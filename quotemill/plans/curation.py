@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill import schemas
 from quotemill.functions import clock
 from quotemill.operators.quality import judge_lines
-from quotemill.operators.ticks import defect, distinct_quotes
+from quotemill.operators.ticks import defective_ticks, distinct_quotes
 from quotemill.sources.tables import Table, Warehouse
 
 _QUOTE = "quoted_at TIMESTAMP_NTZ, bid FLOAT, ask FLOAT"
@@ -26,7 +26,7 @@ def validate_lines(tick_lines: DataFrame, warehouse: Warehouse) -> None:
     """Rebuild `accepted_ticks` and the `quarantine` from raw lines; fails if a line went astray."""
     judged = judge_lines(tick_lines)
     passed = F.col("reason").isNull()
-    quoted_at = clock.timestamp_of(clock.tick_millis(F.col("tick_time")))
+    quoted_at = clock.timestamp_of(F.col("millis"))
     accepted, rejected = accepted_ticks(warehouse), quarantine(warehouse)
     accepted.overwrite(judged.where(passed).withColumn("quoted_at", quoted_at))
     rejected.overwrite(judged.where(~passed))
@@ -56,6 +56,4 @@ def compact_ticks(ticks: DataFrame, warehouse: Warehouse) -> None:
             }
         )
     )
-    set_aside_ticks(warehouse).overwrite(
-        ticks.withColumn("reason", defect()).where(F.col("reason").isNotNull())
-    )
+    set_aside_ticks(warehouse).overwrite(defective_ticks(ticks))

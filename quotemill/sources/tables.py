@@ -86,7 +86,7 @@ class Table:
         staged_here = not StoragePath(self.spark, f"{staged}/_STAGED").exists()
         if staged_here:
             merged = combine(self.read_partitions_of(changes), changes)
-            Table(self.spark, staged, self.schema).overwrite(merged)
+            schemas.conform(merged, self.schema).write.mode("overwrite").parquet(staged)
             StoragePath(self.spark, f"{staged}/_STAGED").touch()
         self.replace_partitions(self.spark.read.schema(self.schema).parquet(staged))
         finished.touch()

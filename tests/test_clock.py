@@ -12,8 +12,12 @@ def evaluate(spark, kind, values, expression):
     return dict(rows.select("value", expression(F.col("value"))).collect())
 
 
+def parse(text):
+    return clock.timestamp_of(clock.millis_of(clock.time_digits(text)))
+
+
 def test_dates_agree_with_the_calendar(spark):
-    expected = {}
+    expected = dict.fromkeys(["", "2020010", "2020010 ", " 2020010", "+2020010", "2020-1-1", None])
     years = [0, 1, 4, 100, 400, 1582, 1900, 1969, 2000, *range(2009, 2022), 2100, 9999]
     for year, month, day in product(years, range(14), range(33)):
         try:
@@ -37,9 +41,18 @@ def test_only_exact_times_pass(spark):
         " 20200229 235959999": False,
         "20200229T235959999": False,
         "20190229 120000000": False,
-        None: None,
+        "20200229 23595999 ": False,
+        "20200229 23595999\t": False,
+        "20200229  23595999": False,
+        "20200229 +23595999": False,
+        "20200229 2359599.9": False,
+        "+2020229 235959999": False,
+        "-0200229 235959999": False,
+        "\t0200229 235959999": False,
+        "2020022 9235959999": False,
+        None: False,
     }
-    assert evaluate(spark, "STRING", expected, clock.is_tick_time) == expected
+    assert evaluate(spark, "STRING", expected, lambda text: parse(text).isNotNull()) == expected
 
 
 def test_times_ignore_the_sessions_daylight_saving(spark):
@@ -48,8 +61,7 @@ def test_times_ignore_the_sessions_daylight_saving(spark):
         "20201101 013059999": datetime(2020, 11, 1, 1, 30, 59, 999_000),
         "19691231 235959999": datetime(1969, 12, 31, 23, 59, 59, 999_000),
     }
-    parsed = evaluate(spark, "STRING", expected, lambda t: clock.timestamp_of(clock.tick_millis(t)))
-    assert parsed == expected
+    assert evaluate(spark, "STRING", expected, parse) == expected
 
 
 def test_timestamps_fall_between_whole_milliseconds(spark):

@@ -3,9 +3,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quotemill.session import session_settings
+from quotemill.sources.storage import StoragePath
 from quotemill.sources.tables import Table
 from tests.builders import frame, rows_of
 from tests.failures import Interrupted, interrupted_after
@@ -45,10 +47,13 @@ def test_a_merge_takes_effect_once_even_after_later_ones(spark, table):
     assert table.read().where("year = 2020").first()["total"] == 22
 
 
-@pytest.mark.parametrize("last_step", ["overwrite", "replace_partitions"])
+@pytest.mark.parametrize(
+    "last_step",
+    [(DataFrameWriter, "parquet"), (StoragePath, "touch"), (Table, "replace_partitions")],
+)
 def test_an_interrupted_merge_is_finished_without_counting_twice(spark, table, last_step):
     changes = frame(spark, SCHEMA, [(2020, "a", 10)])
-    with interrupted_after(Table, last_step), pytest.raises(Interrupted):
+    with interrupted_after(*last_step), pytest.raises(Interrupted):
         table.merge("only", changes, add_up)
     table.merge("only", changes, add_up)
     assert rows_of(table.read()) == Counter([(2019, "a", 1), (2020, "a", 12), (None, None, 3)])
