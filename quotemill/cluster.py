@@ -41,9 +41,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialize and count a lookup table: broadcast it up to `limit` rows, shuffle it beyond."""
-    stored = materialize(frame)
-    return F.broadcast(stored) if stored.count() <= limit else stored
+    """Count a lookup table: a join then broadcasts it up to `limit` rows and shuffles it beyond.
+
+    Counting computes the table, so `materialize` a costly one first.
+    """
+    return F.broadcast(frame) if frame.count() <= limit else frame
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:

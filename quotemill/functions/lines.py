@@ -25,6 +25,12 @@ def has_fields(line: Column, count: int) -> Column:
     return line.rlike(f"^(?:{_FIELD},){{{count - 1}}}")
 
 
+def first_field(line: Column) -> Column:
+    """The text before the first comma, without enclosing quotes. Far cheaper than a full parse."""
+    field = F.substring_index(line, ",", 1)
+    return F.when(field.like('"%"'), F.substring(field, 2, F.length(field) - 2)).otherwise(field)
+
+
 def parse_tick(line: Column) -> Column:
     """A struct of `tick_time`, `bid` and `ask`; missing and unreadable fields are null."""
     return F.from_csv(line, F.lit(schemas.TICK_FILE), CSV_DIALECT)

@@ -33,7 +33,7 @@ _LEAST_JUMP_SCALE = 0.5
 
 
 def tick_features(ticks: DataFrame, events: DataFrame) -> DataFrame:
-    """Each distinct clean tick with what it is judged by, and its `period`: the hour, or 24."""
+    """Each distinct clean tick with what it is scored on, and its `period`: the hour, or 24."""
     first_minute = clock.slot_of(clock.floor_millis(F.col("event_time")), clock.MINUTE)
     eventful = (
         events.select(F.explode(F.sequence(first_minute, first_minute + 59)).alias("minute"))
@@ -43,9 +43,11 @@ def tick_features(ticks: DataFrame, events: DataFrame) -> DataFrame:
     millis, bid, ask, mids = F.col("millis"), F.col("bid"), F.col("ask"), F.col("mids")
     neighbour = F.struct(clock.market_millis(millis).alias("at"), prices.mid(bid, ask).alias("mid"))
     span = F.array_max("nearby.at") - F.array_min("nearby.at")
+    frozen = (F.size(mids) > _REACH + 1) & (F.array_min(mids) == F.array_max(mids))
     return (
         with_neighbours(distinct_quotes(ticks), neighbour, _REACH, period=4 * clock.WEEK)
-        .withColumns({"minute": clock.slot_of(millis, clock.MINUTE), "mids": F.sort_array("nearby.mid")})
+        .withColumn("mids", F.sort_array("nearby.mid"))
+        .withColumn("minute", clock.slot_of(millis, clock.MINUTE))
         .join(broadcast_if_small(eventful), "minute", "left")
         .select(
             "pair",
@@ -57,7 +59,7 @@ def tick_features(ticks: DataFrame, events: DataFrame) -> DataFrame:
             (10_000 * F.abs(F.ln(prices.mid(bid, ask) / prices.median_of(mids)))).alias("jump"),
             F.sqrt(1 + span / clock.MINUTE).alias("root_minutes"),
             F.log1p(prices.spread(bid, ask)).alias("log_spread"),
-            ((F.size(mids) > _REACH + 1) & (F.array_min(mids) == F.array_max(mids))).alias("frozen"),
+            frozen.alias("frozen"),
         )
     )
 
@@ -100,12 +102,10 @@ def apply_profiles(features: DataFrame, profiles: DataFrame) -> DataFrame:
         "spread": _suspicion((F.col("log_spread") - F.col("usual_log_spread")) / spread_scale),
         "frozen": F.col("frozen").cast("int") / (1 + 20 * F.col("frozen_share")),
     }
-    worst = F.greatest(
-        *(F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items())
-    )
+    named = [F.struct(scores[name].alias("score"), F.lit(name).alias("name")) for name in scores]
     return (
-        features.join(broadcast_if_small(profiles), ["pair", "period"], "left")
-        .withColumn("worst", worst)
+        features.join(broadcast_if_small(materialize(profiles)), ["pair", "period"], "left")
+        .withColumn("worst", F.greatest(*named))
         .select(
             *features.columns,
             F.col("worst.score").alias("anomaly_score"),

@@ -93,7 +93,8 @@ def return_factors(returns: DataFrame, factors: int = 3) -> DataFrame:
     have no rows.
     """
     returns = materialize(returns)
-    pairs = sorted(pair for (pair,) in collect_bounded(distinct_pairs(returns), _PAIR_LIMIT, "pairs"))
+    found = collect_bounded(distinct_pairs(returns), _PAIR_LIMIT, "pairs")
+    pairs = sorted(row["pair"] for row in found)
     by_pair = F.map_from_entries(F.collect_list(F.struct("pair", "log_return")))
     vector = F.transform(F.lit(pairs), lambda pair: F.coalesce(F.col("by_pair")[pair], F.lit(0.0)))
     days = materialize(returns.groupBy("date").agg(by_pair.alias("by_pair")))

@@ -26,11 +26,6 @@ _NOISE = 1e-12
 
 def day_features(ticks: DataFrame) -> DataFrame:
     """The `FEATURES` of each day with at least two clean ticks, standardised within its pair."""
-    measures = (
-        F.ln(F.count("*")),
-        F.log1p(F.avg("spread")),
-        F.log1p(10_000 * (F.max("mid") / F.min("mid") - 1)),
-    )
     pair = Window.partitionBy("pair")
 
     def standardised(name: str) -> Column:
@@ -41,7 +36,12 @@ def day_features(ticks: DataFrame) -> DataFrame:
     return (
         clean_ticks(ticks)
         .groupBy("pair", clock.date_of(F.col("millis")).alias("date"))
-        .agg(F.count("*").alias("ticks"), *(m.alias(name) for m, name in zip(measures, FEATURES)))
+        .agg(
+            F.count("*").alias("ticks"),
+            F.ln(F.count("*")).alias("activity_z"),
+            F.log1p(F.avg("spread")).alias("spread_z"),
+            F.log1p(10_000 * (F.max("mid") / F.min("mid") - 1)).alias("range_z"),
+        )
         .where(F.col("ticks") >= 2)
         .select("pair", "date", *map(standardised, FEATURES))
     )
@@ -74,7 +74,7 @@ def _k_means(
 
 
 def _grid_cells(days: DataFrame, width: float) -> np.ndarray | None:
-    """Rows of (days, scatter, *mean point) per cell in a fixed order; None if there are too many."""
+    """Rows of (days, scatter, *mean point) per cell, in a fixed order; None if too many."""
     cells = (
         days.groupBy(F.array(*(F.floor(F.col(name) / width) for name in FEATURES)))
         .agg(F.count("*"), F.count("*") * sum(map(F.var_pop, FEATURES)), *map(F.avg, FEATURES))
@@ -114,4 +114,5 @@ def cluster_days(days: DataFrame, regimes: int = 4, seed: int = 42) -> DataFrame
     nearest = F.array_min(F.array(*distances))["cluster"]
     ranges = days.groupBy(nearest).agg(F.avg("range_z")).collect()
     calmest_first = [cluster for cluster, _ in sorted(ranges, key=lambda row: row[::-1])]
-    return days.withColumn("regime", (F.array_position(F.lit(calmest_first), nearest) - 1).cast("int"))
+    regime = F.array_position(F.lit(calmest_first), nearest) - 1
+    return days.withColumn("regime", regime.cast("int"))

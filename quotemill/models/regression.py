@@ -19,7 +19,7 @@ from quotemill.operators.ticks import clean_ticks
 
 TEST_FROM = date(2020, 1, 1)
 
-_HOURS = range(24)
+_HOURS = 24
 
 
 def _linear(intercept: float, weights: np.ndarray, features: list[str]) -> Column:
@@ -105,10 +105,9 @@ def direction_forecast(
 
     chance = F.lit(None).cast("double")
     if training.agg(F.min("label") < F.max("label")).first()[0]:
-        assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-        model = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-12).fit(
-            assembled
-        )
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-12)
+        model = learner.fit(assembler.transform(training))
         log_odds = _linear(model.intercept, model.coefficients.toArray(), list(features))
         chance = 1 / (1 + F.exp(-log_odds))
     return examples.where(~is_training).select(
@@ -116,28 +115,33 @@ def direction_forecast(
     )
 
 
+def _pair_mean(value: Column) -> Column:
+    """The mean of a value over the hours of a pair, weighted by their training ticks."""
+    pair, size = Window.partitionBy("pair"), F.col("train_ticks")
+    return F.sum(size * value).over(pair) / F.sum(size).over(pair)
+
+
 def _hour_effects(cells: DataFrame) -> list[float]:
     """The 24 hour effects of the spread model.
 
     Taking out each pair's own mean removes the pair effects from the normal equations, which
-    leaves 24 of them however many pairs there are.
+    leaves one equation per hour however many pairs there are.
     """
     pair, size, mean = Window.partitionBy("pair"), F.col("train_ticks"), F.col("train_mean")
-    total = F.sum(size).over(pair)
-    shares = F.map_from_entries(F.collect_list(F.struct("hour", size)).over(pair))
     equations = (
-        cells.withColumns(
-            {"sizes": shares, "total": total, "excess": mean - F.sum(size * mean).over(pair) / total}
-        )
-        .select("*", F.explode("sizes").alias("other_hour", "other_size"))
+        cells.withColumn("share", size / F.sum(size).over(pair))
+        .withColumn("excess", mean - _pair_mean(mean))
+        .withColumn("shares", F.collect_list(F.struct("hour", "share")).over(pair))
+        .select("hour", size, "excess", F.inline("shares").alias("other_hour", "other_share"))
         .groupBy("hour", "other_hour")
-        .agg(F.sum(size / F.col("total") * F.col("other_size")), F.sum(size * F.col("excess")))
+        .agg(F.sum(size * F.col("other_share")), F.sum(size * F.col("excess")))
     )
-    overlap, excess = np.zeros((len(_HOURS), len(_HOURS))), np.zeros(len(_HOURS))
-    for hour, other_hour, shared, weighted_excess in equations.collect():
-        overlap[hour, other_hour] = shared
+    overlap, excess = np.zeros((_HOURS, _HOURS)), np.zeros(_HOURS)
+    for hour, other_hour, shared, total_excess in equations.collect():
         if hour == other_hour:
-            overlap[hour, hour], excess[hour] = 0, weighted_excess
+            excess[hour] = total_excess
+        else:
+            overlap[hour, other_hour] = shared
     system = np.diag(overlap.sum(axis=1)) - overlap
     return np.linalg.lstsq(system, excess, rcond=1e-13)[0].tolist()
 
@@ -168,9 +172,8 @@ def expected_spreads(ticks: DataFrame, split: date = TEST_FROM) -> DataFrame:
         )
         .where(F.col("train_ticks") > 0)
     )
-    pair, size = Window.partitionBy("pair"), F.col("train_ticks")
     hour_effect = F.lit(_hour_effects(cells))[F.col("hour")]
-    pair_effect = F.sum(size * (F.col("train_mean") - hour_effect)).over(pair) / F.sum(size).over(pair)
+    pair_effect = _pair_mean(F.col("train_mean") - hour_effect)
     bias = F.col("test_mean") - F.col("fitted")
     return cells.withColumn("fitted", pair_effect + hour_effect).select(
         "pair",

@@ -27,9 +27,9 @@ def counterpart_responses(
     Compares the nearest daily prices within `reach_days` before and after the event's day.
     """
     daily = materialize(price_attempts(ticks))
-    counterparts = broadcast_if_small(per_anchor(distinct_pairs(daily), currencies))
+    counterparts = per_anchor(distinct_pairs(daily), currencies)
     offsets = [days for days in range(-reach_days, reach_days + 1) if days]
-    offset = F.col("offset")
+    offset, priced = F.col("offset"), F.isnotnull("price")
     growth = prices.percent_growth(F.col("price_before"), F.col("price_after"))
     return (
         _timed_events(
@@ -38,15 +38,11 @@ def counterpart_responses(
         .join(counterparts, "anchor")
         .withColumn("offset", F.explode(F.lit(offsets)))
         .withColumn("date", F.date_add("day", offset))
-        .join(daily.dropna(subset="price"), ["pair", "date"], "left")
+        .join(daily, ["pair", "date"], "left")
         .groupBy("event_id", "pair", F.col("country").alias("counterpart"), "side")
         .agg(
-            F.max_by("price", F.when((offset < 0) & F.col("price").isNotNull(), offset)).alias(
-                "price_before"
-            ),
-            F.min_by("price", F.when((offset > 0) & F.col("price").isNotNull(), offset)).alias(
-                "price_after"
-            ),
+            F.max_by("price", F.when(priced & (offset < 0), offset)).alias("price_before"),
+            F.min_by("price", F.when(priced & (offset > 0), offset)).alias("price_after"),
         )
         .withColumn("percent_change", counterpart_gain(growth))
         .drop("side")
@@ -61,7 +57,8 @@ def largest_moves(daily: DataFrame, events: DataFrame, places: int = 10) -> Data
         _timed_events(events, F.col("event_time").cast("date").alias("day")).groupBy("day").count()
     )
     return (
-        daily.withColumns({"previous_date": F.lag("date").over(by_date()), "percent_change": change})
+        daily.withColumn("previous_date", F.lag("date").over(by_date()))
+        .withColumn("percent_change", change)
         .dropna(subset="previous_date")
         .withColumn("place", F.row_number().over(by_size))
         .where(F.col("place") <= places)
@@ -94,9 +91,9 @@ def activity_around(events: DataFrame, ticks: DataFrame, span: int = clock.HOUR)
     nearby = materialize(
         clean_ticks(ticks)
         .withColumn("block", block_of(F.col("millis")))
-        .join(broadcast_if_small(covered.select("block").distinct()), "block", "left_semi")
         .groupBy("pair", "block", F.col("millis").alias("at"))
-        .agg(F.count("*").alias("ticks"), F.sum("mid").alias("mid"), F.sum("spread").alias("spread"))
+        .agg(F.count("*").alias("ticks"), *(F.sum(name).alias(name) for name in ("mid", "spread")))
+        .join(broadcast_if_small(covered.select("block").distinct()), "block", "left_semi")
     )
     ranges = (
         nearby.select("pair", "block")

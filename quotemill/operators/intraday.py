@@ -7,9 +7,8 @@ shuffle, or sorted in short slices of time whose summaries are then joined up.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.cluster import broadcast_if_small, materialize
+from quotemill.cluster import materialize
 from quotemill.functions import clock, prices
-from quotemill.operators.currencies import distinct_pairs, with_currencies
 from quotemill.operators.ticks import QUOTE_ORDER, clean_ticks, distinct_quotes, slot_returns
 
 
@@ -60,10 +59,8 @@ def time_weighted_quotes(ticks: DataFrame) -> DataFrame:
     next_quote = F.lead("first").over(Window.partitionBy("date", "pair").orderBy("hour"))
     last_stood = F.col("until") - F.col("last")
     covered = F.sum(F.col("until") - F.col("first"))
-    means = [
-        (F.sum(F.col(side) + F.col(f"last_{side}") * last_stood) / covered).alias(f"weighted_{side}")
-        for side in sides
-    ]
+    totals = {side: F.sum(F.col(side) + F.col(f"last_{side}") * last_stood) for side in sides}
+    means = [(total / covered).alias(f"weighted_{side}") for side, total in totals.items()]
     return (
         hours.withColumn("until", F.coalesce(next_quote, midnight))
         .groupBy("pair", "date")
@@ -118,55 +115,3 @@ def lead_lag(
         )
         .where(F.col("matches") >= min_matches)
     )
-
-
-def _triangle_roles(pairs: DataFrame) -> DataFrame:
-    """Three rows per triangle AC = AB * BC: each `pair` with its `role`, `target` AC and `via` B."""
-    links = with_currencies(pairs.where(F.length("pair") == 6)).where(
-        F.col("base_currency") != F.col("quote_currency")
-    )
-    triangles = (
-        links.toDF("first_leg", "a", "via")
-        .join(links.toDF("second_leg", "via", "c"), "via")
-        .join(links.toDF("target", "a", "c"), ["a", "c"])
-    )
-    roles = [F.col("target").alias("direct"), "first_leg", "second_leg"]
-    return triangles.unpivot(["target", "via"], roles, "role", "pair")
-
-
-def triangle_mismatches(ticks: DataFrame, max_age: int = 5 * clock.SECOND) -> DataFrame:
-    """Per day, how far each pair AC stood from the product of AB and BC, in basis points.
-
-    Every tick of AC is checked against the latest quotes of both legs, if they are at most
-    `max_age` ms old. Quotes are shuffled once, by short slices of time, and only then copied to
-    their triangles. A leg's quote near the end of a slice also goes to the next.
-    """
-    millis, role = F.col("millis"), F.col("role")
-    slice_length = max(clock.MINUTE, 12 * max_age)
-    own_slice = clock.slot_of(millis, slice_length)
-    roles = broadcast_if_small(_triangle_roles(materialize(distinct_pairs(ticks))))
-    so_far = Window.partitionBy("slice", "target", "via").orderBy("millis")
-    legs = {
-        leg: F.max(F.when(role == leg, F.struct(*QUOTE_ORDER))).over(so_far)
-        for leg in ("first_leg", "second_leg")
-    }
-    first_leg, second_leg = map(F.col, legs)
-    implied = prices.quote_mid(first_leg) * prices.quote_mid(second_leg)
-    mismatch = 10_000 * F.abs(implied / prices.mid(F.col("bid"), F.col("ask")) - 1)
-    return (
-        distinct_quotes(ticks)
-        .withColumn(
-            "slice", F.explode(F.sequence(own_slice, clock.slot_of(millis + max_age, slice_length)))
-        )
-        .repartition("slice")
-        .join(roles, "pair")
-        .withColumns(legs)
-        .where((role == "direct") & (F.col("slice") == own_slice))
-        .where((first_leg["millis"] >= millis - max_age) & (second_leg["millis"] >= millis - max_age))
-        .groupBy("pair", "via", clock.date_of(millis).alias("date"))
-        .agg(
-            F.sum("copies").alias("checks"),
-            (F.sum(mismatch * F.col("copies")) / F.sum("copies")).alias("mean_mismatch"),
-            F.max(mismatch).alias("max_mismatch"),
-        )
-    )

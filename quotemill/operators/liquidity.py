@@ -38,7 +38,7 @@ def spread_profile(ticks: DataFrame) -> DataFrame:
     )
 
     holds_middle = (F.col("total") / 2).between(F.col("before"), F.col("before") + size)
-    middle_bins = (
+    middle_bins = materialize(
         with_offsets(histogram, keys, "bin", "size")
         .where(holds_middle)
         .select(*keys, "bin", "before", "total")

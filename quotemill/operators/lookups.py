@@ -17,7 +17,7 @@ _OFFER_FOLDS = {"quotes": F.sum, "best_bid": F.max, "best_ask": F.min}
 
 def daily_ask_at(probes: DataFrame, daily: DataFrame) -> DataFrame:
     """The mean ask of each probe's pair on exactly the probe's day."""
-    asks = daily.groupBy("pair", "date").agg(F.max("avg_ask").alias("avg_ask"))
+    asks = materialize(daily.groupBy("pair", "date").agg(F.max("avg_ask").alias("avg_ask")))
     return (
         probes.select("probe_id", "pair", F.col("probe_time").cast("date").alias("date"))
         .distinct()
@@ -54,8 +54,8 @@ def _standing_quotes(moments: DataFrame, ticks: DataFrame) -> DataFrame:
     during = (
         clean_ticks(ticks)
         .select("pair", hour.alias("hour"), *QUOTE_ORDER)
-        .join(broadcast_if_small(hours), ["pair", "hour"], "left_semi")
         .distinct()
+        .join(broadcast_if_small(hours), ["pair", "hour"], "left_semi")
         .select("pair", "hour", F.struct(*QUOTE_ORDER).alias("value"))
     )
     quotes = opening.unionByName(during).withColumn("millis", F.col("value.millis"))

@@ -91,10 +91,8 @@ def _chain(heads: DataFrame, tails: DataFrame) -> DataFrame:
 
     A leg's `stop` is the currency in its middle, and null for a single conversion.
     """
-    start, first_stop, last_stop, end = map(
-        F.col, ("from_currency", "first_stop", "last_stop", "to_currency")
-    )
-    repeats = (start == end) | (start == last_stop) | (first_stop == end) | (first_stop == last_stop)
+    onward = [F.col("last_stop"), F.col("to_currency")]
+    repeats = F.col("from_currency").isin(onward) | F.col("first_stop").isin(onward)
     return (
         heads.toDF("date", "from_currency", "first_stop", "stop", "head_rate")
         .join(tails.toDF("date", "stop", "last_stop", "to_currency", "tail_rate"), ["date", "stop"])

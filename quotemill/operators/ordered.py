@@ -97,13 +97,14 @@ def range_totals(
 
     `folds` gives `sum`, `min` or `max` per value column; a range without points gets nulls.
     """
-    block = block_of(F.col("first"))
-    halves = F.array(
-        F.struct(block.alias("block"), F.col("first").alias("at"), F.lit("tail").alias("half")),
-        F.struct((block + 1).alias("block"), F.col("last").alias("at"), F.lit("head").alias("half")),
-    )
+    first, last = F.col("first"), F.col("last")
+    ends = [("tail", block_of(first), first), ("head", block_of(first) + 1, last)]
+    halves = [
+        F.struct(F.lit(half).alias("half"), block.alias("block"), at.alias("at"))
+        for half, block, at in ends
+    ]
     identity = (*keys, "first", "last")
-    marks = ranges.select(*identity).distinct().select("*", F.inline(halves))
+    marks = ranges.select(*identity).distinct().select("*", F.inline(F.array(*halves)))
     values = points.select(*keys, "at", *folds, block_of(F.col("at")).alias("block"))
 
     in_block = Window.partitionBy("block", *keys)

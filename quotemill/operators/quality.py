@@ -41,12 +41,7 @@ def defect_counts(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(tick_lines: DataFrame) -> DataFrame:
-    ticks = tick_lines.withColumn("tick", lines.parse_tick(F.col("line_text")))
-    return with_millis(ticks.select(*tick_lines.columns, "tick.*"))
-
-
-def judge_lines(tick_lines: DataFrame) -> DataFrame:
+def classify_lines(tick_lines: DataFrame) -> DataFrame:
     """Parse each line (file_name, line_text) and add the first `reason` to reject it, or null."""
     name, text = F.col("file_name"), F.col("line_text")
     reason = (
@@ -55,7 +50,8 @@ def judge_lines(tick_lines: DataFrame) -> DataFrame:
         .when(~lines.has_fields(text, 3), "too_few_fields")
         .otherwise(defect())
     )
-    return _parsed(tick_lines).withColumns({**file_names.pair_and_month(name), "reason": reason})
+    ticks = tick_lines.withColumn("tick", lines.parse_tick(text)).select("*", "tick.*").drop("tick")
+    return with_millis(ticks).withColumns({**file_names.pair_and_month(name), "reason": reason})
 
 
 def late_lines(tick_lines: DataFrame, block_size: int = _LINES_PER_BLOCK) -> DataFrame:
@@ -64,16 +60,16 @@ def late_lines(tick_lines: DataFrame, block_size: int = _LINES_PER_BLOCK) -> Dat
     Files are sorted in blocks of `block_size` line ids; each block is told the latest time in the
     blocks before it.
     """
-    timed = materialize(
-        _parsed(tick_lines)
+    timed = (
+        with_millis(tick_lines.withColumn("tick_time", lines.first_field(F.col("line_text"))))
         .where(F.isnotnull("millis"))
-        .select("line_id", "file_name", "millis")
-    ).withColumn("block", F.floor(F.col("line_id") / block_size))
+        .withColumn("block", F.floor(F.col("line_id") / block_size))
+    )
     block = ["block", "file_name"]
     earlier_blocks = (
         Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     )
-    carried = (
+    carried = materialize(
         timed.groupBy(*block)
         .agg(F.max("millis").alias("latest"))
         .select(*block, F.max("latest").over(earlier_blocks).alias("carried"))

@@ -9,33 +9,44 @@ from quotemill.operators.ordered import expand_copies, with_offsets
 _FILE = ["pair", "ym"]
 _TICK = ["tick_time", "bid", "ask"]
 
-# Lots are binned by magnitude, so bins are narrow among the low lots that get drawn.
-_BINS_PER_LOG_UNIT = 8
+
+def _with_lots(ticks: DataFrame, seed: int) -> DataFrame:
+    """Give every tick, and every copy of one, a `lot` from 0 to 1 by hashing its content."""
+    counted = ticks.groupBy(*_FILE, *_TICK).agg(F.count("*").alias("copies"))
+    # The hash skips nulls, so it is told which price is missing.
+    bits = F.xxhash64(F.lit(seed), *_FILE, *_TICK, F.isnull("bid"), "copy_no")
+    return expand_copies(counted).withColumn("lot", bits / 2.0**64 + 0.5).drop("copy_no")
 
 
-def sample_files(ticks: DataFrame, one_in: int = 100, seed: int = 42) -> DataFrame:
+def sample_files(
+    ticks: DataFrame, one_in: int = 100, seed: int = 42, margin: float = 5, bin_size: int = 100_000
+) -> DataFrame:
     """Draw exactly ceil(n / `one_in`) of each monthly file's n ticks, each with its `weight`.
 
-    Every tick, and every copy of one, gets a lot from a hash of its content, so the sample does not
-    depend on input order or on task retries. The lowest lots are drawn. A histogram of the lots
-    tells where they end, and only the ticks up to there are sorted.
+    The lowest lots are drawn, so the sample depends on neither input order nor task retries. Only
+    a shortlist is ranked: the lots up to `margin` standard deviations beyond where the last drawn
+    one is expected. Should that ever be too few for some file, the margin is widened. The ranking
+    runs in bins of about `bin_size` rows. Neither of the two changes which rows are drawn.
     """
-    counted = materialize(ticks.groupBy(*_FILE, *_TICK).agg(F.count("*").alias("copies")))
-    # The hash skips nulls, so it is told which price is missing.
-    lot = F.xxhash64(F.lit(seed), *_FILE, *_TICK, F.isnull("bid"), "copy_no")
+    sizes = materialize(ticks.groupBy(*_FILE).agg(F.count("*").alias("size")))
+    drawn, expected_rank = F.ceil(F.col("size") / one_in), F.col("lot") * F.col("size")
     lots = (
-        expand_copies(counted)
-        .withColumn("lot", F.shiftrightunsigned(lot, 1))
-        .withColumn("bin", F.floor(F.log1p("lot") * _BINS_PER_LOG_UNIT))
-    )
-    drawn = F.ceil(F.col("total") / one_in)
-    low_bins = with_offsets(lots.groupBy(*_FILE, "bin").count(), _FILE, "bin", "count").where(
-        F.col("before") < drawn
+        _with_lots(ticks, seed)
+        .join(broadcast_if_small(sizes), _FILE)
+        .withColumn("bin", F.floor(expected_rank / bin_size))
     )
+    while True:
+        cutoff = drawn + margin * (F.sqrt(drawn) + margin)
+        shortlist = materialize(lots.where(expected_rank <= cutoff))
+        bins = with_offsets(shortlist.groupBy(*_FILE, "bin").count(), _FILE, "bin", "count")
+        if sizes.join(bins, _FILE, "left").where(F.zeroifnull("total") < drawn).isEmpty():
+            break
+        margin = 2 * margin + 1
+
     in_bin = F.row_number().over(Window.partitionBy(*_FILE, "bin").orderBy("lot", *_TICK))
     return (
-        lots.join(broadcast_if_small(low_bins), [*_FILE, "bin"])
-        .withColumn("rank", F.col("before") + in_bin)
-        .where(F.col("rank") <= drawn)
-        .select(*_FILE, *_TICK, (F.col("total") / drawn).alias("weight"))
+        shortlist.withColumn("in_bin", in_bin)
+        .join(bins, [*_FILE, "bin"])
+        .where(F.col("before") + F.col("in_bin") <= drawn)
+        .select(*_FILE, *_TICK, (F.col("size") / drawn).alias("weight"))
     )

@@ -74,7 +74,7 @@ def slot_closes(ticks: DataFrame, length: int) -> DataFrame:
 
 
 def slot_returns(ticks: DataFrame, length: int) -> DataFrame:
-    """Each slot's `log_return` since the pair's previous slot with ticks; null for a day's first."""
+    """Each slot's `log_return` since the pair's previous slot with ticks that day, if any."""
     close = F.col("close")
     previous = F.lag(close).over(Window.partitionBy("date", "pair").orderBy("slot"))
     return (

@@ -65,7 +65,7 @@ def backfill(
     last_month: str = LAST_MONTH,
     load_no: int = 1,
 ) -> None:
-    """Load the catalog's tick files for a range of months, then refresh the rates. Safe to rerun."""
+    """Load the catalog's tick files of some months, then refresh the rates. Safe to rerun."""
     manifest = expected_files(catalog, first_month, last_month)
     load_tick_files(manifest, tick_folder, warehouse, load_no)
     refresh_rates(rate_file, warehouse)

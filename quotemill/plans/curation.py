@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.functions import clock
-from quotemill.operators.quality import judge_lines
+from quotemill.operators.quality import classify_lines
 from quotemill.operators.ticks import defective_ticks, distinct_quotes
 from quotemill.sources.tables import Table, Warehouse
 
@@ -24,12 +24,12 @@ def quarantine(warehouse: Warehouse) -> Table:
 
 def validate_lines(tick_lines: DataFrame, warehouse: Warehouse) -> None:
     """Rebuild `accepted_ticks` and the `quarantine` from raw lines; fails if a line went astray."""
-    judged = judge_lines(tick_lines)
+    classified = classify_lines(tick_lines)
     passed = F.col("reason").isNull()
     quoted_at = clock.timestamp_of(F.col("millis"))
     accepted, rejected = accepted_ticks(warehouse), quarantine(warehouse)
-    accepted.overwrite(judged.where(passed).withColumn("quoted_at", quoted_at))
-    rejected.overwrite(judged.where(~passed))
+    accepted.overwrite(classified.where(passed).withColumn("quoted_at", quoted_at))
+    rejected.overwrite(classified.where(~passed))
 
     received, stored = tick_lines.count(), accepted.read().count() + rejected.read().count()
     if received != stored:

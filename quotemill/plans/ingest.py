@@ -68,7 +68,7 @@ def ingest_latest(archives: DataFrame, warehouse: Warehouse) -> None:
 
 
 def landed_deliveries(warehouse: Warehouse) -> DataFrame:
-    """After `ingest_latest`: each pair-month's landed download, and its lines as counted on disk."""
+    """After `ingest_latest`: each pair-month's winning download, and the lines it landed."""
     landed = (
         read_tick_files(warehouse.spark, warehouse.landing)
         .groupBy(*_PAIR_MONTH)

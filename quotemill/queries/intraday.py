@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import intraday, liquidity
 from quotemill.operators.swings import swing_points
+from quotemill.operators.triangles import triangle_mismatches
 from quotemill.queries.sql import COMMON
 from quotemill.sources.datasets import read_dataset
 
@@ -72,7 +73,7 @@ GROUP BY ALL HAVING count(*) >= 3"""
 
 def triangular_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's ticks checked against the price that two other pairs implied at that moment."""
-    return intraday.triangle_mismatches(read_dataset(spark, data_dir, "ticks"))
+    return triangle_mismatches(read_dataset(spark, data_dir, "ticks"))
 
 
 TRIANGULAR_MISMATCH_SQL = f"""{COMMON},

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.cluster import broadcast_if_small, spread_over_cores
+from quotemill.cluster import broadcast_if_small, materialize, spread_over_cores
 from quotemill.functions import file_names, lines
 
 INSPECTED = (
@@ -140,7 +140,7 @@ def unpack_members(archives: DataFrame, chosen: DataFrame) -> DataFrame:
     wanted = chosen.groupBy("archive_id").agg(F.collect_set("file_name").alias("wanted"))
     return (
         _on_all_cores(archives.select("archive_id", "content"))
-        .join(broadcast_if_small(wanted), "archive_id")
+        .join(broadcast_if_small(materialize(wanted)), "archive_id")
         .mapInArrow(_unpack, "archive_id BIGINT, file_name STRING, text STRING")
         .withColumns(file_names.pair_and_month(F.col("file_name")))
     )

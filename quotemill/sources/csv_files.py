@@ -72,7 +72,7 @@ def read_pair_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_currencies(spark: SparkSession, path: str) -> DataFrame:
-    """The currency list. Fails if a currency or country is listed twice: joins would double rows."""
+    """The currency list. Fails if a currency or country is listed twice, as joins need one."""
     currencies = _read_with_header(spark, path, schemas.CURRENCIES)
     keys = currencies.unpivot([], ["currency", "country"], "column", "value").dropna()
     if repeated := keys.groupBy("column", "value").count().where("count > 1").first():

@@ -47,12 +47,15 @@ def balanced_writer(
     frame: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()
 ) -> Iterator[DataFrameWriter]:
     """A writer that gives a small partition one file and spreads a huge one over many tasks."""
-    arranged = frame.hint("rebalance", *partition_by)
-    if sort_by:
-        arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)
-    # Opening a file costs more than filling a small one, so few bytes still deserve every core.
-    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-    with session_settings(frame.sparkSession, settings if partition_by else {}):
+    # Rebalancing needs adaptive execution, which stateful streams turn off for their batches.
+    settings = {"spark.sql.adaptive.enabled": "true"}
+    if partition_by:
+        # Opening a file costs more than filling a small one, so few bytes still deserve every core.
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
+    with session_settings(frame.sparkSession, settings):
+        arranged = frame.hint("rebalance", *partition_by)
+        if sort_by:
+            arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)
         yield arranged.write.partitionBy(*partition_by)
 
 

@@ -47,13 +47,13 @@ def probe_matching_job(
     def stored_near(table: Table, time: str, rows: DataFrame, start: Column) -> DataFrame:
         """The table's rows in the slots that the `horizon` ms from each row's `start` overlap."""
         ends = rows.select("pair", F.explode(F.array(start, start + horizon - 1)).alias("end"))
-        slots = broadcast_if_small(
+        slots = materialize(
             ends.dropna()
             .select("pair", slot_of("end").alias("slot"), period_of(F.col("end")).alias("period"))
             .distinct()
         )
         stored = table.read_partitions_of(slots).withColumn("slot", slot_of(time))
-        return stored.join(slots, ["pair", "slot"], "left_semi")
+        return stored.join(broadcast_if_small(slots), ["pair", "slot"], "left_semi")
 
     def apply(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
         log, matches = _offer_log(warehouse), _matches(warehouse)

@@ -31,12 +31,14 @@ def for_each_batch(
     apply: Callable[[DataFrame, int, Warehouse], None],
 ) -> DataStreamWriter:
     """Call `apply` with each batch's new or changed rows, its id, and the warehouse."""
+
+    def in_the_streams_session(rows: DataFrame, batch_id: int) -> None:
+        apply(rows, batch_id, Warehouse(rows.sparkSession, warehouse.root))
+
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.folder(f"checkpoints/{name}"))
-        .foreachBatch(
-            lambda rows, batch_id: apply(rows, batch_id, Warehouse(rows.sparkSession, warehouse.root))
-        )
+        .foreachBatch(in_the_streams_session)
     )
 
 

@@ -31,7 +31,8 @@ CURRENCIES = [
     ("NIX", "NXL", "NXL"),
 ]
 BUSY_PAIRS = ["AAABBB", "BBBVEL", "AAAVEL", "VELAAA", "VELCCC"]
-PAIRS = [*BUSY_PAIRS, "CCCDDD", "DDDEEE", "EEEFFF", "BBBCCC", "XXXYYY", "VELVEL", "aaavel", "A/B VEL"]
+MALFORMED_PAIRS = ["VELVEL", "aaavel", "A/B VEL"]
+PAIRS = [*BUSY_PAIRS, "CCCDDD", "DDDEEE", "EEEFFF", "BBBCCC", "XXXYYY", *MALFORMED_PAIRS]
 
 _EDGES = [
     datetime(2019, 12, 31, 23, 59, 50),

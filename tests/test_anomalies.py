@@ -66,5 +66,5 @@ def test_every_tick_gets_one_score(spark, data_dir):
     assert len(scores) == read_dataset(spark, data_dir, "ticks").count()
     assert scores["anomaly_score"].between(0, 1).all()
     assert (scores["reason"].notna() == (scores["anomaly_score"] > 0.5)).all()
-    malformed = scores["quoted_at"].isna() | ~(scores["bid"] <= scores["ask"]) | (scores["bid"] <= 0)
+    malformed = scores["quoted_at"].isna() | ~scores.eval("0 < bid <= ask")
     assert (scores["anomaly_score"][malformed] == 1).all()

@@ -82,7 +82,7 @@ def test_archives_reach_the_daily_table(spark, data_dir, tmp_path):
     assert_matches_sql(loads.archives_to_daily_table(spark, data_dir), lines, daily)
 
 
-def test_the_audit_judges_every_archive(spark, data_dir):
+def test_the_audit_rates_every_archive(spark, data_dir):
     expected, first_seen = Counter(), {}
     for archive_id, name, _, content in downloads(data_dir):
         files = tick_files(content)

@@ -4,7 +4,7 @@ import pytest
 
 from quotemill.operators import charts
 from quotemill.queries.charts import chart_series_simplify
-from tests.builders import frame
+from tests.builders import frame, rows_of
 from tests.comparison import by_pair
 
 SERIES = "pair STRING, date DATE, avg_bid DOUBLE, avg_ask DOUBLE"
@@ -30,7 +30,7 @@ def test_an_unknown_preset_is_refused(series):
 def test_choosing_no_pair_gives_no_rows_and_choosing_twice_adds_none(series):
     assert charts.price_lines(charts.price_series(series, [])).isEmpty()
     lines = charts.price_lines(charts.price_series(series, ["NEW", "NEW"]))
-    assert sorted(lines.select("series", "price").collect()) == [("NEW Ask", None), ("NEW Bid", 1.0)]
+    assert rows_of(lines.select("series", "price")) == {("NEW Ask", None): 1, ("NEW Bid", 1.0): 1}
 
 
 def line_fits(points):

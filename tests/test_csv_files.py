@@ -20,7 +20,7 @@ junk,1.0,1.125,0
 """
 
 RATE_FILE = """\
-﻿"LOCATION","INDICATOR","SUBJECT","MEASURE","FREQUENCY","TIME","Value","Flag Codes"
+\ufeff"LOCATION","INDICATOR","SUBJECT","MEASURE","FREQUENCY","TIME","Value","Flag Codes"
 "USA","RATE","ALL","PCT","M","2020-09",0.25,
 "EA19","RATE","ALL","PCT","M","2020-09",-0.5,"B,E","extra"
 "JPN ","RATE","ALL","PCT","M","2020-09",..,
@@ -55,13 +55,14 @@ def test_files_outside_a_filter_are_never_opened(spark, tmp_path):
 def test_written_ticks_come_back_unchanged_and_a_rerun_replaces_them(spark, tmp_path):
     folder = str(tmp_path / "landing")
     other_month = ("AAABBB", "000102", "kept", 1.0, 2.0)
+    misnamed = ("aaabbb", "202001", "left out", 1.0, 2.0)
     ticks = [
         ("AAABBB", "202001", None, None, None),
         ("AAABBB", "202001", ' odd, "time" \\', f32(1e-30), float("inf")),
         *[("AAABBB", "202001", "20200102 170000123", f32(1.10001), f32(-143.731))] * 2,
     ]
     csv_files.write_tick_files(ticks_frame(spark, [*ticks, other_month]), folder)
-    csv_files.write_tick_files(ticks_frame(spark, [*ticks, ("aaabbb", "202001", "x", 1, 2)]), folder)
+    csv_files.write_tick_files(ticks_frame(spark, [*ticks, misnamed]), folder)
     stored = csv_files.read_tick_files(spark, folder)
     assert rows_of(stored.drop("file_name")) == Counter([*ticks, other_month])
     assert rows_of(csv_files.list_tick_files(spark, folder)) == Counter(
@@ -89,7 +90,7 @@ def test_rate_columns_bind_by_position_and_no_row_is_dropped(spark, tmp_path):
 
 
 def test_a_pair_listed_twice_is_loaded_once(spark, tmp_path):
-    path = saved(tmp_path, "pairs.csv", "﻿Pairs\r\nEURUSD\r\nEURJPY\r\n\r\nEURUSD\r\n")
+    path = saved(tmp_path, "pairs.csv", "\ufeffPairs\r\nEURUSD\r\nEURJPY\r\n\r\nEURUSD\r\n")
     assert dict(csv_files.read_pair_catalog(spark, path).collect()) == {"EURUSD": 2, "EURJPY": 1}
 
 
@@ -97,6 +98,6 @@ def test_a_pair_listed_twice_is_loaded_once(spark, tmp_path):
     ("line", "complaint"), [("USD,PAN,PAN", "currency 'USD'"), ("USN,USA,USA", "country 'USA'")]
 )
 def test_a_currency_or_country_listed_twice_is_refused(spark, tmp_path, line, complaint):
-    path = saved(tmp_path, "list.csv", f"﻿currency,country,code\r\nUSD,USA,USA\r\n{line}")
+    path = saved(tmp_path, "list.csv", f"\ufeffcurrency,country,code\r\nUSD,USA,USA\r\n{line}")
     with pytest.raises(ValueError, match=complaint):
         csv_files.read_currencies(spark, path)

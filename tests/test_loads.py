@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -15,7 +16,6 @@ from quotemill.session import session_settings
 from quotemill.sources.datasets import read_dataset
 from quotemill.sources.tables import Table
 from tests.builders import csv_name, frame, rows_of, tick, ticks_frame
-from tests.comparison import duck
 from tests.failures import Interrupted, interrupted_after
 
 MONTHS = ["202001", "202002", "202003"]
@@ -123,7 +123,12 @@ def test_a_release_revises_the_rate_history(spark, warehouse):
     merge("first", ("A", 1), ("B", 1), ("C", 1))
     revised = [("A", 1), ("B", 0.5), ("B", 2), ("C", None), ("D", 3), ("", 4), (None, 5)]
     assert merge("second", *revised) == Counter(
-        [("A", 1, 1, "unchanged"), ("B", 1, 2, "updated"), ("C", 1, 1, "retained"), ("D", None, 3, "inserted")]
+        [
+            ("A", 1, 1, "unchanged"),
+            ("B", 1, 2, "updated"),
+            ("C", 1, 1, "retained"),
+            ("D", None, 3, "inserted"),
+        ]
     )
     assert all(old == new for _, old, new, _ in merge("second again", *revised))
 
@@ -138,8 +143,8 @@ def test_every_line_is_either_accepted_or_quarantined_with_its_text(spark, odd_d
 
 
 def test_compaction_files_a_tick_under_its_true_month_and_sets_bad_ones_aside(spark, warehouse):
-    time = "20200131 235959999"
-    ticks = [("AAABBB", ym, time, bid, 2) for ym, bid in [("202001", 1), ("202002", 1), ("202001", 3)]]
+    delivered = [("202001", 1), ("202002", 1), ("202001", 3)]
+    ticks = [("AAABBB", ym, "20200131 235959999", bid, 2) for ym, bid in delivered]
     for _ in range(2):
         curation.compact_ticks(ticks_frame(spark, ticks), warehouse)
         stored = curation.tick_store(warehouse).read().select("month", "copies")
@@ -152,6 +157,6 @@ def test_exported_files_are_in_order_when_read_by_name(spark, odd_dir, tmp_path)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         serving.export_sorted(daily_quote_stats(spark, odd_dir), str(folder))
     files = sorted(folder.glob("*.parquet"))
-    numbers = [n for file in files for (n,) in duck(odd_dir, f"SELECT row_no FROM '{file}'").fetchall()]
+    numbers = [number for file in files for number in pq.read_table(file)["row_no"].to_pylist()]
     assert len(files) > 1
     assert numbers == list(range(1, len(numbers) + 1))

@@ -26,7 +26,7 @@ def returns_frame(spark, series, first_day=date(2019, 10, 1)):
 
 
 def examples(data_dir, history, features):
-    """Keys, features with a leading 1, percent returns, and which examples are for training."""
+    """Test keys, features with a leading 1, percent returns, and which are for training."""
     keys, inputs, outcomes = [], [], []
     for pair, rows in by_pair(data_dir, "log_returns", "date, log_return").items():
         values = 100 * np.array([value for _, value in rows])
@@ -35,7 +35,8 @@ def examples(data_dir, history, features):
             inputs.append([1, *features(values[:index])])
             outcomes.append(values[index])
     training = np.array([day < TEST_FROM for _, day in keys])
-    return [key for key in keys if key[1] >= TEST_FROM], np.array(inputs), np.array(outcomes), training
+    test_keys = [key for key in keys if key[1] >= TEST_FROM]
+    return test_keys, np.array(inputs), np.array(outcomes), training
 
 
 def test_move_forecast_is_the_least_squares_fit(spark, data_dir):
@@ -56,7 +57,8 @@ def test_direction_forecast_is_the_penalised_logistic_fit(spark, data_dir):
     for _ in range(30):
         chance = 1 / (1 + np.exp(-known @ weights))
         curvature = known.T * (chance * (1 - chance)) @ known / len(known) + ridge
-        weights -= np.linalg.solve(curvature, known.T @ (chance - rose) / len(known) + ridge @ weights)
+        gradient = known.T @ (chance - rose) / len(known) + ridge @ weights
+        weights -= np.linalg.solve(curvature, gradient)
 
     rows = sorted(models.next_day_direction_model(spark, data_dir).collect())
     assert [row[:2] for row in rows] == keys
@@ -72,7 +74,8 @@ def test_forecasts_are_null_when_training_cannot_determine_them(spark):
 
 
 def test_expected_spreads_equal_a_fit_on_every_tick(spark, data_dir):
-    ticks = duck(data_dir, f"{COMMON} SELECT *, hour(quoted_at) AS hour FROM clean WHERE bid < ask").df()
+    ticks = duck(data_dir, f"{COMMON} FROM clean WHERE bid < ask").df()
+    ticks["hour"] = ticks["quoted_at"].dt.hour
     design = pd.get_dummies(ticks[["pair", "hour"]], columns=["pair", "hour"]).to_numpy(float)
     training = (ticks["quoted_at"] < pd.Timestamp(TEST_FROM)).to_numpy()
     log_spread = np.log(ticks["spread"].to_numpy())
@@ -107,9 +110,9 @@ def test_factors_are_the_covariances_leading_eigenvectors(spark, data_dir):
     actual = models.currency_return_factors(spark, data_dir).orderBy("factor", "pair").toPandas()
     assert list(actual["factor"].unique()) == [1, 2, 3]
     for factor, rows in actual.groupby("factor"):
-        vector = vectors[:, -factor]
+        vector = vectors[:, -factor] * np.sign(max(vectors[:, -factor], key=abs))
         assert list(rows["pair"]) == list(matrix.columns)
-        np.testing.assert_allclose(rows["loading"], vector * np.sign(max(vector, key=abs)), atol=1e-9)
+        np.testing.assert_allclose(rows["loading"], vector, atol=1e-9)
         np.testing.assert_allclose(rows["variance_share"], values[-factor] / values.sum())
 
 
@@ -221,7 +224,8 @@ def test_regimes_are_a_near_best_split_of_the_standardised_days(spark, data_dir)
     def standardised(values):
         return (values - values.mean()) / values.std(ddof=0) if np.ptp(values) > 1e-12 else 0.0
 
-    expected = np.column_stack([days.groupby("pair")[name].transform(standardised) for name in "asr"])
+    per_pair = days.groupby("pair")
+    expected = np.column_stack([per_pair[name].transform(standardised) for name in "asr"])
     actual = models.market_regime_clusters(spark, data_dir).orderBy("pair", "date").toPandas()
     points = actual[list(regimes.FEATURES)].to_numpy()
     np.testing.assert_allclose(points, expected, atol=1e-9)

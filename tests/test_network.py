@@ -90,7 +90,8 @@ def test_currency_values_are_each_days_least_squares_solution(spark, market_dir)
 def test_hops_have_no_limit(spark, tmp_path):
     chain = [letter * 3 for letter in "LKJIHGFEDCBA"]
     ticks = [(base + quote, "202001", None, None, None) for base, quote in pairwise(chain)]
-    rows = network.currency_route_hops(spark, odd_market.write(tmp_path, {"ticks": ticks})).collect()
+    data_dir = odd_market.write(tmp_path, {"ticks": ticks})
+    rows = network.currency_route_hops(spark, data_dir).collect()
     assert sorted(map(tuple, rows)) == sorted(
         ("202001", chain[a], chain[b], abs(a - b), "AAA") for a, b in permutations(range(12), 2)
     )

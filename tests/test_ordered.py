@@ -18,7 +18,8 @@ def test_rows_are_numbered_across_partitions(spark):
 
 def test_a_row_with_many_copies_is_expanded_by_several_tasks(spark):
     counts = {"once": 1, "full": 10, "hot": 95}
-    expanded = expand_copies(frame(spark, "name STRING, copies BIGINT", counts.items()), per_task=10)
+    counted = frame(spark, "name STRING, copies BIGINT", counts.items())
+    expanded = expand_copies(counted, per_task=10)
     assert rows_of(expanded) == Counter(
         (name, number + 1) for name, copies in counts.items() for number in range(copies)
     )

@@ -25,10 +25,11 @@ def test_each_file_gives_exactly_its_share_of_its_own_rows(spark, odd_dir, one_i
     assert as_text(sample) <= as_text(population)
 
 
-def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark, odd_dir):
+def test_the_sample_depends_on_the_seed_but_not_on_row_order_or_tuning(spark, odd_dir):
     ticks = read_dataset(spark, odd_dir, "ticks")
     sample = as_text(sample_files(ticks).collect())
     assert as_text(sample_files(ticks.repartition(7, F.col("bid"))).collect()) == sample
+    assert as_text(sample_files(ticks, margin=0, bin_size=2).collect()) == sample
     assert as_text(sample_files(ticks, seed=43).collect()) != sample
 
 

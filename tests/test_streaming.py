@@ -27,7 +27,8 @@ def run(spark, warehouse, tmp_path):
     def run_job(job, **deliveries):
         def start():
             streams = [
-                read_inbox(spark, str(tmp_path / name), schemas.DATASETS[name]) for name in deliveries
+                read_inbox(spark, str(tmp_path / name), schemas.DATASETS[name])
+                for name in deliveries
             ]
             catch_up(job(*streams, warehouse=warehouse))
 

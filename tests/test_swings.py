@@ -33,11 +33,13 @@ def test_swings_equal_one_sequential_pass(spark, data_dir):
 
 
 # From 100, the levels 101 to 101.01 are a full rise but not, coming back, a full fall.
-LEVELS = [98, 98.999, 99, 99.995, 99.999, 100, 100.004, 100.5, 101, 101.004, 101.009, 101.02, 102.01]
+LEVELS = st.sampled_from(
+    [98, 98.999, 99, 99.995, 99.999, 100, 100.004, 100.5, 101, 101.004, 101.009, 101.02, 102.01]
+)
 
 
 @settings(max_examples=3_000, deadline=None, database=None)
-@given(st.lists(st.sampled_from(LEVELS), min_size=1, max_size=60), st.integers(1, 9), st.integers(1, 4))
+@given(st.lists(LEVELS, min_size=1, max_size=60), st.integers(1, 9), st.integers(1, 4))
 def test_condensing_never_changes_the_swings(mids, first_length, grouping):
     rows = [(TICK, 0, mid, time) for time, mid in enumerate(mids)]
     stretches = batched(rows, first_length)
