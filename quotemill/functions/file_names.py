@@ -1,18 +1,19 @@
 """Names of the monthly deliveries. A tick's pair and month appear nowhere but in them."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The feed's naming schemes, filled with the pair and the month as yyyyMM.
-TICK_FILE_NAME = "DAT_ASCII_%s_T_%s.csv"
-ARCHIVE_NAME = "FEED_ASCII_%s_T_T%s.zip"
+# The feed names a tick file DAT_ASCII_<pair>_T_<yyyyMM>.csv.
+_PREFIX, _INFIX, _SUFFIX = "DAT_ASCII_", "_T_", ".csv"
 
-_BEFORE_PAIR = len("DAT_ASCII_")
-_AFTER_PAIR = len("_T_yyyyMM.csv")
+# The usual name of its archive, to be filled with the pair and the month.
+ARCHIVE_NAME = "FEED_ASCII_%s_T_T%s.zip"
 
 
 def tick_file_name(pair: Column, ym: Column) -> Column:
-    return F.format_string(TICK_FILE_NAME, pair, ym)
+    return F.concat(F.lit(_PREFIX), pair, F.lit(_INFIX), ym, F.lit(_SUFFIX))
 
 
 def archive_name(pair: Column, ym: Column, scheme: str = ARCHIVE_NAME) -> Column:
@@ -26,13 +27,14 @@ def is_month_code(ym: Column) -> Column:
 
 def is_tick_file_name(name: Column) -> Column:
     """Whether the name follows the scheme exactly, with six capitals and six digits."""
-    return name.rlike(r"^DAT_ASCII_[A-Z]{6}_T_\d{6}\.csv\z")
+    return name.rlike(rf"^{_PREFIX}[A-Z]{{6}}{_INFIX}\d{{6}}{re.escape(_SUFFIX)}\z")
 
 
 def pair_and_month(name: Column) -> dict[str, Column]:
     """The `pair` and `ym` columns of a tick file's name, cut out by position."""
-    pair_length = F.length(name) - (_BEFORE_PAIR + _AFTER_PAIR)
+    from_month_on = len(f"yyyyMM{_SUFFIX}")
+    pair_length = F.length(name) - (len(_PREFIX) + len(_INFIX) + from_month_on)
     return {
-        "pair": F.substring(name, _BEFORE_PAIR + 1, pair_length),
-        "ym": F.substring(name, -len("yyyyMM.csv"), 6),
+        "pair": F.substring(name, len(_PREFIX) + 1, pair_length),
+        "ym": F.substring(name, -from_month_on, len("yyyyMM")),
     }

@@ -1,10 +1,8 @@
-"""Single lines of a tick file, for the jobs that must account for each of them."""
+"""Single lines of a CSV file."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotemill import schemas
-
 # Standard CSV doubles a quote inside quotes, and spaces are part of a field.
 CSV_DIALECT = {
     "escape": '"',
@@ -29,8 +27,3 @@ def first_field(line: Column) -> Column:
     """The text before the first comma, without enclosing quotes. Far cheaper than a full parse."""
     field = F.substring_index(line, ",", 1)
     return F.when(field.like('"%"'), F.substring(field, 2, F.length(field) - 2)).otherwise(field)
-
-
-def parse_tick(line: Column) -> Column:
-    """A struct of `tick_time`, `bid` and `ask`; missing and unreadable fields are null."""
-    return F.from_csv(line, F.lit(schemas.TICK_FILE), CSV_DIALECT)

@@ -48,9 +48,3 @@ def percent_growth(start: Column, end: Column) -> Column:
 def signed(change: Column, keep_sign: Column) -> Column:
     """`change` or its negative. Adding zero turns a negative zero into a plain one."""
     return F.when(keep_sign, change).otherwise(-change) + 0.0
-
-
-def median_of(ordered: Column) -> Column:
-    """The median of a sorted array: the mean of the middle two for an even size."""
-    size = F.size(ordered)
-    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2

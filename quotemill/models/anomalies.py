@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quotemill.cluster import broadcast_if_small, materialize
 from quotemill.functions import clock, prices
+from quotemill.functions.statistics import median_of
 from quotemill.operators.ordered import expand_copies
 from quotemill.operators.ticks import defective_ticks, distinct_quotes, with_neighbours
 
@@ -56,7 +57,7 @@ def tick_features(ticks: DataFrame, events: DataFrame) -> DataFrame:
             ask,
             "copies",
             F.coalesce("after_event", clock.hour_of(millis)).alias("period"),
-            (10_000 * F.abs(F.ln(prices.mid(bid, ask) / prices.median_of(mids)))).alias("jump"),
+            (10_000 * F.abs(F.ln(prices.mid(bid, ask) / median_of(mids)))).alias("jump"),
             F.sqrt(1 + span / clock.MINUTE).alias("root_minutes"),
             F.log1p(prices.spread(bid, ask)).alias("log_spread"),
             frozen.alias("frozen"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.cluster import materialize
-from quotemill.functions import clock
+from quotemill.functions import clock, statistics
 from quotemill.operators.daily import by_date
 from quotemill.operators.ticks import clean_ticks
 
@@ -30,15 +30,15 @@ def _linear(intercept: float, weights: np.ndarray, features: list[str]) -> Colum
 def differential_fit(changes: DataFrame, min_months: int = 12) -> DataFrame:
     """Per pair, the least-squares line of a month's price change on the rate gap before it."""
     y, x = F.col("price_change"), F.col("differential")
-    slope = F.try_divide(F.covar_pop(y, x), F.var_pop(x))
+    slope = F.when(statistics.varies(x), F.regr_slope(y, x))
     return (
         changes.where(x.isNotNull())
         .groupBy("pair")
         .agg(
             F.count("*").alias("months"),
             slope.alias("slope"),
-            (F.avg(y) - slope * F.avg(x)).alias("intercept"),
-            F.try_divide(slope * F.covar_pop(y, x), F.var_pop(y)).alias("r_squared"),
+            F.regr_intercept(y, x).alias("intercept"),
+            (statistics.correlation(x, y) ** 2).alias("r_squared"),
         )
         .where((F.col("months") >= min_months) & F.col("slope").isNotNull())
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.cluster import materialize
-from quotemill.functions import clock, prices
+from quotemill.functions import clock, prices, statistics
 from quotemill.operators.ticks import QUOTE_ORDER, clean_ticks, distinct_quotes, slot_returns
 
 
@@ -103,9 +103,7 @@ def lead_lag(
             F.col("log_return").alias("leading"),
         )
     )
-    correlation = F.try_divide(
-        F.covar_pop("leading", "log_return"), F.stddev_pop("leading") * F.stddev_pop("log_return")
-    )
+    correlation = statistics.correlation(F.col("leading"), F.col("log_return"))
     return (
         returns.where(F.col("pair") != leader)
         .join(leading, "slot")

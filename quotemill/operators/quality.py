@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.cluster import broadcast_if_small, materialize
-from quotemill.functions import clock, file_names, lines, prices
+from quotemill.functions import clock, file_names, lines, prices, statistics
 from quotemill.operators.ticks import (
     QUOTE_ORDER,
     defect,
     distinct_quotes,
     with_millis,
     with_neighbours,
+    with_tick_fields,
 )
 
 _LINES_PER_BLOCK = 65_536
@@ -50,8 +51,8 @@ def classify_lines(tick_lines: DataFrame) -> DataFrame:
         .when(~lines.has_fields(text, 3), "too_few_fields")
         .otherwise(defect())
     )
-    ticks = tick_lines.withColumn("tick", lines.parse_tick(text)).select("*", "tick.*").drop("tick")
-    return with_millis(ticks).withColumns({**file_names.pair_and_month(name), "reason": reason})
+    ticks = with_millis(with_tick_fields(tick_lines))
+    return ticks.withColumns({**file_names.pair_and_month(name), "reason": reason})
 
 
 def late_lines(tick_lines: DataFrame, block_size: int = _LINES_PER_BLOCK) -> DataFrame:
@@ -166,7 +167,7 @@ def stale_runs(ticks: DataFrame, min_ticks: int = 3, min_length: int = clock.MIN
 
 def spikes(ticks: DataFrame, reach: int = 5, tolerance: float = 0.005) -> DataFrame:
     """Distinct ticks whose mid is over `tolerance` from the median of their neighbours that day."""
-    median = prices.median_of(F.col("nearby"))
+    median = statistics.median_of(F.col("nearby"))
     deviation = F.col("mid") / median - 1
     is_spike = (F.size("nearby") >= 3) & (F.abs(deviation) > tolerance)
     quotes = distinct_quotes(ticks).withColumn("mid", prices.mid(F.col("bid"), F.col("ask")))

@@ -2,13 +2,39 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quotemill import schemas
 from quotemill.functions import clock, prices
+from quotemill.functions.lines import CSV_DIALECT
 
 # Ticks have no id and can share a millisecond, so prices break ties in every ordering.
 QUOTE_ORDER = ("millis", "bid", "ask")
 
 
+def with_tick_fields(lines: DataFrame) -> DataFrame:
+    """Parse each CSV `line_text` by position into the columns of `schemas.TICK_FILE`.
+
+    Missing, empty and unreadable fields are null, and extra ones are ignored. Only lines with
+    quotes go through Spark's CSV parser: splitting the others is much faster, and does not fail on
+    thousands of glued lines.
+    """
+    line, quoted = F.col("line_text"), F.col("quoted")
+    parsed = F.from_csv(line, F.lit(schemas.TICK_FILE), CSV_DIALECT)
+    fields = {
+        field.name: F.when(quoted.isNotNull(), quoted[field.name]).otherwise(
+            F.nullif(F.get("plain", position), F.lit("")).try_cast(field.dataType)
+        )
+        for position, field in enumerate(StructType.fromDDL(schemas.TICK_FILE))
+    }
+    return (
+        lines.withColumn("quoted", F.when(line.contains('"'), parsed))
+        .withColumn("plain", F.split(line, ",", len(fields) + 1))
+        .withColumns(fields)
+        .drop("quoted", "plain")
+    )
+
+
 def with_millis(rows: DataFrame) -> DataFrame:
     """Add `millis`, which is null unless `tick_time` is exactly a valid time, untrimmed."""
     # Spark would copy the parse into every filter and join condition that it pushes down. Nothing

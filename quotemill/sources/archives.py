@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quotemill.cluster import broadcast_if_small, materialize, spread_over_cores
 from quotemill.functions import file_names, lines
+from quotemill.operators.ticks import with_tick_fields
 
 INSPECTED = (
     "archive_id BIGINT, archive_name STRING, fetched_at TIMESTAMP_NTZ, size_bytes BIGINT, "
@@ -148,9 +149,6 @@ def unpack_members(archives: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def ticks_of(blocks: DataFrame) -> DataFrame:
     """Unpacked blocks as ticks, for reading archives without landing them."""
-    line = F.col("line")
-    return (
-        blocks.withColumn("line", F.explode(F.split("text", "\n")))
-        .where(~lines.is_blank(line))
-        .select("archive_id", "pair", "ym", F.inline(F.array(lines.parse_tick(line))))
-    )
+    split = blocks.withColumn("line_text", F.explode(F.split("text", "\n")))
+    ticks = with_tick_fields(split.where(~lines.is_blank(F.col("line_text"))))
+    return ticks.select("archive_id", "pair", "ym", "tick_time", "bid", "ask")

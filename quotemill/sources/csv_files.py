@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.functions import file_names
-from quotemill.functions.lines import CSV_DIALECT
+from quotemill.functions.lines import CSV_DIALECT, is_blank
 from quotemill.functions.pairs import is_pair_code
+from quotemill.operators.ticks import with_tick_fields
 from quotemill.sources.storage import balanced_writer, listing, replacing
 
 
@@ -23,17 +24,16 @@ def _identified(scan: DataFrame) -> DataFrame:
 
 
 def read_tick_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All ticks of a folder in one scan, tagged with their `file_name`, `pair` and `ym`.
+    """A folder's ticks in the fixed tick schema, tagged with their `file_name`, `pair` and `ym`.
 
     The folder holds either the monthly files themselves, or their parts under `pair=/ym=` or
     `file_name=` subfolders. A filter on any of the three tags skips whole files.
     """
-    # Tick lines have an unused fourth field. Declaring it keeps the parser off its slow path for
-    # malformed lines.
-    reader = spark.read.schema(f"{schemas.TICK_FILE}, unused STRING").options(**CSV_DIALECT)
     with listing(spark):
-        scan = reader.csv(folder)
-    return _identified(scan).select("file_name", "pair", "ym", "tick_time", "bid", "ask")
+        scan = _identified(spark.read.text(folder, lineSep="\n"))
+    lines = scan.withColumn("line_text", F.rtrim("value", F.lit("\r")))
+    ticks = with_tick_fields(lines.where(~is_blank(F.col("line_text"))))
+    return ticks.select("file_name", "pair", "ym", "tick_time", "bid", "ask")
 
 
 def list_tick_files(spark: SparkSession, folder: str) -> DataFrame:

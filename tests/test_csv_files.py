@@ -45,6 +45,15 @@ def test_a_tick_file_becomes_daily_statistics(spark, tmp_path):
     )
 
 
+def test_only_empty_and_all_space_lines_are_skipped_and_no_line_fails_the_scan(spark, tmp_path):
+    glued = "20200102 170000123,1.25,1.5,0" * 10_000
+    saved(tmp_path, csv_name("EURUSD", "202001"), f"{glued}\r\n\t\r\n  \r\n\r\na\rb,1,2\r\n,,\r\n")
+    ticks = csv_files.read_tick_files(spark, str(tmp_path))
+    assert rows_of(ticks.select("tick_time", "bid", "ask")) == Counter(
+        [("20200102 170000123", 1.25, 1.5), ("\t", None, None), ("a\rb", 1, 2), (None, None, None)]
+    )
+
+
 def test_files_outside_a_filter_are_never_opened(spark, tmp_path):
     saved(tmp_path, csv_name("EURUSD", "202001"), TICK_FILE)
     saved(tmp_path, csv_name("EURUSD", "202002") + ".gz", "not gzip, so opening it fails")
