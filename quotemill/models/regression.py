@@ -7,8 +7,6 @@ Models are trained on the dates before `split` and applied to the dates from the
 from datetime import date
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from quotemill.operators.ticks import clean_ticks
 TEST_FROM = date(2020, 1, 1)
 
 _HOURS = 24
+_MAX_NEWTON_STEPS = 100
 
 
 def _linear(intercept: float, weights: np.ndarray, features: list[str]) -> Column:
@@ -86,6 +85,40 @@ def move_forecast(
     )
 
 
+def _logistic(examples: DataFrame, features: list[str], outcome: str, penalty: float) -> Column:
+    """The fitted chance as an expression; null unless both outcomes occur.
+
+    Each step of Newton's method is one aggregation. With so few features, a handful of steps reach
+    the optimum to full precision, where MLlib's optimizer stops at about seven digits.
+    """
+    if not examples.agg(statistics.varies(F.col(outcome))).first()[0]:
+        return F.lit(None).cast("double")
+
+    terms = ["1", *features]
+    slopes = [f"avg((chance - int({outcome})) * {a})" for a in terms]
+    bends = [f"avg(chance * (1 - chance) * {a} * {b})" for a in terms for b in terms]
+    log_loss = f"avg(log1p(exp(-abs(score))) + greatest(IF({outcome}, -score, score), 0))"
+    ridge = 2 * penalty * np.diag([0] + [1] * len(features))
+
+    weights, step, least_loss = np.zeros(len(terms)), np.zeros(len(terms)), np.inf
+    for _ in range(_MAX_NEWTON_STEPS):
+        trial = weights + step
+        score = _linear(trial[0], trial[1:], features)
+        chance = 1 / (1 + F.exp(-score))
+        scored = examples.withColumns({"score": score, "chance": chance})
+        sums = np.array(scored.selectExpr(log_loss, *slopes, *bends).first())
+        (loss,), gradient, curvature = np.split(sums, [1, 1 + len(terms)])
+        loss += trial @ ridge @ trial / 2
+        if loss > least_loss + 1e-12:
+            step /= 2
+            continue
+        weights, least_loss = trial, loss
+        step = -np.linalg.solve(curvature.reshape(ridge.shape) + ridge, gradient + ridge @ weights)
+        if np.abs(step).max() < 1e-11:
+            return chance
+    raise RuntimeError("The logistic fit did not converge.")
+
+
 def direction_forecast(
     returns: DataFrame, split: date = TEST_FROM, lags: int = 3, penalty: float = 0.005
 ) -> DataFrame:
@@ -101,15 +134,7 @@ def direction_forecast(
         returns.withColumns({**features, "went_up": F.col("log_return") > 0}).dropna()
     )
     is_training = F.col("date") < split
-    training = examples.where(is_training).withColumn("label", F.col("went_up").cast("double"))
-
-    chance = F.lit(None).cast("double")
-    if training.agg(F.min("label") < F.max("label")).first()[0]:
-        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-12)
-        model = learner.fit(assembler.transform(training))
-        log_odds = _linear(model.intercept, model.coefficients.toArray(), list(features))
-        chance = 1 / (1 + F.exp(-log_odds))
+    chance = _logistic(examples.where(is_training), list(features), "went_up", penalty)
     return examples.where(~is_training).select(
         "pair", "date", "went_up", chance.alias("up_probability")
     )

@@ -13,11 +13,11 @@ from quotemill.cluster import spread_over_cores
 
 _MAX_PERSISTENCE = 0.999
 
-# GARCH weights are searched as ln(1 - alpha - beta) and ln(alpha / beta). On these axes the
-# likelihood is smooth right up to the borders, where daily returns tend to put its maximum.
-_SEARCH_LOW = np.array([np.log(1 - _MAX_PERSISTENCE) + 1e-9, -16.0])
-_SEARCH_HIGH = np.array([0.0, 16.0])
-_COARSE_POINTS = (25, 65)
+# GARCH weights are searched as the log odds of their sum and of alpha's share in it. These axes
+# stretch the borders, where daily returns tend to put a narrow maximum.
+_SEARCH_LOW = np.array([-10.0, -14.0])
+_SEARCH_HIGH = np.array([np.log(_MAX_PERSISTENCE / (1 - _MAX_PERSISTENCE)) - 1e-9, 14.0])
+_COARSE_POINTS = (43, 43)
 _HILLS_CLIMBED = 4
 _ZOOMS = 3
 
@@ -38,9 +38,8 @@ def _fit_each_pair(
 
 
 def _weights(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    persistence = 1 - np.exp(points[..., 0])
-    alpha = persistence / (1 + np.exp(-points[..., 1]))
-    return alpha, persistence - alpha
+    persistence, share = np.moveaxis(1 / (1 + np.exp(-points)), -1, 0)
+    return persistence * share, persistence * (1 - share)
 
 
 def garch_likelihood(

@@ -64,7 +64,7 @@ def test_direction_forecast_is_the_penalised_logistic_fit(spark, data_dir):
     assert [row[:2] for row in rows] == keys
     assert [row["went_up"] for row in rows] == list(returns[~training] > 0)
     expected = 1 / (1 + np.exp(-x[~training] @ weights))
-    np.testing.assert_allclose([row["up_probability"] for row in rows], expected, rtol=1e-7)
+    np.testing.assert_allclose([row["up_probability"] for row in rows], expected, rtol=1e-9)
 
 
 def test_forecasts_are_null_when_training_cannot_determine_them(spark):
@@ -167,6 +167,15 @@ def test_garch_search_copes_with_outliers_and_frozen_stretches(seed):
     assert likelihood >= best_on_a_dense_grid(values) - 0.05
 
 
+def test_garch_search_finds_a_maximum_with_little_persistence():
+    random, values = np.random.default_rng(1), [0.0]
+    for _ in range(3_000):
+        values.append(random.normal(0, (0.85 + 0.15 * values[-1] ** 2) ** 0.5))
+    values = np.array(values)
+    likelihood, _ = garch_by_definition(values, *volatility.best_garch_weights(values**2))
+    assert likelihood >= best_on_a_dense_grid(values) - 0.005
+
+
 def segment_cost(values, count):
     return len(values) * np.log(np.mean(values**2) + 1e-12) + 3 * np.log(count)
 
