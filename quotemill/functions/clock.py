@@ -4,7 +4,7 @@ Operators hold times as `millis`, the milliseconds since 1970-01-01 on that cloc
 arithmetic in integers and independent of the session's time zone.
 
 Tick times (`yyyyMMdd HHmmssSSS`) are read as one number and taken apart by arithmetic. This is
-about three times as fast as Spark's format parser and does not depend on its parser policy.
+more than twice as fast as Spark's format parser and does not depend on its parser policy.
 """
 
 from pyspark.sql import Column
@@ -23,44 +23,35 @@ _CLOSED_FOR = 2 * DAY
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def _number(digits: Column, count: int) -> Column:
-    """The value of `count` ASCII digits; negative or null for a shorter or any other text."""
-    # After a leading 1 the cast refuses signs and spaces, and its result shows the digit count.
-    return F.concat(F.lit("1"), digits).try_cast("long") - 10**count
-
-
-def _field(number: Column, digits: int, followed_by: int) -> Column:
-    return (F.call_function("div", number, F.lit(10**followed_by)) % 10**digits).cast("int")
-
-
-def _date(number: Column, followed_by: int) -> Column:
-    """The date whose yyyyMMdd digits lead `number`; null if the calendar has no such day."""
-    year = _field(number, 4, followed_by + 4)
-    month = _field(number, 2, followed_by + 2)
-    day = _field(number, 2, followed_by)
-    first = F.add_months(F.expr("DATE '1969-12-01'"), (year - 1970) * 12 + month)
-    date = F.date_add(first, day - 1)
-    # A month or day out of range has run over into another month.
-    return F.when((F.month(date) == month) & (year > 0), date)
-
-
 def tick_date(text: Column) -> Column:
-    """The date that a tick time starts with, whatever follows it; null if there is none."""
-    return _date(_number(F.substring(text, 1, 8), 8), followed_by=0)
+    """The yyyyMMdd date that a tick time starts with, whatever follows; null if there is none."""
+    parts = F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)
+    return F.when(text.rlike(r"^(?!0000)\d{8}"), F.concat_ws("-", *parts).try_cast("date"))
 
 
 def time_digits(text: Column) -> Column:
-    """The first half of parsing a tick time: its 17 digits as one number."""
+    """The first half of parsing a tick time: its 17 digits as a number; else negative or null."""
     has_shape = (F.octet_length(text) == 18) & (F.instr(text, " ") == 9)
-    return F.when(has_shape, _number(F.replace(text, F.lit(" ")), 17))
+    # After a leading 1 the cast refuses signs and spaces, and its result shows the digit count.
+    number = F.concat(F.lit("1"), F.replace(text, F.lit(" "))).try_cast("long")
+    return F.when(has_shape, number - 10**17)
 
 
 def millis_of(digits: Column) -> Column:
     """The second half: `time_digits` as `millis`; null unless they are a real date and time."""
-    hour, minute, in_minute = _field(digits, 2, 7), _field(digits, 2, 5), _field(digits, 5, 0)
+
+    def field(length: int, followed_by: int) -> Column:
+        return (F.call_function("div", digits, F.lit(10**followed_by)) % 10**length).cast("int")
+
+    year, month, day = field(4, 13), field(2, 11), field(2, 9)
+    hour, minute, in_minute = field(2, 7), field(2, 5), field(5, 0)
+    first_of_month = F.add_months(F.expr("DATE '1969-12-01'"), (year - 1970) * 12 + month)
+    date = F.date_add(first_of_month, day - 1)
+    # A month or day out of range has run over into another month.
+    is_date = (F.month(date) == month) & (year > 0)
     is_time = (hour < 24) & (minute < 60) & (in_minute < MINUTE)
-    midnight = F.unix_date(_date(digits, followed_by=9)).cast("long") * DAY
-    return midnight + F.when(is_time, hour * HOUR + minute * MINUTE + in_minute)
+    since_midnight = F.when(is_date & is_time, hour * HOUR + minute * MINUTE + in_minute)
+    return F.unix_date(date).cast("long") * DAY + since_midnight
 
 
 def period_month(text: Column) -> Column:

@@ -1,5 +1,6 @@
 """Folders on any file system that Hadoop can reach, and how Spark lists and fills them."""
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -7,6 +8,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from quotemill.session import session_settings
 
+# Spark's conventions for partition folders: the characters it escapes, and its name for null.
+_NOT_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 class StoragePath:
     """The few file operations that Spark's readers and writers do not offer."""
@@ -18,6 +23,11 @@ class StoragePath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def children(self) -> list[str]:
+        """The names in this folder; none if it does not exist."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
+
     def touch(self) -> None:
         self._files.create(self._path).close()
 
@@ -25,6 +35,12 @@ class StoragePath:
         self._files.delete(self._path, True)
 
 
+def partition_folder(column: str, value: str | None) -> str:
+    """The name that Spark gives to the folder of a partition value."""
+    escaped = _NOT_IN_FOLDER_NAMES.sub(lambda match: f"%{ord(match[0]):02X}", value or "")
+    return f"{column}={escaped or _NO_VALUE}"
+
+
 @contextmanager
 def listing(spark: SparkSession) -> Iterator[None]:
     """Settings for opening a folder with thousands of small partitions.

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.cluster import collect_bounded, materialize, new_work_folder
-from quotemill.sources.storage import StoragePath, balanced_writer, listing, replacing
+from quotemill.sources.storage import (
+    StoragePath,
+    balanced_writer,
+    listing,
+    partition_folder,
+    replacing,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -31,25 +37,35 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
 
+    def _at(self, name: str) -> StoragePath:
+        return StoragePath(self.spark, f"{self.path}/{name}")
+
+    def _scan(self, *folders: str) -> DataFrame:
+        with listing(self.spark):
+            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+            stored = schemas.conform(reader.parquet(*folders), self.schema)
+        # A folder name cannot tell an empty code from a null one, and codes are never null.
+        return stored.fillna("", list(self.partition_by))
+
     def read(self, missing_ok: bool = False) -> DataFrame:
         """All rows. A table that was never written is an error, or empty with `missing_ok`."""
         if missing_ok and not StoragePath(self.spark, self.path).exists():
             return schemas.empty_frame(self.spark, self.schema)
-        with listing(self.spark):
-            stored = self.spark.read.schema(self.schema).parquet(self.path)
-        # A folder name cannot tell an empty code from a null one, and codes are never null.
-        return schemas.conform(stored, self.schema).fillna("", list(self.partition_by))
+        return self._scan(self.path)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the top-level partitions that `rows` belong to."""
-        stored = self.read(missing_ok=True)
-        if not self.partition_by:
-            return stored
-        column = F.col(self.partition_by[0])
-        found = collect_bounded(rows.select(column).distinct(), _PARTITION_LIMIT, "partitions")
-        values = [value for (value,) in found]
-        touched = column.isin([value for value in values if value is not None])
-        return stored.where(touched | column.isNull() if None in values else touched)
+        """The stored rows in the top-level partitions that `rows` belong to.
+
+        Unlike a filter, this does not even list the others, so it stays fast as they pile up.
+        """
+        if not self.partition_by or not StoragePath(self.spark, self.path).exists():
+            return self.read(missing_ok=True)
+        column = self.partition_by[0]
+        values = rows.select(column).distinct().select(F.col(column).cast("string"))
+        found = collect_bounded(values, _PARTITION_LIMIT, "partitions")
+        names = {partition_folder(column, value) for (value,) in found}
+        folders = [f"{self.path}/{name}" for name in names if self._at(name).exists()]
+        return self._scan(*folders) if folders else schemas.empty_frame(self.spark, self.schema)
 
     def _writer(self, rows: DataFrame) -> AbstractContextManager[DataFrameWriter]:
         return balanced_writer(schemas.conform(rows, self.schema), self.partition_by, self.sort_by)
@@ -68,30 +84,35 @@ class Table:
         with self._writer(rows) as writer:
             writer.mode("append").parquet(self.path)
 
+    def _publish(self, change: str) -> None:
+        """Put the rows of a fully staged merge in place, unless that has been done."""
+        if self._at(f"_staged/{change}/_WHOLE").exists() and not self._is_merged(change):
+            staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/_staged/{change}")
+            self.replace_partitions(staged)
+            self._at(f"_merged/{change}").touch()
+
+    def _is_merged(self, change: str) -> bool:
+        return self._at(f"_merged/{change}").exists()
+
     def merge(self, change_id: str | int, changes: DataFrame, combine: Combine) -> None:
         """Rewrite the partitions that `changes` touch as `combine(stored, changes)`, exactly once.
 
-        The new rows are saved beside the table before any partition is replaced. A merge that was
-        interrupted is finished by calling it again with the same `change_id`, which must happen
-        before the next merge; one that was finished does nothing. One writer at a time.
+        The new rows are staged before any partition is replaced, so the next merge can finish one
+        that was interrupted. A `change_id` that has been merged does nothing. One writer at a time.
         """
         # Even a repeated merge computes its changes: only then does a stream commit its state.
         changes = materialize(changes)
-        journal = f"{self.path}/_merges/{quote(str(change_id), safe='')}"
-        staged = f"{journal}.rows"
-        finished = StoragePath(self.spark, f"{journal}.done")
-        if finished.exists():
+        for interrupted in self._at("_staged").children():
+            self._publish(interrupted)
+        change = f"change-{quote(str(change_id), safe='')}"
+        if self._is_merged(change):
             return
 
-        staged_here = not StoragePath(self.spark, f"{staged}/_STAGED").exists()
-        if staged_here:
-            merged = combine(self.read_partitions_of(changes), changes)
-            schemas.conform(merged, self.schema).write.mode("overwrite").parquet(staged)
-            StoragePath(self.spark, f"{staged}/_STAGED").touch()
-        self.replace_partitions(self.spark.read.schema(self.schema).parquet(staged))
-        finished.touch()
-        if staged_here:
-            StoragePath(self.spark, staged).remove()
+        merged = schemas.conform(combine(self.read_partitions_of(changes), changes), self.schema)
+        merged.write.mode("overwrite").parquet(f"{self.path}/_staged/{change}")
+        self._at(f"_staged/{change}/_WHOLE").touch()
+        self._publish(change)
+        self._at(f"_staged/{change}").remove()
 
     def upsert(self, change_id: str | int, rows: DataFrame, key: Sequence[str]) -> None:
         """`merge` rows that replace the stored ones with the same `key`; nulls in it are equal."""

@@ -1,3 +1,4 @@
+import string
 from collections import Counter
 from pathlib import Path
 
@@ -59,6 +60,23 @@ def test_an_interrupted_merge_is_finished_without_counting_twice(spark, table, l
     assert rows_of(table.read()) == Counter([(2019, "a", 1), (2020, "a", 12), (None, None, 3)])
 
 
+def test_the_next_merge_finishes_an_interrupted_one_first(spark, table):
+    first, second = (frame(spark, SCHEMA, [(2020, "a", total)]) for total in (10, 100))
+    with interrupted_after(StoragePath, "touch"), pytest.raises(Interrupted):
+        table.merge("first", first, add_up)
+    table.merge("second", second, add_up)
+    table.merge("first", first, add_up)
+    assert table.read().where("year = 2020").first()["total"] == 112
+
+
+def test_partitions_are_found_whatever_characters_their_values_hold(spark, warehouse):
+    keys = ["", "é", *(f"a{character}b" for character in string.punctuation + " \t")]
+    rows = frame(spark, SCHEMA, [(2020, key, 1) for key in keys])
+    table = warehouse.table("by_key", SCHEMA, partition_by=["key"])
+    table.overwrite(rows.union(frame(spark, SCHEMA, [(2020, "not asked for", 1)])))
+    assert rows_of(table.read_partitions_of(rows)) == rows_of(rows)
+
+
 def test_a_hot_partition_is_written_by_several_tasks(spark, table):
     rows = spark.range(0, 200_000, numPartitions=8).selectExpr(
         "IF(id < 10, 2019, 2020) AS year", "string(id) AS key", "id AS total"
