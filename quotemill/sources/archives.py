@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.cluster import broadcast_if_small, materialize, spread_over_cores
-from quotemill.functions import file_names, lines
+from quotemill.functions import clock, file_names, lines
 from quotemill.operators.ticks import with_tick_fields
 
 INSPECTED = (
@@ -47,12 +47,12 @@ _UNREADABLE = (
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The zip files of a folder as rows of `schemas.ARCHIVES`, identified by path and time."""
+    """The zip files of a folder as `schemas.ARCHIVES`, fetched when last changed (in UTC)."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
     return files.select(
         F.xxhash64("path", "modificationTime").alias("archive_id"),
         F.col("_metadata.file_name").alias("archive_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
+        clock.timestamp_of(F.unix_millis("modificationTime")).alias("fetched_at"),
         "content",
     )
 
