@@ -1,13 +1,14 @@
 """Scores for how likely each tick is a feed error, from 0 to 1; above 0.5 it probably is one.
 
-A tick that is not even well-formed scores 1. The others are compared with a profile of their pair
-at that hour of the day, learnt from quantiles so that the errors themselves do not distort it:
+A tick that is not clean scores 1. The others are compared with a profile of their pair at that hour
+of the day, learnt from quantiles so that the errors themselves do not distort it:
 
-* 'jump': the mid is far from its neighbours' median, for the time that those neighbours span;
+* 'jump': the mid is far outside the band of prices around it, for the time that band spans;
 * 'spread': the spread is far wider or narrower than usual;
-* 'frozen': the neighbours all have the same mid, where that is not usual.
+* 'frozen': the price does not move at all around it, where that is not usual.
 
-The hour after a world event has a profile of its own, since real news also moves prices.
+The hour after a world event has a profile of its own, since real news also moves prices. Bands and
+profiles come from one summary per minute, so the ticks are never sorted by time.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,16 +17,18 @@ from pyspark.sql import functions as F
 from quotemill.cluster import broadcast_if_small, materialize
 from quotemill.functions import clock, prices
 from quotemill.functions.statistics import median_of
-from quotemill.operators.ordered import expand_copies
-from quotemill.operators.ticks import defective_ticks, distinct_quotes, with_neighbours
+from quotemill.operators.ticks import clean_ticks, defect, with_millis
 
 AFTER_EVENT = 24
 
+# A minute is seen together with this many active minutes on either side of it.
 _REACH = 2
-# A profile counts as if it held this many more ticks that look like its pair's average.
-_PRIOR_TICKS = 50
+# A profile counts as if it held this many more minutes that look like its pair's average.
+_PRIOR_MINUTES = 30
 # The number of usual deviations at which a tick is as likely an error as not.
 _EVEN_ODDS_AT = 5.0
+# The share of frozen minutes from which standing still is as likely normal as not.
+_USUALLY_FROZEN = 0.05
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 # Floors for pairs that hardly vary: on the log spread, and on jumps in basis points.
@@ -33,57 +36,85 @@ _LEAST_SPREAD_SCALE = 0.1
 _LEAST_JUMP_SCALE = 0.5
 
 
-def tick_features(ticks: DataFrame, events: DataFrame) -> DataFrame:
-    """Each distinct clean tick with what it is scored on, and its `period`: the hour, or 24."""
-    first_minute = clock.slot_of(clock.floor_millis(F.col("event_time")), clock.MINUTE)
+def _minute() -> Column:
+    return clock.slot_of(F.col("millis"), clock.MINUTE)
+
+
+def minute_context(ticks: DataFrame, events: DataFrame) -> DataFrame:
+    """Per pair and active minute: its spreads, its `period` of the day and the prices around it.
+
+    The band from `floor` to `ceiling` leaves out the lowest and the highest of the minutes nearby.
+    So it ignores a lone spike, but covers both sides of a lasting shift.
+    """
+    first = clock.slot_of(clock.floor_millis(F.col("event_time")), clock.MINUTE)
     eventful = (
-        events.select(F.explode(F.sequence(first_minute, first_minute + 59)).alias("minute"))
+        events.select(F.explode(F.sequence(first, first + 59)).alias("minute"))
         .distinct()
         .withColumn("after_event", F.lit(AFTER_EVENT))
     )
-    millis, bid, ask, mids = F.col("millis"), F.col("bid"), F.col("ask"), F.col("mids")
-    neighbour = F.struct(clock.market_millis(millis).alias("at"), prices.mid(bid, ask).alias("mid"))
-    span = F.array_max("nearby.at") - F.array_min("nearby.at")
-    frozen = (F.size(mids) > _REACH + 1) & (F.array_min(mids) == F.array_max(mids))
+    start = F.col("minute") * clock.MINUTE
+    around = (
+        Window.partitionBy(clock.slot_of(start, 4 * clock.WEEK), "pair")
+        .orderBy("minute")
+        .rowsBetween(-_REACH, _REACH)
+    )
+    span = F.max("open_minute").over(around) - F.min("open_minute").over(around)
+    stands_still = F.min("low").over(around) == F.max("high").over(around)
+    mids = F.col("mids")
+    left_out = (F.size(mids) > 2).cast("int")
     return (
-        with_neighbours(distinct_quotes(ticks), neighbour, _REACH, period=4 * clock.WEEK)
-        .withColumn("mids", F.sort_array("nearby.mid"))
-        .withColumn("minute", clock.slot_of(millis, clock.MINUTE))
-        .join(broadcast_if_small(eventful), "minute", "left")
-        .select(
-            "pair",
-            millis,
-            bid,
-            ask,
-            "copies",
-            F.coalesce("after_event", clock.hour_of(millis)).alias("period"),
-            (10_000 * F.abs(F.ln(prices.mid(bid, ask) / median_of(mids)))).alias("jump"),
-            F.sqrt(1 + span / clock.MINUTE).alias("root_minutes"),
-            F.log1p(prices.spread(bid, ask)).alias("log_spread"),
-            frozen.alias("frozen"),
+        clean_ticks(ticks)
+        .groupBy("pair", _minute().alias("minute"))
+        .agg(
+            F.avg("mid").alias("mid"),
+            F.min("mid").alias("low"),
+            F.max("mid").alias("high"),
+            F.avg(F.log1p("spread")).alias("log_spread"),
+            F.var_pop(F.log1p("spread")).alias("spread_variance"),
+        )
+        .withColumn("open_minute", clock.market_millis(start) / clock.MINUTE)
+        .withColumns(
+            {
+                "mids": F.sort_array(F.collect_list("mid").over(around)),
+                "root_minutes": F.sqrt(1 + span),
+                "frozen": stands_still & (F.count("*").over(around) > _REACH + 1),
+            }
         )
+        .join(broadcast_if_small(eventful), "minute", "left")
+        .withColumn("wander", 10_000 * F.abs(F.ln(F.col("mid") / median_of(mids))))
+        .withColumns({"floor": mids[left_out], "ceiling": mids[F.size(mids) - 1 - left_out]})
+        .withColumn("period", F.coalesce("after_event", clock.hour_of(start)))
+        .drop("mid", "low", "high", "open_minute", "mids", "after_event")
     )
 
 
-def learn_profiles(features: DataFrame) -> DataFrame:
+def learn_profiles(context: DataFrame) -> DataFrame:
     """What is usual per pair and period. Thin periods lean on the average of their pair."""
-    quartiles = F.percentile_approx("log_spread", [0.25, 0.5, 0.75], 1_000)
-    usual = {
-        "usual_jump": F.percentile_approx(F.col("jump") / F.col("root_minutes"), 0.9, 1_000),
-        "usual_log_spread": quartiles[1],
-        "spread_scale": (quartiles[2] - quartiles[0]) / _NORMAL_IQR,
+
+    def quantile(value: Column, level: float | list[float]) -> Column:
+        return F.percentile_approx(value, level, accuracy=1_000)
+
+    quartiles = quantile(F.col("log_spread"), [0.25, 0.5, 0.75])
+    between_minutes = (quartiles[2] - quartiles[0]) / _NORMAL_IQR
+    scales = {
+        "jump_scale": quantile(F.col("wander") / F.col("root_minutes"), 0.9),
+        "spread_scale": F.sqrt(between_minutes**2 + quantile(F.col("spread_variance"), 0.5)),
         "frozen_share": F.avg(F.col("frozen").cast("int")),
     }
-    pair, ticks = Window.partitionBy("pair"), F.col("ticks")
+    pair, minutes = Window.partitionBy("pair"), F.col("minutes")
 
     def steadied(name: str) -> Column:
-        overall = F.sum(ticks * F.col(name)).over(pair) / F.sum(ticks).over(pair)
-        return ((ticks * F.col(name) + _PRIOR_TICKS * overall) / (ticks + _PRIOR_TICKS)).alias(name)
+        overall = F.sum(minutes * F.col(name)).over(pair) / F.sum(minutes).over(pair)
+        return (minutes * F.col(name) + _PRIOR_MINUTES * overall) / (minutes + _PRIOR_MINUTES)
 
     return (
-        features.groupBy("pair", "period")
-        .agg(F.count("*").alias("ticks"), *(value.alias(name) for name, value in usual.items()))
-        .select("pair", "period", *map(steadied, usual))
+        context.groupBy("pair", "period")
+        .agg(
+            F.count("*").alias("minutes"),
+            quartiles[1].alias("usual_log_spread"),
+            *(scale.alias(name) for name, scale in scales.items()),
+        )
+        .withColumns({name: steadied(name) for name in scales})
     )
 
 
@@ -92,34 +123,46 @@ def _suspicion(deviations: Column) -> Column:
     return odds / (1 + odds)
 
 
-def apply_profiles(features: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add `anomaly_score` and its main `reason`. Both are null where there is no profile."""
+def _suspicions() -> dict[str, Column]:
+    """The score for each reason, on a clean tick that has its minute's context and its profile."""
+    bid, ask = F.col("bid"), F.col("ask")
+    log_mid = F.ln(prices.mid(bid, ask))
+    outside = 10_000 * F.greatest(log_mid - F.ln("ceiling"), F.ln("floor") - log_mid)
     # A mid can always wobble by half the spread, however little time has passed.
-    beyond_spread = F.greatest(F.col("jump") - F.expm1("usual_log_spread") / 2, F.lit(0.0))
-    jump_scale = _LEAST_JUMP_SCALE + F.col("usual_jump") * F.col("root_minutes")
-    spread_scale = F.greatest("spread_scale", F.lit(_LEAST_SPREAD_SCALE))
-    scores = {
-        "jump": _suspicion(beyond_spread / jump_scale),
-        "spread": _suspicion((F.col("log_spread") - F.col("usual_log_spread")) / spread_scale),
-        "frozen": F.col("frozen").cast("int") / (1 + 20 * F.col("frozen_share")),
+    jump = F.greatest(outside - F.expm1("usual_log_spread") / 2, F.lit(0))
+    usual_jump = _LEAST_JUMP_SCALE + F.col("jump_scale") * F.col("root_minutes")
+    widening = F.log1p(prices.spread(bid, ask)) - F.col("usual_log_spread")
+    return {
+        "jump": _suspicion(jump / usual_jump),
+        "spread": _suspicion(widening / F.greatest("spread_scale", F.lit(_LEAST_SPREAD_SCALE))),
+        "frozen": F.col("frozen").cast("int") / (1 + F.col("frozen_share") / _USUALLY_FROZEN),
     }
-    named = [F.struct(scores[name].alias("score"), F.lit(name).alias("name")) for name in scores]
+
+
+def score_ticks(
+    ticks: DataFrame, events: DataFrame, profiles: DataFrame | None = None
+) -> DataFrame:
+    """Add each tick's `anomaly_score`, and the `reason` if it is probably an error.
+
+    Profiles are learnt from these ticks unless earlier ones are given; a clean tick that those do
+    not cover gets no score. Adaptive execution splits a minute that holds very many ticks.
+    """
+    context = materialize(minute_context(ticks, events))
+    profiles = materialize(learn_profiles(context) if profiles is None else profiles)
+    surroundings = context.drop("wander", "log_spread", "spread_variance")
+
+    suspicions = _suspicions()
+    worst = F.greatest(*suspicions)
+    suspected = (F.when((F.col(name) == worst) & (worst > 0.5), name) for name in suspicions)
     return (
-        features.join(broadcast_if_small(materialize(profiles)), ["pair", "period"], "left")
-        .withColumn("worst", F.greatest(*named))
+        with_millis(ticks)
+        .withColumns({"minute": _minute(), "defect": defect()})
+        .join(broadcast_if_small(surroundings), ["minute", "pair"], "left")
+        .join(broadcast_if_small(profiles), ["pair", "period"], "left")
+        .withColumns(suspicions)
         .select(
-            *features.columns,
-            F.col("worst.score").alias("anomaly_score"),
-            F.when(F.col("worst.score") > 0.5, F.col("worst.name")).alias("reason"),
+            *ticks.columns,
+            F.when(F.isnull("defect"), worst).otherwise(1.0).alias("anomaly_score"),
+            F.coalesce("defect", *suspected).alias("reason"),
         )
     )
-
-
-def score_ticks(ticks: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per tick with its `anomaly_score`, and the `reason` if it is probably an error."""
-    features = materialize(tick_features(ticks, events))
-    scored = apply_profiles(expand_copies(features), learn_profiles(features))
-    malformed = defective_ticks(ticks).withColumn("anomaly_score", F.lit(1.0))
-    quoted_at = clock.timestamp_of(F.col("millis")).alias("quoted_at")
-    columns = ["pair", quoted_at, "bid", "ask", "anomaly_score", "reason"]
-    return scored.select(*columns).unionByName(malformed.select(*columns))

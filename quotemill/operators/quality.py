@@ -4,7 +4,7 @@ Where an audit needs ticks in order, it sorts one hour of one pair at a time and
 few rows per hour. A pair that holds most of the ticks is thereby spread over the whole cluster.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.cluster import broadcast_if_small, materialize
@@ -14,7 +14,6 @@ from quotemill.operators.ticks import (
     defect,
     distinct_quotes,
     with_millis,
-    with_neighbours,
     with_tick_fields,
 )
 
@@ -166,16 +165,40 @@ def stale_runs(ticks: DataFrame, min_ticks: int = 3, min_length: int = clock.MIN
 
 
 def spikes(ticks: DataFrame, reach: int = 5, tolerance: float = 0.005) -> DataFrame:
-    """Distinct ticks whose mid is over `tolerance` from the median of their neighbours that day."""
-    median = statistics.median_of(F.col("nearby"))
+    """Distinct ticks whose mid is over `tolerance` from the median of the ticks around it.
+
+    Those are the tick itself and up to `reach` on either side, on the same day. Sorting each hour
+    settles all but the ticks at its edges. Only these, and the spikes found so far, are shuffled
+    again, and the edges of a day's hours are then sorted together.
+    """
+    millis, nearby, at_edge = F.col("millis"), F.col("nearby"), F.col("at_edge")
+    median = statistics.median_of(nearby)
     deviation = F.col("mid") / median - 1
-    is_spike = (F.size("nearby") >= 3) & (F.abs(deviation) > tolerance)
-    quotes = distinct_quotes(ticks).withColumn("mid", prices.mid(F.col("bid"), F.col("ask")))
-    return with_neighbours(quotes, F.col("mid"), reach, clock.DAY, wanted=is_spike).select(
-        "pair",
-        clock.timestamp_of(F.col("millis")).alias("quoted_at"),
-        "bid",
-        "ask",
-        median.alias("median_mid"),
-        deviation.alias("deviation"),
+    is_spike = (F.size(nearby) >= 3) & (F.abs(deviation) > tolerance)
+
+    def mids_around(*keys: Column | str) -> Column:
+        around = Window.partitionBy(*keys).orderBy(*QUOTE_ORDER).rowsBetween(-reach, reach)
+        return F.sort_array(F.collect_list("mid").over(around))
+
+    in_hour = Window.partitionBy("hour", "pair").orderBy(*QUOTE_ORDER)
+    far_before, far_after = (shift(millis, 2 * reach).over(in_hour) for shift in (F.lag, F.lead))
+    is_edge = far_before.isNull() | far_after.isNull()
+    settled = F.when(F.size(nearby) == 2 * reach + 1, nearby)
+    day, own_hour = clock.slot_of(millis, clock.DAY), F.when(~at_edge, F.col("hour"))
+    return (
+        distinct_quotes(ticks)
+        .withColumn("hour", clock.slot_of(millis, clock.HOUR))
+        .withColumn("mid", prices.mid(F.col("bid"), F.col("ask")))
+        .withColumns({"nearby": mids_around("hour", "pair"), "at_edge": is_edge})
+        .where(at_edge | is_spike)
+        .withColumn("nearby", F.coalesce(settled, mids_around(day, "pair", own_hour)))
+        .where(is_spike)
+        .select(
+            "pair",
+            clock.timestamp_of(millis).alias("quoted_at"),
+            "bid",
+            "ask",
+            median.alias("median_mid"),
+            deviation.alias("deviation"),
+        )
     )

@@ -110,38 +110,3 @@ def slot_returns(ticks: DataFrame, length: int) -> DataFrame:
         )
         .select("pair", "date", "slot", "ticks", F.ln(close / previous).alias("log_return"))
     )
-
-
-def with_neighbours(
-    quotes: DataFrame, value: Column, reach: int, period: int, wanted: Column | None = None
-) -> DataFrame:
-    """Add `nearby`: the sorted `value`s of a quote and of up to `reach` quotes on either side.
-
-    Neighbours come from the same pair and the same `period`, a whole number of hours in ms. Hours
-    are sorted on their own, which settles all but the quotes at their edges; those are sorted again
-    with the other edges of their period. Rows that are not `wanted` leave as soon as they can.
-    """
-    wanted = F.lit(True) if wanted is None else wanted
-    millis = F.col("millis")
-
-    def nearby(*keys: Column | str) -> Column:
-        around = Window.partitionBy(*keys).orderBy(*QUOTE_ORDER).rowsBetween(-reach, reach)
-        return F.sort_array(F.collect_list(value).over(around))
-
-    in_hour = Window.partitionBy("hour", "pair").orderBy(*QUOTE_ORDER)
-    at_edge = (
-        F.lag(millis, 2 * reach).over(in_hour).isNull()
-        | F.lead(millis, 2 * reach).over(in_hour).isNull()
-    )
-    settled = F.when(F.size("nearby") == 2 * reach + 1, F.col("nearby"))
-    inner_hour = F.when(~F.col("at_edge"), F.col("hour"))
-    return (
-        quotes.withColumn("hour", clock.slot_of(millis, clock.HOUR))
-        .withColumns({"nearby": nearby("hour", "pair"), "at_edge": at_edge})
-        .where(F.col("at_edge") | wanted)
-        .withColumn(
-            "nearby", F.coalesce(settled, nearby(clock.slot_of(millis, period), "pair", inner_hour))
-        )
-        .where(wanted)
-        .drop("hour", "at_edge")
-    )

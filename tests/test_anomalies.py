@@ -7,8 +7,8 @@ import pytest
 
 from quotemill.models import anomalies
 from quotemill.queries.models import tick_anomaly_scores
-from quotemill.sources.datasets import read_dataset
 from tests.builders import frame, tick, ticks_frame
+from tests.comparison import assert_matches_sql
 
 NEWS_HOUR, THIN_HOUR = 14, 22
 
@@ -34,12 +34,12 @@ def market(spark, first_day, seed):
 @pytest.fixture(scope="module")
 def profiles(spark):
     ticks, events, _ = market(spark, datetime(2020, 1, 1), seed=1)
-    return anomalies.learn_profiles(anomalies.tick_features(ticks, events))
+    return anomalies.learn_profiles(anomalies.minute_context(ticks, events))
 
 
 def reasons(ticks, events, profiles):
-    scored = anomalies.apply_profiles(anomalies.tick_features(ticks, events), profiles)
-    return [reason for (reason,) in scored.orderBy("millis").select("reason").collect()]
+    scored = anomalies.score_ticks(ticks, events, profiles)
+    return [reason for (reason,) in scored.orderBy("tick_time").select("reason").collect()]
 
 
 def test_errors_in_another_month_are_found_and_news_and_thin_hours_are_spared(spark, profiles):
@@ -61,10 +61,22 @@ def test_a_frozen_feed_is_suspect_where_prices_usually_move(spark, profiles):
     assert set(reasons(ticks_frame(spark, stuck), no_events, profiles)[1:-1]) == {"frozen"}
 
 
+def test_a_lasting_shift_in_the_middle_of_a_minute_is_no_error(spark, profiles):
+    start = datetime(2020, 6, 1, 10)
+    bids = [(1.5 if step < 33 else 1.53) + step * 1e-6 for step in range(66)]
+    shifted = [
+        tick("AAABBB", start + timedelta(seconds=10 * step), bid, bid + 0.0003)
+        for step, bid in enumerate(bids)
+    ]
+    no_events = frame(spark, "event_time TIMESTAMP_NTZ", [])
+    assert set(reasons(ticks_frame(spark, shifted), no_events, profiles)) == {None}
+
+
 def test_every_tick_gets_one_score(spark, data_dir):
-    scores = tick_anomaly_scores(spark, data_dir).toPandas()
-    assert len(scores) == read_dataset(spark, data_dir, "ticks").count()
+    scored = tick_anomaly_scores(spark, data_dir)
+    assert_matches_sql(scored.drop("anomaly_score", "reason"), data_dir, "FROM ticks")
+    scores = scored.toPandas()
     assert scores["anomaly_score"].between(0, 1).all()
     assert (scores["reason"].notna() == (scores["anomaly_score"] > 0.5)).all()
-    malformed = scores["quoted_at"].isna() | ~scores.eval("0 < bid <= ask")
+    malformed = (scores["tick_time"].str.len() != 18) | ~scores.eval("0 < bid <= ask")
     assert (scores["anomaly_score"][malformed] == 1).all()
