@@ -17,7 +17,7 @@ from quotemill.plans import backfill, ingest, resumable, serving
 from quotemill.queries import all_queries
 from quotemill.session import build_session
 from quotemill.sources.archives import read_archive_folder
-from quotemill.sources.csv_files import read_currencies, read_pair_catalog
+from quotemill.sources.csv_files import read_currencies, read_pair_catalog, read_tick_files
 from quotemill.sources.database import Database
 from quotemill.sources.tables import Warehouse
 from quotemill.streaming import intake, monitors
@@ -25,11 +25,12 @@ from quotemill.streaming.runtime import catch_up, read_inbox
 
 Arguments = argparse.Namespace
 
-_TICK_STREAM_JOBS = {
+_STREAM_JOBS = {
     "daily": monitors.daily_stats_job,
     "alerts": monitors.move_alerts_job,
     "sessions": monitors.sessions_job,
     "unique-ticks": intake.unique_ticks_job,
+    "archives": intake.archive_intake_job,
 }
 
 _OPTIONS = {
@@ -49,8 +50,9 @@ _OPTIONS = {
     "--rate-key": dict(choices=["code", "country"], default="code"),
     "--pairs": dict(required=True, nargs="+"),
     "--preset": dict(choices=list(charts.PRESET_MONTHS), default="All"),
-    "job": dict(choices=list(_TICK_STREAM_JOBS)),
-    "--inbox": dict(required=True, help="folder in which Parquet files of ticks arrive"),
+    "job": dict(choices=list(_STREAM_JOBS)),
+    "--inbox": dict(required=True, help="folder in which tick files, or zip archives, arrive"),
+    "--parquet": dict(action="store_true", help="ticks arrive as Parquet, not as monthly CSV"),
     "--every": dict(help="keep running at this interval, as in '1 minute' (default: catch up)"),
     "name": dict(choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s"),
     "--data": dict(required=True, help="folder of Parquet datasets"),
@@ -119,9 +121,14 @@ def _rates(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
-    """Keep a table current from arriving ticks."""
-    ticks = read_inbox(spark, arguments.inbox, schemas.TICKS)
-    job = _TICK_STREAM_JOBS[arguments.job](ticks, Warehouse(spark, arguments.warehouse))
+    """Keep a table current from arriving ticks or archives."""
+    if arguments.job == "archives":
+        arrivals = read_archive_folder(spark, arguments.inbox, as_stream=True)
+    elif arguments.parquet:
+        arrivals = read_inbox(spark, arguments.inbox, schemas.TICKS)
+    else:
+        arrivals = read_tick_files(spark, arguments.inbox, as_stream=True)
+    job = _STREAM_JOBS[arguments.job](arrivals, Warehouse(spark, arguments.warehouse))
     if arguments.every:
         job.trigger(processingTime=arguments.every).start().awaitTermination()
     else:
@@ -141,7 +148,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None]
     "map": (_map, "--warehouse --currencies --anchor --between --rate-key --output"),
     "prices": (_prices, "--warehouse --pairs --preset --output"),
     "rates": (_rates, "--warehouse --currencies --pairs --preset --output"),
-    "stream": (_stream, "job --warehouse --inbox --every"),
+    "stream": (_stream, "job --warehouse --inbox --parquet --every"),
     "query": (_query, "name --data --output"),
 }
 

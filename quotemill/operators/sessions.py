@@ -23,18 +23,34 @@ def session_pieces(ticks: DataFrame, max_pause: int) -> DataFrame:
     )
 
 
-def join_sessions(pieces: DataFrame, max_pause: int) -> DataFrame:
-    """Merge the pieces or sessions of a pair that overlap or are at most `max_pause` ms apart.
-
-    A pair has at most a piece or two per slot of the calendar, whatever its number of ticks.
-    """
-    in_order = Window.partitionBy("pair").orderBy("first")
+def _join_within_day(pieces: DataFrame, max_pause: int) -> DataFrame:
+    in_order = Window.partitionBy("day", "pair").orderBy("first")
     reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     folds = {"first": F.min, "last": F.max, "ticks": F.sum, "min_bid": F.min, "max_ask": F.max}
     return (
         pieces.withColumn("starts", F.col("first") - reached > max_pause)
         .withColumn("session_no", F.count_if("starts").over(in_order))
-        .groupBy("pair", "session_no")
+        .groupBy("day", "pair", "session_no")
         .agg(*(fold(name).alias(name) for name, fold in folds.items()))
         .drop("session_no")
     )
+
+
+def join_sessions(pieces: DataFrame, max_pause: int) -> DataFrame:
+    """Merge the pieces or sessions of a pair that overlap or are at most `max_pause` ms apart.
+
+    They are cut at midnight and merged day by day. Only those near a midnight, two a day at most,
+    then lose their day and are merged across the pair's whole history.
+    """
+    first, last, midnight = F.col("first"), F.col("last"), F.col("day") * clock.DAY
+    days = F.sequence(clock.slot_of(first, clock.DAY), clock.slot_of(last, clock.DAY))
+    cut = pieces.withColumn("day", F.explode(days)).withColumns(
+        {
+            "first": F.greatest(first, midnight),
+            "last": F.least(last, midnight + clock.DAY),
+            "ticks": F.when(first >= midnight, F.col("ticks")).otherwise(0),
+        }
+    )
+    is_whole = (first - midnight > max_pause) & (midnight + clock.DAY - last > max_pause)
+    daily = _join_within_day(cut, max_pause).withColumn("day", F.when(is_whole, F.col("day")))
+    return _join_within_day(daily, max_pause).drop("day")

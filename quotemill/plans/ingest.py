@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.cluster import materialize
 from quotemill.operators import deliveries
 from quotemill.sources.archives import inspect_archives, unpack_members
-from quotemill.sources.csv_files import read_tick_files
+from quotemill.sources.csv_files import lines_per_month
 from quotemill.sources.storage import replacing
 from quotemill.sources.tables import Table, Warehouse
 
@@ -69,10 +69,6 @@ def ingest_latest(archives: DataFrame, warehouse: Warehouse) -> None:
 
 def landed_deliveries(warehouse: Warehouse) -> DataFrame:
     """After `ingest_latest`: each pair-month's winning download, and the lines it landed."""
-    landed = (
-        read_tick_files(warehouse.spark, warehouse.landing)
-        .groupBy(*_PAIR_MONTH)
-        .agg(F.count("*").alias("line_count"))
-    )
+    landed = lines_per_month(warehouse.spark, warehouse.landing)
     winners = deliveries.latest_deliveries(_delivery_log(warehouse).read())
     return winners.join(landed, _PAIR_MONTH, "left").fillna({"line_count": 0})

@@ -27,6 +27,7 @@ INSPECTED = (
     "digest STRING, members ARRAY<STRUCT<file_name STRING, line_count BIGINT>>"
 )
 
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _BLOCK_BYTES = 1 << 20
 _BLOCKS_PER_BATCH = 32
 _FILLED_LINE = re.compile(rb"^ *[^ \n]", re.MULTILINE)
@@ -46,9 +47,10 @@ _UNREADABLE = (
 )
 
 
-def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_archive_folder(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
     """The zip files of a folder as `schemas.ARCHIVES`, fetched when last changed (in UTC)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+    reader = spark.readStream if as_stream else spark.read
+    files = reader.load(folder, "binaryFile", _BINARY_FILE, pathGlobFilter="*.zip")
     return files.select(
         F.xxhash64("path", "modificationTime").alias("archive_id"),
         F.col("_metadata.file_name").alias("archive_name"),

@@ -23,14 +23,16 @@ def _identified(scan: DataFrame) -> DataFrame:
     return scan.withColumns(file_names.pair_and_month(F.col("file_name")))
 
 
-def read_tick_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_tick_files(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
     """A folder's ticks in the fixed tick schema, tagged with their `file_name`, `pair` and `ym`.
 
     The folder holds either the monthly files themselves, or their parts under `pair=/ym=` or
     `file_name=` subfolders. A filter on any of the three tags skips whole files.
     """
+    reader = spark.readStream if as_stream else spark.read
+    strict = reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
     with listing(spark):
-        scan = _identified(spark.read.text(folder, lineSep="\n"))
+        scan = _identified(strict.text(folder, lineSep="\n"))
     lines = scan.withColumn("line_text", F.rtrim("value", F.lit("\r")))
     ticks = with_tick_fields(lines.where(~is_blank(F.col("line_text"))))
     return ticks.select("file_name", "pair", "ym", "tick_time", "bid", "ask")
@@ -43,6 +45,12 @@ def list_tick_files(spark: SparkSession, folder: str) -> DataFrame:
     return _identified(files).select("file_name").distinct()
 
 
+def lines_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The `line_count` of each pair and month in a tick folder, blank lines aside."""
+    ticks = read_tick_files(spark, folder)
+    return ticks.groupBy("pair", "ym").agg(F.count("*").alias("line_count"))
+
+
 def write_tick_files(ticks: DataFrame, folder: str) -> None:
     """Write ticks as headerless CSV under `pair=/ym=`, replacing the pair-months they belong to.
 

@@ -12,9 +12,10 @@ from quotemill.cluster import materialize
 from quotemill.functions import clock
 from quotemill.operators import deliveries
 from quotemill.operators.ticks import distinct_quotes
+from quotemill.schemas import empty_frame
 from quotemill.sources.archives import INSPECTED, inspect_archives, unpack_members
-from quotemill.sources.csv_files import read_tick_files
-from quotemill.sources.storage import replacing
+from quotemill.sources.csv_files import lines_per_month
+from quotemill.sources.storage import StoragePath, replacing
 from quotemill.sources.tables import Table, Warehouse
 from quotemill.streaming.runtime import Period, for_each_batch, period_start
 
@@ -86,15 +87,14 @@ def read_unreadable_archives(warehouse: Warehouse) -> DataFrame:
 
 def read_intake_summary(warehouse: Warehouse) -> DataFrame:
     """Per pair and month: the landed lines, and how many different archives they came from."""
+    spark, landing = warehouse.spark, landing_folder(warehouse)
+    if not StoragePath(spark, landing).exists():
+        return empty_frame(spark, "pair STRING, ym STRING, archives BIGINT, line_count BIGINT")
     sources = (
         deliveries.tick_members(_archive_log(warehouse).read())
         .where(F.col("line_count") > 0)
         .groupBy("pair", "ym")
         .agg(F.count_distinct("digest").alias("archives"))
     )
-    landed = (
-        read_tick_files(warehouse.spark, landing_folder(warehouse))
-        .groupBy("pair", "ym")
-        .agg(F.count("*").alias("line_count"))
-    )
+    landed = lines_per_month(spark, landing)
     return sources.join(landed, ["pair", "ym"])

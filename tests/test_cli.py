@@ -13,7 +13,8 @@ from quotemill.plans.resumable import load_progress
 from quotemill.plans.serving import published_daily
 from quotemill.sources.database import Database
 from quotemill.sources.tables import Warehouse
-from quotemill.streaming.monitors import read_sessions
+from quotemill.streaming.intake import read_intake_summary
+from quotemill.streaming.monitors import read_daily_stats, read_sessions
 from tests.builders import arrow_table, csv_name, rows_of, tick, zip_name, zipped
 
 
@@ -76,10 +77,25 @@ def test_landed_files_can_be_loaded_resumably(spark, home):
 def test_a_stream_catches_up(spark, home, tmp_path):
     ticks = arrow_table(schemas.TICKS, [tick("AAABBB", "2020-01-01 10:00", 1, 2)])
     pq.write_table(ticks, tmp_path / "ticks.parquet")
-    run(home, f"stream sessions --inbox {tmp_path}")
+    run(home, f"stream sessions --inbox {tmp_path} --parquet")
     assert read_sessions(Warehouse(spark, f"{home}/warehouse")).count() == 1
 
 
+def test_arriving_tick_files_are_each_counted_once(spark, home, tmp_path):
+    for ym in ("202001", "202002"):
+        (tmp_path / csv_name("AAABBB", ym)).write_text("20200131 100000000,1,2,0\r\n")
+        run(home, f"stream daily --inbox {tmp_path}")
+    days = read_daily_stats(Warehouse(spark, f"{home}/warehouse"))
+    assert rows_of(days.select("pair", "ticks", "avg_ask")) == {("AAABBB", 2, 2): 1}
+
+
+def test_a_folder_of_downloads_is_streamed(spark, home):
+    run(home, "stream archives --inbox {home}/downloads")
+    assert rows_of(read_intake_summary(Warehouse(spark, f"{home}/warehouse"))) == Counter(
+        ("AAABBB", ym, 1, 1) for ym in ("201901", "202001")
+    )
+
+
 def test_a_ready_made_query_prints_its_rows(spark, odd_dir, capsys):
     main(["query", "distinct_pairs", "--data", odd_dir])
     assert "AAAVEL" in capsys.readouterr().out
