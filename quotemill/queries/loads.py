@@ -126,9 +126,9 @@ FROM clean GROUP BY ALL"""
 def pair_partitioned_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the serving copy of the daily table, and fetch the default pair's history from it."""
     warehouse = Warehouse.scratch(spark)
-    copy = serving.serving_copy(warehouse)
-    copy.overwrite(daily_stats(read_dataset(spark, data_dir, "ticks")))
-    (default_pair,) = copy.read().agg(F.min("pair")).first()
+    daily = materialize(daily_stats(read_dataset(spark, data_dir, "ticks")))
+    serving.serving_copy(warehouse).overwrite(daily)
+    (default_pair,) = daily.agg(F.min("pair")).first()
     return serving.pair_history(warehouse, default_pair)
 
 

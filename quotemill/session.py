@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -14,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     ),
     # Sketches per pair and year or hour fit in memory; the default of 128 groups forces a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # A stream runs the same few hundred generated classes in every batch; the default keeps 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -64,12 +64,16 @@ def landing_folder(warehouse: Warehouse) -> str:
 
 
 def archive_intake_job(archives: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Land the tick files of each readable archive whose bytes have not been seen before."""
+    """Land the tick files of each readable archive whose bytes have not been seen before.
+
+    The report `unreadable_archives` lists all the broken ones so far.
+    """
 
     def apply(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
         log = _archive_log(warehouse)
         log.replace_partitions(inspect_archives(batch).withColumn("batch", F.lit(batch_id)))
         logged = log.read()
+        warehouse.report("unreadable_archives", deliveries.unreadable(logged))
         seen = logged.where(F.col("batch") < batch_id)
         new = logged.where(F.col("batch") == batch_id).join(seen, "digest", "left_anti")
 
@@ -80,11 +84,6 @@ def archive_intake_job(archives: DataFrame, warehouse: Warehouse) -> DataStreamW
     return for_each_batch(archives, warehouse, "archive_intake", apply)
 
 
-def read_unreadable_archives(warehouse: Warehouse) -> DataFrame:
-    """The streamed downloads that must be repeated."""
-    return deliveries.unreadable(_archive_log(warehouse).read(missing_ok=True))
-
-
 def read_intake_summary(warehouse: Warehouse) -> DataFrame:
     """Per pair and month: the landed lines, and how many different archives they came from."""
     spark, landing = warehouse.spark, landing_folder(warehouse)

@@ -128,7 +128,7 @@ def test_an_archive_lands_once_and_a_broken_one_is_reported(run, warehouse):
         tick_archives=[[(n, "x.zip", fetched, batch[n]) for n in batch] for batch in batches],
     )
     assert rows_of(intake.read_intake_summary(warehouse)) == {("AAABBB", "202001", 2, 3): 1}
-    assert rows_of(intake.read_unreadable_archives(warehouse).select("archive_id")) == {(3,): 1}
+    assert rows_of(warehouse.read_report("unreadable_archives").select("archive_id")) == {(3,): 1}
 
 
 def test_probes_match_ticks_that_came_before_or_after_them(run, warehouse):
