@@ -1,4 +1,4 @@
-"""Guards for the moves that go wrong on a cluster: cutting lineage, broadcasting, collecting."""
+"""Guards for what goes wrong on a cluster: lost lineage, broadcasts, hot keys and collects."""
 
 import tempfile
 import uuid
@@ -48,6 +48,31 @@ def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(frame) if frame.count() <= limit else frame
 
 
+def salted_left_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    applies: Column,
+    rows_per_part: int = 100_000,
+) -> DataFrame:
+    """Left join to a `lookup` that says in `matches` how many of the rows each of its keys has.
+
+    A key with many is split into parts by the task its rows come from. Adaptive execution goes by
+    bytes and would overlook copies of one row, which compress to almost nothing. Rows for which
+    `applies` is false match nothing and stay spread out, whatever their key.
+    """
+    parts, task = F.ceil(F.col("matches") / rows_per_part), F.spark_partition_id()
+    crowded = lookup.where(parts > 1).select(*keys, parts.alias("parts"))
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1))).drop("matches")
+    salt = F.when(applies, task % F.coalesce("parts", F.lit(1))).otherwise(-1 - task)
+    return (
+        rows.join(broadcast_if_small(crowded), keys, "left")
+        .withColumn("salt", salt)
+        .join(broadcast_if_small(copied), [*keys, "salt"], "left")
+        .drop("parts", "salt")
+    )
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a frame that must be small. Fails rather than return only a part of them."""
     rows = frame.limit(limit + 1).collect()

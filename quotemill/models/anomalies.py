@@ -14,7 +14,7 @@ profiles come from one summary per minute, so the ticks are never sorted by time
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.cluster import broadcast_if_small, materialize
+from quotemill.cluster import broadcast_if_small, materialize, salted_left_join
 from quotemill.functions import clock, prices
 from quotemill.functions.statistics import median_of
 from quotemill.operators.ticks import clean_ticks, defect, with_millis
@@ -66,6 +66,7 @@ def minute_context(ticks: DataFrame, events: DataFrame) -> DataFrame:
         clean_ticks(ticks)
         .groupBy("pair", _minute().alias("minute"))
         .agg(
+            F.count("*").alias("matches"),
             F.avg("mid").alias("mid"),
             F.min("mid").alias("low"),
             F.max("mid").alias("high"),
@@ -145,19 +146,18 @@ def score_ticks(
     """Add each tick's `anomaly_score`, and the `reason` if it is probably an error.
 
     Profiles are learnt from these ticks unless earlier ones are given; a clean tick that those do
-    not cover gets no score. Adaptive execution splits a minute that holds very many ticks.
+    not cover gets no score.
     """
     context = materialize(minute_context(ticks, events))
     profiles = materialize(learn_profiles(context) if profiles is None else profiles)
     surroundings = context.drop("wander", "log_spread", "spread_variance")
+    timed = with_millis(ticks).withColumns({"minute": _minute(), "defect": defect()})
 
     suspicions = _suspicions()
     worst = F.greatest(*suspicions)
     suspected = (F.when((F.col(name) == worst) & (worst > 0.5), name) for name in suspicions)
     return (
-        with_millis(ticks)
-        .withColumns({"minute": _minute(), "defect": defect()})
-        .join(broadcast_if_small(surroundings), ["minute", "pair"], "left")
+        salted_left_join(timed, surroundings, ["minute", "pair"], applies=F.isnull("defect"))
         .join(broadcast_if_small(profiles), ["pair", "period"], "left")
         .withColumns(suspicions)
         .select(

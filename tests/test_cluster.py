@@ -1,9 +1,18 @@
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
-
-from quotemill.cluster import broadcast_if_small, collect_bounded, materialize, shared_folder
+from pyspark.sql import functions as F
+
+from quotemill.cluster import (
+    broadcast_if_small,
+    collect_bounded,
+    materialize,
+    salted_left_join,
+    shared_folder,
+)
 from quotemill.session import session_settings
+from tests.builders import frame, rows_of
 from tests.comparison import physical_plan
 
 
@@ -26,6 +35,14 @@ def test_only_small_lookups_are_broadcast(spark, limit, is_broadcast):
         assert joined.count() == 10
 
 
+def test_salting_a_hot_key_neither_loses_nor_doubles_rows(spark):
+    rows = spark.range(0, 100, numPartitions=7).withColumn("key", F.least("id", F.lit(2)))
+    lookup = frame(spark, "key BIGINT, matches BIGINT, name STRING", [(1, 1, "a"), (2, 88, "hot")])
+    joined = salted_left_join(rows, lookup, ["key"], F.col("id") < 90, rows_per_part=20)
+    names = [None, "a", *["hot"] * 88, *[None] * 10]
+    assert rows_of(joined.select("id", "name")) == Counter(enumerate(names))
+
+
 def test_collecting_too_much_fails_instead_of_truncating(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 3 rows"):
