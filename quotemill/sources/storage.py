@@ -34,6 +34,9 @@ class StoragePath:
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
+    def remove_on_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
 
 def partition_folder(column: str, value: str | None) -> str:
     """The name that Spark gives to the folder of a partition value."""
