@@ -1,7 +1,8 @@
 """Single lines of a CSV file."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Standard CSV doubles a quote inside quotes, and spaces are part of a field.
 CSV_DIALECT = {
@@ -10,7 +11,12 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+# A quote that is never closed runs to the end of the line.
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_IN_QUOTES}"?+)?+[^,]*+'
+
+# Spark's cast alone would also take Java's forms, such as 1.5f and 0x1p1.
+_NUMBER = r"^ *+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+|(?i:infinity|inf|nan)) *+\z"
 
 
 def is_blank(line: Column) -> Column:
@@ -27,3 +33,30 @@ def first_field(line: Column) -> Column:
     """The text before the first comma, without enclosing quotes. Far cheaper than a full parse."""
     field = F.substring_index(line, ",", 1)
     return F.when(field.like('"%"'), F.substring(field, 2, F.length(field) - 2)).otherwise(field)
+
+
+def leading_fields(line: Column, count: int) -> Column:
+    """An array that starts with the first `count` fields, unquoted. The rest is not parsed."""
+
+    def field_at(position: int) -> Column:
+        field = F.regexp_extract(line, f"^(?:{_FIELD},){{{position}}}({_FIELD})", 1)
+        inside = F.regexp_replace(field, f'^"({_IN_QUOTES})"?', "$1")
+        unquoted = F.replace(inside, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+    with_quotes = F.array(*map(field_at, range(count)))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",", count + 1))
+
+
+def with_fields(lines: DataFrame, schema: str) -> DataFrame:
+    """Parse each `line_text` by position into the text and number columns of a schema.
+
+    Missing, empty and non-numeric fields are null. Extra ones are ignored, however many there are.
+    """
+    columns = {}
+    for position, field in enumerate(StructType.fromDDL(schema)):
+        text = F.get("fields", position)
+        is_valid = text != "" if field.dataType == StringType() else text.rlike(_NUMBER)
+        columns[field.name] = F.when(is_valid, text.try_cast(field.dataType))
+    fields = leading_fields(F.col("line_text"), len(columns))
+    return lines.withColumn("fields", fields).withColumns(columns).drop("fields")

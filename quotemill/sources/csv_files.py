@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.functions import file_names
-from quotemill.functions.lines import CSV_DIALECT, is_blank
+from quotemill.functions.lines import CSV_DIALECT, is_blank, with_fields
 from quotemill.functions.pairs import is_pair_code
 from quotemill.operators.ticks import with_tick_fields
 from quotemill.sources.storage import balanced_writer, listing, replacing
@@ -65,7 +65,10 @@ def write_tick_files(ticks: DataFrame, folder: str) -> None:
 
 
 def _read_with_header(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).options(header="true", **CSV_DIALECT).csv(path)
+    # Spark's CSV reader fails on a line of very many fields, so it only drops each file's header.
+    whole_lines = {**CSV_DIALECT, "sep": "\x1f\x1e\x1d", "quote": "", "header": True}
+    lines = spark.read.schema("line_text STRING").options(**whole_lines).csv(path)
+    return with_fields(lines, schema).drop("line_text")
 
 
 def read_rate_file(spark: SparkSession, path: str) -> DataFrame:

@@ -54,6 +54,22 @@ def test_only_empty_and_all_space_lines_are_skipped_and_no_line_fails_the_scan(s
     )
 
 
+def test_quoted_and_plain_prices_follow_one_rule(spark, tmp_path):
+    prices = {"1.5": 1.5, " +.5e1 ": 5, "2.": 2, "-inf": -float("inf")}
+    prices |= dict.fromkeys(["1.5f", "2d", "0x1p1", "1 5", "1e", ""])
+    forms = ["{0},{0},1", '"{0}",{0},1', '{0},"{0}","1"' + ',"extra"' * 30_000]
+    lines = [form.format(text) for text in prices for form in forms]
+    saved(tmp_path, csv_name("EURUSD", "202001"), "\n".join(lines))
+    ticks = csv_files.read_tick_files(spark, str(tmp_path)).select("tick_time", "bid", "ask")
+    assert rows_of(ticks) == {(text or None, bid, 1): 3 for text, bid in prices.items()}
+
+
+def test_no_line_fails_the_rate_file(spark, tmp_path):
+    text = 'header\n"A,""B",,,,M,2020-09,1.5f' + ',"extra"' * 30_000
+    rates = normalize_rates(csv_files.read_rate_file(spark, saved(tmp_path, "rates.csv", text)))
+    assert rows_of(rates) == {('A,"B', None, date(2020, 9, 1)): 1}
+
+
 def test_files_outside_a_filter_are_never_opened(spark, tmp_path):
     saved(tmp_path, csv_name("EURUSD", "202001"), TICK_FILE)
     saved(tmp_path, csv_name("EURUSD", "202002") + ".gz", "not gzip, so opening it fails")
