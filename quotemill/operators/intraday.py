@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from quotemill.cluster import materialize
 from quotemill.functions import clock, prices, statistics
-from quotemill.operators.ticks import QUOTE_ORDER, clean_ticks, distinct_quotes, slot_returns
+from quotemill.operators.slices import ROWS_PER_SLICE
+from quotemill.operators.ticks import (
+    QUOTE_ORDER,
+    clean_ticks,
+    in_slice,
+    sliced_quotes,
+    slot_returns,
+)
 
 
 def bars(ticks: DataFrame, length: int = clock.MINUTE) -> DataFrame:
@@ -30,20 +37,18 @@ def bars(ticks: DataFrame, length: int = clock.MINUTE) -> DataFrame:
     )
 
 
-def time_weighted_quotes(ticks: DataFrame) -> DataFrame:
+def time_weighted_quotes(ticks: DataFrame, slice_size: int = ROWS_PER_SLICE) -> DataFrame:
     """Daily mean bid and ask, each quote weighted by how long it stood; the last until midnight.
 
-    Each hour is weighed on its own. Its last quote gets its weight afterwards, from the first time
-    of the day's next hour with ticks.
+    Each slice of time is weighed on its own. Its last quote gets its weight afterwards, from the
+    first time of the day's next slice with ticks.
     """
     millis, stood = F.col("millis"), F.col("stood")
-    in_hour = Window.partitionBy("hour", "pair").orderBy(*QUOTE_ORDER)
     sides = {side: F.col(side).cast("double") for side in ("bid", "ask")}
-    hours = (
-        distinct_quotes(ticks)
-        .withColumn("hour", clock.slot_of(millis, clock.HOUR))
-        .withColumn("stood", F.lead(millis).over(in_hour) - millis)
-        .groupBy("hour", "pair")
+    slices = (
+        sliced_quotes(ticks, slice_size)
+        .withColumn("stood", F.lead(millis).over(in_slice()) - millis)
+        .groupBy("slice", "pair")
         .agg(
             F.min(millis).alias("first"),
             F.max(millis).alias("last"),
@@ -56,13 +61,13 @@ def time_weighted_quotes(ticks: DataFrame) -> DataFrame:
         .withColumn("date", clock.date_of(F.col("first")))
     )
     midnight = (clock.slot_of(F.col("first"), clock.DAY) + 1) * clock.DAY
-    next_quote = F.lead("first").over(Window.partitionBy("date", "pair").orderBy("hour"))
+    next_quote = F.lead("first").over(Window.partitionBy("date", "pair").orderBy("slice"))
     last_stood = F.col("until") - F.col("last")
     covered = F.sum(F.col("until") - F.col("first"))
     totals = {side: F.sum(F.col(side) + F.col(f"last_{side}") * last_stood) for side in sides}
     means = [(total / covered).alias(f"weighted_{side}") for side, total in totals.items()]
     return (
-        hours.withColumn("until", F.coalesce(next_quote, midnight))
+        slices.withColumn("until", F.coalesce(next_quote, midnight))
         .groupBy("pair", "date")
         .agg(covered.alias("covered_ms"), *means)
     )

@@ -10,7 +10,8 @@ from quotemill.cluster import broadcast_if_small, materialize
 from quotemill.functions import clock
 from quotemill.operators.ordered import latest_value, range_totals
 from quotemill.operators.rates import monthly_rates
-from quotemill.operators.ticks import QUOTE_ORDER, clean_ticks, slot_closes
+from quotemill.operators.slices import ROWS_PER_SLICE, Slices, sample_for
+from quotemill.operators.ticks import QUOTE_ORDER, clean_ticks
 
 _OFFER_FOLDS = {"quotes": F.sum, "best_bid": F.max, "best_ask": F.min}
 
@@ -37,33 +38,38 @@ def monthly_rate_at(probes: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def _standing_quotes(moments: DataFrame, ticks: DataFrame) -> DataFrame:
+def _standing_quotes(moments: DataFrame, ticks: DataFrame, slice_size: int) -> DataFrame:
     """The latest quote, as the struct `value`, at each distinct (pair, millis).
 
-    Only the ticks of the hours that were asked about are shuffled, and each hour is sorted on its
-    own. The quote standing when such an hour begins comes from one closing quote per hour.
+    One pass folds the ticks to a quote per millisecond in the slices of time that were asked about,
+    and to a closing quote in all others. Each slice is then sorted on its own, together with the
+    quote that stood when it began.
     """
-    hour = clock.slot_of(F.col("millis"), clock.HOUR)
-    marks = moments.withColumn("hour", hour)
-    hours = materialize(marks.select("pair", "hour").distinct())
-
-    closes = slot_closes(ticks, clock.HOUR).select(
-        "pair", (F.col("slot") + 1).alias("hour"), F.col("close").alias("value")
-    )
-    opening = latest_value(hours, closes, ["pair"], "hour")
-    during = (
-        clean_ticks(ticks)
-        .select("pair", hour.alias("hour"), *QUOTE_ORDER)
-        .distinct()
-        .join(broadcast_if_small(hours), ["pair", "hour"], "left_semi")
-        .select("pair", "hour", F.struct(*QUOTE_ORDER).alias("value"))
+    sampled_ticks = clean_ticks(sample_for(ticks, slice_size)).select(moments.columns)
+    sample = sampled_ticks.union(sample_for(moments, slice_size))
+    slices = Slices.fit(sample, ["pair"], "millis", clock.HOUR, slice_size)
+    key, latest = ["slice", "pair"], F.max("value").alias("value")
+    marks = slices.assign(moments).drop("is_point")
+    asked = materialize(marks.select(*key).distinct())
+
+    folded = materialize(
+        slices.assign(clean_ticks(ticks).select("pair", *QUOTE_ORDER))
+        .join(broadcast_if_small(asked.withColumn("is_asked", F.lit(True))), key, "left")
+        .withColumn("value", F.struct(*QUOTE_ORDER))
+        .groupBy(*key, F.when(F.col("is_asked"), F.col("millis")).alias("millis"))
+        .agg(latest)
     )
-    quotes = opening.unionByName(during).withColumn("millis", F.col("value.millis"))
-    return latest_value(marks, quotes, ["hour", "pair"], "millis").drop("hour")
+    closes = folded.groupBy(*key).agg(latest).withColumn("slice", F.col("slice") + 1)
+    opening = latest_value(asked, closes, ["pair"], "slice").withColumn("millis", F.col("slice"))
+    quotes = opening.unionByName(folded.dropna(subset="millis"))
+    return latest_value(marks, quotes, key, "millis").drop("slice")
 
 
 def value_at_quote(
-    probes: DataFrame, ticks: DataFrame, max_age: int = 72 * clock.HOUR
+    probes: DataFrame,
+    ticks: DataFrame,
+    max_age: int = 72 * clock.HOUR,
+    slice_size: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Value each amount at its pair's latest clean quote, if that is at most `max_age` ms old.
 
@@ -79,7 +85,8 @@ def value_at_quote(
             (clock.ceil_millis(time) - max_age).alias("oldest"),
         ).distinct()
     )
-    standing = _standing_quotes(asked.select("pair", "millis").dropna().distinct(), ticks)
+    moments = asked.select("pair", "millis").dropna().distinct()
+    standing = _standing_quotes(moments, ticks, slice_size)
     quote = F.when(F.col("value.millis") >= F.col("oldest"), F.col("value"))
     price = F.when(F.col("amount") > 0, quote["ask"]).otherwise(quote["bid"])
     return asked.join(standing, ["pair", "millis"], "left").select(

@@ -1,7 +1,7 @@
 """Audits of the feed: defects, late lines, gaps, stale quotes and spikes.
 
-Where an audit needs ticks in order, it sorts one hour of one pair at a time and then joins up a
-few rows per hour. A pair that holds most of the ticks is thereby spread over the whole cluster.
+Where an audit needs ticks in order, it sorts slices of bounded size and then joins up a few rows
+per slice. A pair or an hour that holds most of the ticks is thereby spread over the whole cluster.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from quotemill.cluster import broadcast_if_small, materialize
 from quotemill.functions import clock, file_names, lines, prices, statistics
+from quotemill.operators.slices import ROWS_PER_SLICE, Slices, sample_for
 from quotemill.operators.ticks import (
     QUOTE_ORDER,
     defect,
-    distinct_quotes,
+    in_slice,
+    sliced_quotes,
     with_millis,
     with_tick_fields,
+    without_repeats,
 )
 
-_LINES_PER_BLOCK = 65_536
-
 
 def defect_counts(ticks: DataFrame) -> DataFrame:
     """Per monthly file, its ticks and how many show each defect. A tick can show several."""
@@ -54,20 +55,23 @@ def classify_lines(tick_lines: DataFrame) -> DataFrame:
     return ticks.withColumns({**file_names.pair_and_month(name), "reason": reason})
 
 
-def late_lines(tick_lines: DataFrame, block_size: int = _LINES_PER_BLOCK) -> DataFrame:
+def line_blocks(tick_lines: DataFrame, block_size: int) -> DataFrame:
+    """Add each line's `slice` of its file: up to about `block_size` lines, whatever their ids."""
+    sample = sample_for(tick_lines, block_size)
+    return Slices.fit(sample, ["file_name"], "line_id", None, block_size).assign(tick_lines)
+
+
+def late_lines(tick_lines: DataFrame, block_size: int = ROWS_PER_SLICE) -> DataFrame:
     """The lines whose time is before that of an earlier line of their file, and by how much.
 
-    Files are sorted in blocks of `block_size` line ids; each block is told the latest time in the
-    blocks before it.
+    Files are sorted in `line_blocks`; each block is told the latest time in the blocks before it.
     """
-    timed = (
-        with_millis(tick_lines.withColumn("tick_time", lines.first_field(F.col("line_text"))))
-        .where(F.isnotnull("millis"))
-        .withColumn("block", F.floor(F.col("line_id") / block_size))
-    )
-    block = ["block", "file_name"]
+    first_field = lines.first_field(F.col("line_text"))
+    blocks = line_blocks(tick_lines, block_size).withColumn("tick_time", first_field)
+    timed = with_millis(blocks).where(F.isnotnull("millis"))
+    block = ["slice", "file_name"]
     earlier_blocks = (
-        Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("file_name").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = materialize(
         timed.groupBy(*block)
@@ -111,42 +115,47 @@ def feed_gaps(ticks: DataFrame, longer_than: int = clock.HOUR) -> DataFrame:
     )
 
 
-def stale_runs(ticks: DataFrame, min_ticks: int = 3, min_length: int = clock.MINUTE) -> DataFrame:
+def stale_runs(
+    ticks: DataFrame,
+    min_ticks: int = 3,
+    min_length: int = clock.MINUTE,
+    slice_size: int = ROWS_PER_SLICE,
+) -> DataFrame:
     """Unbroken runs of one quote over at least `min_ticks` distinct ticks and `min_length` ms.
 
-    Runs are found per hour. Only those that are long enough, or are an hour's first or last and so
-    may go on, reach the second step, which joins them across hours.
+    Runs are found per slice. A slice's first and last may go on, and only these are then joined
+    across the pair's history.
     """
     millis, run_no = F.col("millis"), F.col("run_no")
     is_stale = (F.col("ticks") >= min_ticks) & (F.col("last") - F.col("first") >= min_length)
+    at_edge = (run_no == 0) | F.col("ends_slice")
     quote = F.struct("bid", "ask")
 
-    in_hour = Window.partitionBy("hour", "pair").orderBy(*QUOTE_ORDER)
-    hourly_runs = (
-        distinct_quotes(ticks)
-        .withColumn("hour", clock.slot_of(millis, clock.HOUR))
+    partial_runs = (
+        without_repeats(sliced_quotes(ticks, slice_size))
         .withColumns(
             {
-                "starts": quote != F.lag(quote).over(in_hour),
-                "ends_hour": F.lead(millis).over(in_hour).isNull(),
+                "starts": quote != F.lag(quote).over(in_slice()),
+                "ends_slice": F.lead(millis).over(in_slice()).isNull(),
             }
         )
-        .withColumn("run_no", F.count_if("starts").over(in_hour))
-        .groupBy("hour", "pair", "run_no", "bid", "ask")
+        .withColumn("run_no", F.count_if("starts").over(in_slice()))
+        .groupBy("slice", "pair", "run_no", "bid", "ask")
         .agg(
             F.min(millis).alias("first"),
             F.max(millis).alias("last"),
             F.count("*").alias("ticks"),
-            F.bool_or("ends_hour").alias("ends_hour"),
+            F.bool_or("ends_slice").alias("ends_slice"),
         )
-        .where(is_stale | (run_no == 0) | F.col("ends_hour"))
+        .where(is_stale | at_edge)
+        .withColumn("inside", F.when(~at_edge, F.col("slice")))
     )
 
-    in_pair = Window.partitionBy("pair").orderBy("hour", "run_no")
+    in_pair = Window.partitionBy("pair", "inside").orderBy("slice", "run_no")
     return (
-        hourly_runs.withColumn("starts", (run_no > 0) | (quote != F.lag(quote).over(in_pair)))
+        partial_runs.withColumn("starts", (run_no > 0) | (quote != F.lag(quote).over(in_pair)))
         .withColumn("whole_run_no", F.count_if("starts").over(in_pair))
-        .groupBy("pair", "whole_run_no", "bid", "ask")
+        .groupBy("pair", "inside", "whole_run_no", "bid", "ask")
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
@@ -164,12 +173,14 @@ def stale_runs(ticks: DataFrame, min_ticks: int = 3, min_length: int = clock.MIN
     )
 
 
-def spikes(ticks: DataFrame, reach: int = 5, tolerance: float = 0.005) -> DataFrame:
+def spikes(
+    ticks: DataFrame, reach: int = 5, tolerance: float = 0.005, slice_size: int = ROWS_PER_SLICE
+) -> DataFrame:
     """Distinct ticks whose mid is over `tolerance` from the median of the ticks around it.
 
-    Those are the tick itself and up to `reach` on either side, on the same day. Sorting each hour
+    Those are the tick itself and up to `reach` on either side, on the same day. Sorting each slice
     settles all but the ticks at its edges. Only these, and the spikes found so far, are shuffled
-    again, and the edges of a day's hours are then sorted together.
+    again, and the edges of a day's slices are then sorted together.
     """
     millis, nearby, at_edge = F.col("millis"), F.col("nearby"), F.col("at_edge")
     median = statistics.median_of(nearby)
@@ -180,18 +191,16 @@ def spikes(ticks: DataFrame, reach: int = 5, tolerance: float = 0.005) -> DataFr
         around = Window.partitionBy(*keys).orderBy(*QUOTE_ORDER).rowsBetween(-reach, reach)
         return F.sort_array(F.collect_list("mid").over(around))
 
-    in_hour = Window.partitionBy("hour", "pair").orderBy(*QUOTE_ORDER)
-    far_before, far_after = (shift(millis, 2 * reach).over(in_hour) for shift in (F.lag, F.lead))
+    far_before, far_after = (shift(millis, 2 * reach).over(in_slice()) for shift in (F.lag, F.lead))
     is_edge = far_before.isNull() | far_after.isNull()
     settled = F.when(F.size(nearby) == 2 * reach + 1, nearby)
-    day, own_hour = clock.slot_of(millis, clock.DAY), F.when(~at_edge, F.col("hour"))
+    day, own_slice = clock.slot_of(millis, clock.DAY), F.when(~at_edge, F.col("slice"))
     return (
-        distinct_quotes(ticks)
-        .withColumn("hour", clock.slot_of(millis, clock.HOUR))
+        without_repeats(sliced_quotes(ticks, slice_size))
         .withColumn("mid", prices.mid(F.col("bid"), F.col("ask")))
-        .withColumns({"nearby": mids_around("hour", "pair"), "at_edge": is_edge})
+        .withColumns({"nearby": mids_around("slice", "pair"), "at_edge": is_edge})
         .where(at_edge | is_spike)
-        .withColumn("nearby", F.coalesce(settled, mids_around(day, "pair", own_hour)))
+        .withColumn("nearby", F.coalesce(settled, mids_around(day, "pair", own_slice)))
         .where(is_spike)
         .select(
             "pair",

@@ -9,14 +9,17 @@ past quickly, which lets stretches of time be walked in parallel:
 * After a move that is full both as a rise and as a fall, every walk is in the same state. Swings
   from there on are final, and one row with the closing state stands for the rest of the stretch.
 
-Hours are condensed like this, then months of hours. What is left of a pair is a few price levels
-per month, whatever the number of ticks, and is walked from its true start.
+The first rule alone removes nearly all of a dense feed before any row is walked: a Spark window
+applies it up to each slice's first full move, and NumPy from one full move to the next. Slices are
+then condensed by both rules, and so are months of slices. What is left of a pair is a few price
+levels per month, whatever the number of ticks, and is walked from its true start.
 """
 
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +27,8 @@ from pyspark.sql import functions as F
 from quotemill.cluster import materialize
 from quotemill.functions import clock, prices
 from quotemill.operators.ordered import with_offsets
-from quotemill.operators.ticks import QUOTE_ORDER, distinct_quotes
+from quotemill.operators.slices import ROWS_PER_SLICE
+from quotemill.operators.ticks import QUOTE_ORDER, in_slice, sliced_quotes
 
 # Roles of a row. SEEKING rows carry a stretch's closing state at the extreme being tracked, and
 # sort after the TICK row of the same quote. PEAK and TROUGH rows are confirmed points.
@@ -39,6 +43,50 @@ _ROLE, _MID, _MILLIS, _PAIR, _STRETCH = map(
     _COLUMNS.index, ("role", "mid", "millis", "pair", "stretch")
 )
 
+# Thinning pays off from this many rows of a stretch on, and looks this far ahead at a time.
+_WORTH_THINNING = 64
+_LOOK_AHEAD = 4_096
+
+
+def swing_candidates(ticks: DataFrame, move: float, slice_size: int = ROWS_PER_SLICE) -> DataFrame:
+    """The `sliced_quotes` that set a new high or low of their slice, or follow a full move in it."""
+    mid, high, low = F.col("mid"), F.col("high"), F.col("low")
+    before, so_far = (in_slice().rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    is_full_move = (mid <= (1 - move) * high) | (mid >= (1 + move) * low)
+    return (
+        sliced_quotes(ticks, slice_size)
+        .withColumn("mid", prices.mid(F.col("bid"), F.col("ask")))
+        .withColumns({"high": F.max(mid).over(before), "low": F.min(mid).over(before)})
+        .withColumn("has_moved", F.bool_or(is_full_move).over(so_far))
+        .where(high.isNull() | (mid > high) | (mid < low) | F.col("has_moved"))
+        .select("slice", "pair", *QUOTE_ORDER, "mid")
+    )
+
+
+def new_extremes(mids: np.ndarray, move: float) -> np.ndarray:
+    """Whether each mid is a new high or low since the last full move."""
+    kept, start = np.ones(len(mids), bool), 0
+    while start < len(mids):
+        ahead = mids[start : start + _LOOK_AHEAD]
+        highs, lows = np.maximum.accumulate(ahead[:-1]), np.minimum.accumulate(ahead[:-1])
+        is_full_move = (ahead[1:] <= (1 - move) * highs) | (ahead[1:] >= (1 + move) * lows)
+        calm = np.append(is_full_move, True).argmax()
+        kept[start + 1 :][:calm] = ((ahead[1:] > highs) | (ahead[1:] < lows))[:calm]
+        start += calm + 1
+    return kept
+
+
+def _thinned(batch: pd.DataFrame, move: float) -> pd.DataFrame:
+    kept, mids = np.ones(len(batch), bool), batch["mid"].to_numpy()
+    is_tick = batch["role"].to_numpy() == TICK
+    keys = batch[["pair", "stretch"]].assign(is_tick=is_tick)
+    starts = np.flatnonzero(keys.ne(keys.shift()).any(axis=1))
+    ends = np.append(starts[1:], len(batch))
+    is_long = is_tick[starts] & (ends - starts >= _WORTH_THINNING)
+    for start, end in zip(starts[is_long], ends[is_long]):
+        kept[start:end] = new_extremes(mids[start:end], move)
+    return batch[kept]
+
 
 def _recast(row: tuple, role: int, confirmed: int = 0) -> tuple:
     return (role, confirmed, *row[_MID:])
@@ -86,9 +134,8 @@ def _condense(rows: DataFrame, stretch: Column, move: float, from_start: bool =
     """Walk each pair's stretches as sorted streams, so that none has to fit in memory."""
 
     def walk_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        stream = (
-            row for batch in batches for row in zip(*(batch[name].tolist() for name in _COLUMNS))
-        )
+        thin = (_thinned(batch, move) for batch in batches)
+        stream = (row for batch in thin for row in batch.itertuples(index=False, name=None))
         stretches = groupby(stream, key=itemgetter(_PAIR, _STRETCH))
         kept = (row for _, members in stretches for row in walk(members, move, from_start))
         for chunk in batched(kept, 10_000):
@@ -105,26 +152,24 @@ def _condense(rows: DataFrame, stretch: Column, move: float, from_start: bool =
     )
 
 
-def swing_points(ticks: DataFrame, move: float = 0.01) -> DataFrame:
+def swing_points(
+    ticks: DataFrame, move: float = 0.01, slice_size: int = ROWS_PER_SLICE
+) -> DataFrame:
     """Each pair's confirmed peaks and troughs of at least `move`, numbered in time order."""
     millis = F.col("millis")
-    hour = clock.slot_of(millis, clock.HOUR)
-    rows = distinct_quotes(ticks).withColumns(
-        {
-            "role": F.lit(TICK),
-            "confirmed": F.lit(0).cast("long"),
-            "mid": prices.mid(F.col("bid"), F.col("ask")),
-        }
+    rows = swing_candidates(ticks, move, slice_size).withColumns(
+        {"role": F.lit(TICK), "confirmed": F.lit(0).cast("long")}
     )
-    for stretch in (hour, clock.slot_of(millis, 30 * clock.DAY)):
+    for stretch in (F.col("slice"), clock.slot_of(millis, 30 * clock.DAY)):
         rows = _condense(rows, stretch, move)
-    points = materialize(_condense(rows, F.lit(0), move, from_start=True).withColumn("hour", hour))
+    points = _condense(rows, F.lit(0), move, from_start=True)
+    points = materialize(points.withColumn("minute", clock.slot_of(millis, clock.MINUTE)))
 
-    offsets = with_offsets(points.groupBy("pair", "hour").count(), ["pair"], "hour", "count")
-    in_hour = F.row_number().over(Window.partitionBy("pair", "hour").orderBy(*QUOTE_ORDER))
-    return points.join(offsets, ["pair", "hour"]).select(
+    offsets = with_offsets(points.groupBy("pair", "minute").count(), ["pair"], "minute", "count")
+    in_minute = F.row_number().over(Window.partitionBy("pair", "minute").orderBy(*QUOTE_ORDER))
+    return points.join(offsets, ["pair", "minute"]).select(
         "pair",
-        (F.col("before") + in_hour).alias("swing_no"),
+        (F.col("before") + in_minute).alias("swing_no"),
         F.when(F.col("role") == PEAK, "peak").otherwise("trough").alias("kind"),
         clock.timestamp_of(millis).alias("quoted_at"),
         "mid",

@@ -1,38 +1,22 @@
 """Raw ticks to typed quotes, and the reductions that most intraday work starts from."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quotemill import schemas
 from quotemill.functions import clock, prices
-from quotemill.functions.lines import CSV_DIALECT
+from quotemill.functions.lines import with_fields
+from quotemill.operators.slices import Slices, sample_for
 
 # Ticks have no id and can share a millisecond, so prices break ties in every ordering.
 QUOTE_ORDER = ("millis", "bid", "ask")
 
 
 def with_tick_fields(lines: DataFrame) -> DataFrame:
-    """Parse each CSV `line_text` by position into the columns of `schemas.TICK_FILE`.
-
-    Missing, empty and unreadable fields are null, and extra ones are ignored. Only lines with
-    quotes go through Spark's CSV parser: splitting the others is much faster, and does not fail on
-    thousands of glued lines.
-    """
-    line, quoted = F.col("line_text"), F.col("quoted")
-    parsed = F.from_csv(line, F.lit(schemas.TICK_FILE), CSV_DIALECT)
-    fields = {
-        field.name: F.when(quoted.isNotNull(), quoted[field.name]).otherwise(
-            F.nullif(F.get("plain", position), F.lit("")).try_cast(field.dataType)
-        )
-        for position, field in enumerate(StructType.fromDDL(schemas.TICK_FILE))
-    }
-    return (
-        lines.withColumn("quoted", F.when(line.contains('"'), parsed))
-        .withColumn("plain", F.split(line, ",", len(fields) + 1))
-        .withColumns(fields)
-        .drop("quoted", "plain")
-    )
+    """Parse each CSV `line_text` into the columns of `schemas.TICK_FILE`."""
+    return with_fields(lines, schemas.TICK_FILE)
 
 
 def with_millis(rows: DataFrame) -> DataFrame:
@@ -89,6 +73,34 @@ def distinct_quotes(ticks: DataFrame) -> DataFrame:
     return clean_ticks(ticks).groupBy("pair", *QUOTE_ORDER).agg(F.count("*").alias("copies"))
 
 
+def sliced_quotes(
+    ticks: DataFrame, limit: int, keys: Sequence[str] = ("pair",), length: int = clock.HOUR
+) -> DataFrame:
+    """Clean ticks with their `slice` of time: a slot of `length`, or a part of a crowded one.
+
+    A slice has up to about `limit` rows for each value of `keys`. One that is a single millisecond
+    cannot be cut further, so there, and only there, repeats are folded into `copies`.
+    """
+    slices = Slices.fit(clean_ticks(sample_for(ticks, limit)), keys, "millis", length, limit)
+    quotes = slices.assign(clean_ticks(ticks).select("pair", *QUOTE_ORDER))
+    columns = ["slice", "pair", *QUOTE_ORDER]
+    single = quotes.where(~F.col("is_point")).select(*columns, F.lit(1).alias("copies"))
+    folded = quotes.where("is_point").groupBy(*columns).agg(F.count("*").alias("copies"))
+    return single.unionByName(folded)
+
+
+def in_slice() -> WindowSpec:
+    """The `sliced_quotes` of each pair and slice in order."""
+    return Window.partitionBy("slice", "pair").orderBy(*QUOTE_ORDER)
+
+
+def without_repeats(quotes: DataFrame) -> DataFrame:
+    """Each of the `sliced_quotes` once, by the sort that further windows `in_slice` share."""
+    quote = F.struct(*QUOTE_ORDER)
+    is_new = ~quote.eqNullSafe(F.lag(quote).over(in_slice()))
+    return quotes.withColumn("is_new", is_new).where("is_new").drop("is_new", "copies")
+
+
 def slot_closes(ticks: DataFrame, length: int) -> DataFrame:
     """Per pair and `slot` of `length` ms: the last quote as the struct `close`, and `ticks`."""
     # The slot leads the key because this aggregate sorts, and a number sorts faster than a code.

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from quotemill.cluster import collect_bounded, materialize
 from quotemill.functions import clock
 from quotemill.operators.currencies import with_currencies
-from quotemill.operators.ticks import QUOTE_ORDER, distinct_quotes
+from quotemill.operators.ordered import latest_value
+from quotemill.operators.slices import ROWS_PER_SLICE
+from quotemill.operators.ticks import QUOTE_ORDER, sliced_quotes
 
 # Enough for a hundred currencies that are all quoted against each other.
 _TRIANGLE_LIMIT = 200_000
+_LONGEST_BUNDLE = 52 * clock.WEEK
 _PARTIAL = "pair STRING, via STRING, day INT, checks BIGINT, total DOUBLE, worst DOUBLE"
 
 
@@ -45,20 +48,20 @@ def _check(
 
 
 def triangle_mismatches(
-    ticks: DataFrame, max_age: int = 5 * clock.SECOND, ticks_per_bundle: int = 500_000
+    ticks: DataFrame, max_age: int = 5 * clock.SECOND, ticks_per_bundle: int = ROWS_PER_SLICE
 ) -> DataFrame:
     """Per day, how far each pair AC stood from the product of AB and BC, in basis points.
 
     Every clean tick of AC is checked against the latest quotes of both legs, if they are at most
-    `max_age` ms old. Time is cut into short slices, each with the last `max_age` of the one before,
-    and the slices are dealt at random into bundles of even size. One bundle serves all triangles.
+    `max_age` ms old. A bundle is a slice of time with up to about `ticks_per_bundle` ticks of all
+    pairs, and the quote of each pair that stood when it began. One bundle serves all triangles.
     A window would need a copy of each quote for every triangle it is in, and is four times slower.
     """
-    sizes = materialize(ticks.groupBy("pair").count())
-    triangles = list(map(tuple, collect_bounded(triangles_of(sizes), _TRIANGLE_LIMIT, "triangles")))
-    (total,) = sizes.agg(F.sum("count")).first()
-    cores = ticks.sparkSession.sparkContext.defaultParallelism
-    bundles = max(cores, (total or 0) // ticks_per_bundle)
+    quotes = sliced_quotes(ticks, ticks_per_bundle, keys=(), length=_LONGEST_BUNDLE)
+    last_quote = F.max(F.struct(*QUOTE_ORDER)).alias("value")
+    closes = materialize(quotes.groupBy("slice", "pair").agg(last_quote))
+    found = triangles_of(closes.select("pair").distinct())
+    triangles = list(map(tuple, collect_bounded(found, _TRIANGLE_LIMIT, "triangles")))
 
     def check_bundle(quotes: pd.DataFrame) -> pd.DataFrame:
         quotes = quotes.sort_values(list(QUOTE_ORDER))
@@ -71,21 +74,15 @@ def triangle_mismatches(
         ]
         return pd.concat(results) if results else pd.DataFrame()
 
-    slice_length, millis = 12 * max(max_age, clock.SECOND), F.col("millis")
-    own_slice = clock.slot_of(millis, slice_length)
-    slices = F.sequence(own_slice, clock.slot_of(millis + max_age, slice_length))
-    members = {code for pair, _, *legs in triangles for code in (pair, *legs)}
+    members = sorted({code for pair, _, *legs in triangles for code in (pair, *legs)})
+    each_member = F.explode(F.lit(members).cast("array<string>"))
+    starts = closes.select("slice").distinct().withColumn("pair", each_member)
+    earlier = closes.withColumn("slice", F.col("slice") + 1)
+    opening = latest_value(starts, earlier, ["pair"], "slice").dropna(subset="value")
     return (
-        distinct_quotes(ticks.where(F.col("pair").isin(sorted(members))))
-        .withColumn("slice", F.explode(slices))
-        .select(
-            F.pmod(F.xxhash64("slice"), F.lit(bundles)).cast("int").alias("bundle"),
-            "pair",
-            *QUOTE_ORDER,
-            F.when(F.col("slice") == own_slice, F.col("copies")).otherwise(0).alias("copies"),
-        )
-        .repartitionById(bundles, "bundle")
-        .groupBy("bundle")
+        quotes.where(F.col("pair").isin(members))
+        .unionByName(opening.select("slice", "pair", "value.*", F.lit(0).alias("copies")))
+        .groupBy("slice")
         .applyInPandas(check_bundle, _PARTIAL)
         .groupBy("pair", "via", F.date_from_unix_date("day").alias("date"))
         .agg(

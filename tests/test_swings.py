@@ -1,12 +1,14 @@
 from collections import Counter
-from itertools import batched
+from datetime import datetime, timedelta
+from itertools import batched, compress
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quotemill.operators.swings import PEAK, TICK, walk
+from quotemill.operators.swings import PEAK, TICK, new_extremes, swing_candidates, walk
 from quotemill.queries.intraday import price_swing_points
-from tests.builders import rows_of
+from tests.builders import rows_of, tick, ticks_frame
 from tests.comparison import by_pair
 
 
@@ -24,14 +26,25 @@ def sequential_swings(ticks):
             sought, high = {"peak"}, (time, mid)
 
 
-def test_swings_equal_one_sequential_pass(spark, data_dir):
-    assert rows_of(price_swing_points(spark, data_dir)) == Counter(
+def swings_by_one_pass(data_dir):
+    return Counter(
         (pair, number, *swing)
         for pair, ticks in by_pair(data_dir, "clean", "quoted_at, bid, ask, mid").items()
         for number, swing in enumerate(sequential_swings([(t[0], t[3]) for t in ticks]), start=1)
     )
 
 
+def test_swings_equal_one_sequential_pass(spark, data_dir):
+    assert rows_of(price_swing_points(spark, data_dir)) == swings_by_one_pass(data_dir)
+
+
+def test_only_a_small_share_of_a_dense_feed_reaches_python(spark):
+    mids = np.exp(np.random.default_rng(0).normal(0, 2e-5, 20_000).cumsum())
+    times = (datetime(2020, 1, 2) + timedelta(seconds=step) for step in range(len(mids)))
+    ticks = ticks_frame(spark, [tick("AAABBB", time, mid, mid) for time, mid in zip(times, mids)])
+    assert swing_candidates(ticks, 0.01).count() < 0.06 * len(mids)
+
+
 # From 100, the levels 101 to 101.01 are a full rise but not, coming back, a full fall.
 LEVELS = st.sampled_from(
     [98, 98.999, 99, 99.995, 99.999, 100, 100.004, 100.5, 101, 101.004, 101.009, 101.02, 102.01]
@@ -60,3 +73,11 @@ def test_a_long_stretch_condenses_to_its_opening_levels_and_one_state():
     mids = [100, 100.2, 100.1, 100.3] * 500 + [98, 102] * 500
     kept = walk([(TICK, 0, mid, time) for time, mid in enumerate(mids)], 0.01, from_start=False)
     assert [mid for role, _, mid, _ in kept if role < PEAK] == [100, 100.2, 100.3, 98, 102]
+
+
+@settings(max_examples=1_000, deadline=None, database=None)
+@given(st.lists(LEVELS, min_size=1, max_size=60), st.integers(0, 9))
+def test_thinning_any_part_never_changes_the_swings(mids, start):
+    ticks = list(enumerate(mids))
+    thinned = [*ticks[:start], *compress(ticks[start:], new_extremes(np.array(mids[start:]), 0.01))]
+    assert list(sequential_swings(thinned)) == list(sequential_swings(ticks))
