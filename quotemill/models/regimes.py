@@ -1,11 +1,14 @@
 """Market regimes: trading days clustered by activity, spread and price range.
 
 MLlib's k-means seeds itself from the partitioning, so its clusters change with the input's layout.
-Here Spark folds the days into a grid of bounded size, many starts of k-means are compared on its
-weighted cells, and Spark assigns every day to the nearest of the best centres.
+Here seeds are drawn by a hash of the points, and sums are taken in integers, so they do not. Many
+starts of k-means advance together: each step is one Spark aggregation over all days.
 """
 
-import numpy as np
+import math
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,11 +18,13 @@ from quotemill.operators.ticks import clean_ticks
 
 FEATURES = ("activity_z", "spread_z", "range_z")
 
-_MAX_CELLS = 4_096
+Centres = list[tuple[float, ...]]
+
 _STARTS = 16
-_MAX_ITERATIONS = 100
-# The grid is fine enough once the scatter inside its cells is this small a part of the cost.
-_SCATTER_SHARE = 0.03
+# A start ends with the first step that lowers its cost by less than this share.
+_TOLERANCE = 1e-3
+# Coordinates and squared distances are summed as multiples of this.
+_UNIT = 2.0**-30
 # Differences below this are the noise of summing floating-point numbers.
 _NOISE = 1e-12
 
@@ -47,55 +52,67 @@ def day_features(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return sum((axis[:, None] - centre) ** 2 for axis, centre in zip(points.T, centres.T))
+def _in_units(value: Column) -> Column:
+    return F.floor(value / _UNIT + 0.5)
 
 
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One weighted k-means++ start and Lloyd's iterations from it: the cost and the centres."""
-    centres, odds = np.empty((0, points.shape[1])), weights
-    while len(centres) < k and odds.any():
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * _squared_distances(points, centres).min(axis=1)
-
-    cost = np.inf
-    for _ in range(_MAX_ITERATIONS):
-        distances = _squared_distances(points, centres)
-        previous, cost = cost, weights @ distances.min(axis=1)
-        members = np.eye(len(centres))[distances.argmin(axis=1)].T * weights
-        if not members.any(axis=1).all():
-            return np.inf, centres
-        if cost >= previous * (1 - 1e-4):
-            break
-        centres = members @ points / members.sum(axis=1, keepdims=True)
-    return cost, centres
+def _with_nearest(days: DataFrame, starts: list[Centres]) -> DataFrame:
+    """Each day once per `start`, with its nearest `cluster` there and the squared `distance`."""
+    listed = (", ".join(f"{at!r}D" for centre in centres for at in centre) for centres in starts)
+    each_start = F.posexplode(F.array(*(F.expr(f"array({own})") for own in listed)))
 
+    def distance_to(cluster: int) -> Column:
+        axes = enumerate(FEATURES, start=cluster * len(FEATURES))
+        squares = " + ".join(f"pow({name} - centres[{at}], 2)" for at, name in axes)
+        return F.expr(f"struct({squares} AS distance, {cluster} AS cluster)")
 
-def _grid_cells(days: DataFrame, width: float) -> np.ndarray | None:
-    """Rows of (days, scatter, *mean point) per cell, in a fixed order; None if too many."""
-    cells = (
-        days.groupBy(F.array(*(F.floor(F.col(name) / width) for name in FEATURES)))
-        .agg(F.count("*"), F.count("*") * sum(map(F.var_pop, FEATURES)), *map(F.avg, FEATURES))
-        .take(_MAX_CELLS + 1)
+    nearest = F.array_min(F.array(*map(distance_to, range(len(starts[0])))))
+    return (
+        days.select("*", each_start.alias("start", "centres"))
+        .withColumn("nearest", nearest)
+        .select(*days.columns, "start", "nearest.*")
     )
-    return np.array([cell[1:] for cell in sorted(cells)]) if len(cells) <= _MAX_CELLS else None
 
 
-def _best_centres(days: DataFrame, k: int, seed: int) -> np.ndarray:
-    width = 1 / 3
-    while (cells := _grid_cells(days, width)) is None:
-        width *= 1.5
-    while True:
-        random = np.random.default_rng(seed)
-        starts = (_k_means(cells[:, 2:], cells[:, 0], k, random) for _ in range(_STARTS))
-        cost, centres = min(starts, key=lambda start: start[0])
-        if cells[:, 1].sum() <= _SCATTER_SHARE * cost or width < _NOISE:
-            return centres
-        width /= 2
-        if (cells := _grid_cells(days, width)) is None:
-            return centres
+def _seeds(days: DataFrame, k: int, seed: int) -> list[Centres]:
+    """k-means++: each further centre is a day drawn with odds by its squared distance."""
+    starts = [[] for _ in range(_STARTS)]
+    each_start = F.explode(F.sequence(F.lit(0), F.lit(_STARTS - 1))).alias("start")
+    candidates = days.select("*", each_start, F.lit(1.0).alias("distance"))
+    for step in range(k):
+        lot = F.xxhash64(F.lit(seed), F.lit(step), "start", *(F.round(x, 6) for x in FEATURES))
+        # Of exponential waiting times, each is the shortest with odds by its rate.
+        wait = -F.ln((F.pmod(lot, F.lit(2**50)) + 1) / 2**50) / F.col("distance")
+        first = F.min(F.struct(wait, *FEATURES))
+        drawn = candidates.where("distance > 0").groupBy("start").agg(first).collect()
+        if len(drawn) < _STARTS:
+            break
+        for start, (_, *point) in drawn:
+            starts[start].append(tuple(point))
+        candidates = _with_nearest(days, starts)
+    return starts
+
+
+def _best_centres(days: DataFrame, starts: list[Centres]) -> Centres:
+    """Lloyd's steps from each start; one that loses a cluster ends there."""
+    best, costs = (math.inf, starts[0]), [math.inf] * len(starts)
+    sums = [F.sum(_in_units(F.col(name))).alias(name) for name in ("distance", *FEATURES)]
+    while starts:
+        groups = _with_nearest(days, starts).groupBy("start", "cluster")
+        totals = sorted(groups.agg(F.count("*").alias("days"), *sums).collect())
+        moved, lowered = [], []
+        for start, rows in groupby(totals, itemgetter("start")):
+            clusters = list(rows)
+            if len(clusters) < len(starts[start]):
+                continue
+            cost = sum(row["distance"] for row in clusters)
+            best = min(best, (cost, starts[start]))
+            if cost < costs[start] * (1 - _TOLERANCE):
+                means = [tuple(_UNIT * row[x] / row["days"] for x in FEATURES) for row in clusters]
+                moved.append(means)
+                lowered.append(cost)
+        starts, costs = moved, lowered
+    return best[1]
 
 
 def cluster_days(days: DataFrame, regimes: int = 4, seed: int = 42) -> DataFrame:
@@ -104,15 +121,8 @@ def cluster_days(days: DataFrame, regimes: int = 4, seed: int = 42) -> DataFrame
     if days.isEmpty():
         return days.withColumn("regime", F.lit(0))
 
-    distances = [
-        F.struct(
-            sum((F.col(name) - at) ** 2 for name, at in zip(FEATURES, centre)).alias("distance"),
-            F.lit(cluster).alias("cluster"),
-        )
-        for cluster, centre in enumerate(_best_centres(days, regimes, seed).tolist())
-    ]
-    nearest = F.array_min(F.array(*distances))["cluster"]
-    ranges = days.groupBy(nearest).agg(F.avg("range_z")).collect()
+    assigned = _with_nearest(days, [_best_centres(days, _seeds(days, regimes, seed))])
+    ranges = assigned.groupBy("cluster").agg(F.avg("range_z")).collect()
     calmest_first = [cluster for cluster, _ in sorted(ranges, key=lambda row: row[::-1])]
-    regime = F.array_position(F.lit(calmest_first), nearest) - 1
-    return days.withColumn("regime", regime.cast("int"))
+    regime = F.array_position(F.lit(calmest_first), F.col("cluster")) - 1
+    return assigned.select(*days.columns, regime.cast("int").alias("regime"))

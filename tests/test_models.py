@@ -6,6 +6,7 @@ from itertools import groupby, product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from quotemill.models import factors, regimes, regression, volatility
@@ -266,3 +267,16 @@ def test_regimes_do_not_depend_on_partitioning(spark):
     days = frame(spark, "activity_z DOUBLE, spread_z DOUBLE, range_z DOUBLE", points)
     first, second = (regimes.cluster_days(days.repartition(parts)) for parts in (1, 5))
     assert sorted(first.collect()) == sorted(second.collect())
+
+
+def test_regimes_of_very_many_days_are_near_the_best_under_any_partitioning(spark):
+    random = np.random.default_rng(3)
+    points = random.standard_t(5, (100_000, 3)) + 9 * np.eye(4, 3)[random.integers(4, size=100_000)]
+    days = spark.createDataFrame(pa.table(dict(zip(regimes.FEATURES, points.T.copy()))))
+    first, second = (
+        regimes.cluster_days(days.repartition(parts)).toArrow().sort_by("activity_z")
+        for parts in (3, 4)
+    )
+    assert first == second
+    best = min(scatter(points, lloyd(points, random)) for _ in range(3))
+    assert scatter(points[points[:, 0].argsort()], first["regime"].to_numpy()) <= 1.01 * best
