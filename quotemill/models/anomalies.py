@@ -5,7 +5,7 @@ of the day, learnt from quantiles so that the errors themselves do not distort i
 
 * 'jump': the mid is far outside the band of prices around it, for the time that band spans;
 * 'spread': the spread is far wider or narrower than usual;
-* 'frozen': the price does not move at all around it, where that is not usual.
+* 'frozen': it is part of a run of ticks at one price, where that is not usual.
 
 The hour after a world event has a profile of its own, since real news also moves prices. Bands and
 profiles come from one summary per minute, so the ticks are never sorted by time.
@@ -23,6 +23,8 @@ AFTER_EVENT = 24
 
 # A minute is seen together with this many active minutes on either side of it.
 _REACH = 2
+# A price stands still once it has been quoted at this many different times in a row.
+_FROZEN_TIMES = 4
 # A profile counts as if it held this many more minutes that look like its pair's average.
 _PRIOR_MINUTES = 30
 # The number of usual deviations at which a tick is as likely an error as not.
@@ -40,6 +42,29 @@ def _minute() -> Column:
     return clock.slot_of(F.col("millis"), clock.MINUTE)
 
 
+def _in_overlapping_slots(minutes: DataFrame, reach: int) -> DataFrame:
+    """Deal minutes into four-week slots, each with copies of the `reach` minutes on either side.
+
+    Windows over a `slot` then see what they would in the pair's whole history, where `is_own`.
+    """
+    minute, own = F.col("minute"), F.col("own_slot")
+    in_own = Window.partitionBy(own, "pair").orderBy(minute)
+    before, after = (shift(minute, reach).over(in_own) for shift in (F.lag, F.lead))
+    marked = materialize(
+        minutes.withColumn("own_slot", clock.slot_of(minute * clock.MINUTE, 4 * clock.WEEK))
+        .withColumn("at_edge", before.isNull() | after.isNull())
+    )
+    around = Window.partitionBy("pair").orderBy(own).rowsBetween(-reach, reach)
+    slots = marked.select("pair", own).distinct()
+    nearby = slots.withColumn("nearby", F.collect_list(own).over(around))
+    copies = marked.where("at_edge").join(nearby, ["pair", "own_slot"])
+    return (
+        copies.select(*marked.columns, F.explode(F.array_remove("nearby", own)).alias("slot"))
+        .unionByName(marked.withColumn("slot", own))
+        .select(*minutes.columns, "slot", (F.col("slot") == own).alias("is_own"))
+    )
+
+
 def minute_context(ticks: DataFrame, events: DataFrame) -> DataFrame:
     """Per pair and active minute: its spreads, its `period` of the day and the prices around it.
 
@@ -53,34 +78,42 @@ def minute_context(ticks: DataFrame, events: DataFrame) -> DataFrame:
         .withColumn("after_event", F.lit(AFTER_EVENT))
     )
     start = F.col("minute") * clock.MINUTE
-    around = (
-        Window.partitionBy(clock.slot_of(start, 4 * clock.WEEK), "pair")
-        .orderBy("minute")
-        .rowsBetween(-_REACH, _REACH)
-    )
+    in_order = Window.partitionBy("slot", "pair").orderBy("minute")
+    around = in_order.rowsBetween(-_REACH, _REACH)
     span = F.max("open_minute").over(around) - F.min("open_minute").over(around)
-    stands_still = F.min("low").over(around) == F.max("high").over(around)
+    level = F.when(F.col("low") == F.col("high"), F.col("low"))
+    run_times = F.sum("times").over(Window.partitionBy("slot", "pair", "run_no"))
+    # A cheap count that is near exact for a few different times and never too high.
+    time_bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash("millis")))
     mids = F.col("mids")
     left_out = (F.size(mids) > 2).cast("int")
-    return (
+    minutes = (
         clean_ticks(ticks)
         .groupBy("pair", _minute().alias("minute"))
         .agg(
             F.count("*").alias("matches"),
+            F.bit_count(time_bits).alias("times"),
             F.avg("mid").alias("mid"),
             F.min("mid").alias("low"),
             F.max("mid").alias("high"),
             F.avg(F.log1p("spread")).alias("log_spread"),
             F.var_pop(F.log1p("spread")).alias("spread_variance"),
         )
+    )
+    return (
+        _in_overlapping_slots(minutes, max(_REACH, _FROZEN_TIMES - 1))
         .withColumn("open_minute", clock.market_millis(start) / clock.MINUTE)
         .withColumns(
             {
                 "mids": F.sort_array(F.collect_list("mid").over(around)),
                 "root_minutes": F.sqrt(1 + span),
-                "frozen": stands_still & (F.count("*").over(around) > _REACH + 1),
+                "goes_on": (level == F.lag(level).over(in_order)).eqNullSafe(True),
             }
         )
+        .withColumn("run_no", F.count_if(~F.col("goes_on")).over(in_order))
+        .withColumn("frozen", level.isNotNull() & (run_times >= _FROZEN_TIMES))
+        .where("is_own")
+        .drop("slot", "is_own", "times", "goes_on", "run_no")
         .join(broadcast_if_small(eventful), "minute", "left")
         .withColumn("wander", 10_000 * F.abs(F.ln(F.col("mid") / median_of(mids))))
         .withColumns({"floor": mids[left_out], "ceiling": mids[F.size(mids) - 1 - left_out]})

@@ -55,10 +55,14 @@ def test_the_same_moves_are_suspect_without_an_event(spark, profiles):
     assert sum(map(bool, reasons(ticks, events.limit(0), profiles))) > sum(map(bool, planted)) + 30
 
 
-def test_a_frozen_feed_is_suspect_where_prices_usually_move(spark, profiles):
-    stuck = [tick("AAABBB", f"2020-06-01 10:{minute:02d}", 1.5, 1.5003) for minute in range(9)]
+@pytest.mark.parametrize(
+    "pause", [timedelta(seconds=1), timedelta(minutes=1), timedelta(days=9), timedelta(days=63)]
+)
+def test_a_frozen_feed_is_suspect_from_end_to_end_even_across_slots(spark, profiles, pause):
+    times = [datetime(2020, 6, 1, 10) + step * pause for step in range(5)]
+    stuck = [tick("AAABBB", time, 1.5, 1.5003) for time in times]
     no_events = frame(spark, "event_time TIMESTAMP_NTZ", [])
-    assert set(reasons(ticks_frame(spark, stuck), no_events, profiles)[1:-1]) == {"frozen"}
+    assert set(reasons(ticks_frame(spark, stuck), no_events, profiles)) == {"frozen"}
 
 
 def test_a_lasting_shift_in_the_middle_of_a_minute_is_no_error(spark, profiles):
