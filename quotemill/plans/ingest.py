@@ -23,10 +23,10 @@ def _inspect_and_report(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     return inspected
 
 
-def _land(archives: DataFrame, chosen: DataFrame, warehouse: Warehouse) -> None:
+def _land(archives: DataFrame, chosen: DataFrame, warehouse: Warehouse, folders: list[str]) -> None:
     """Each task writes what it unpacked, so the unpacked ticks are never shuffled."""
-    blocks = unpack_members(archives, chosen).select(*_PAIR_MONTH, "text")
-    replacing(blocks.write.partitionBy(*_PAIR_MONTH)).text(warehouse.landing)
+    blocks = unpack_members(archives, chosen).select(*folders, "text")
+    replacing(blocks.write.partitionBy(*folders)).text(warehouse.landing)
 
 
 def ingest_archives(
@@ -34,8 +34,8 @@ def ingest_archives(
 ) -> None:
     """Land the tick files of all readable archives, or only those that a `manifest` expects.
 
-    Byte-identical archives count once and different archives of one pair and month add up. The
-    pair-months that land are replaced, so a rerun adds nothing. Reports `unreadable_archives`.
+    Each archive lands under its own digest. So byte-identical ones count once and different ones of
+    a pair and month add up, in one call or over many. Reports `unreadable_archives`.
     """
     originals = deliveries.originals(_inspect_and_report(archives, warehouse))
     if manifest is None:
@@ -43,7 +43,7 @@ def ingest_archives(
     else:
         expected = F.col("file_name") == manifest["csv_name"]
         chosen = deliveries.members(originals).join(manifest, expected, "left_semi")
-    _land(archives, chosen, warehouse)
+    _land(archives, chosen, warehouse, [*_PAIR_MONTH, "digest"])
 
 
 def _delivery_log(warehouse: Warehouse) -> Table:
@@ -64,7 +64,7 @@ def ingest_latest(archives: DataFrame, warehouse: Warehouse) -> None:
     logged = log.read(missing_ok=True)
     log.append(offered.select(*logged.columns).distinct().join(logged, key, "left_anti"))
     winners = offered.join(deliveries.latest_deliveries(log.read()), key, "left_semi")
-    _land(archives, winners, warehouse)
+    _land(archives, winners, warehouse, _PAIR_MONTH)
 
 
 def landed_deliveries(warehouse: Warehouse) -> DataFrame:

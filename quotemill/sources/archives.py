@@ -123,6 +123,7 @@ def _wanted_blocks(batch: pa.RecordBatch) -> Iterator[dict]:
                     for block in _blocks(archive, member):
                         yield {
                             "archive_id": row["archive_id"],
+                            "digest": row["digest"],
                             "file_name": member.filename,
                             "text": block.removesuffix(b"\n").decode(errors="replace"),
                         }
@@ -135,16 +136,16 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def unpack_members(archives: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The `text` of the `chosen` (archive_id, file_name) members, in blocks of whole lines.
+    """The `text` of the `chosen` (archive_id, digest, file_name) members, in blocks of whole lines.
 
     The archives must be readable. An empty member gives one empty block, so it can still replace
     an earlier delivery.
     """
-    wanted = chosen.groupBy("archive_id").agg(F.collect_set("file_name").alias("wanted"))
+    wanted = chosen.groupBy("archive_id", "digest").agg(F.collect_set("file_name").alias("wanted"))
     return (
         _on_all_cores(archives.select("archive_id", "content"))
         .join(broadcast_if_small(materialize(wanted)), "archive_id")
-        .mapInArrow(_unpack, "archive_id BIGINT, file_name STRING, text STRING")
+        .mapInArrow(_unpack, "archive_id BIGINT, digest STRING, file_name STRING, text STRING")
         .withColumns(file_names.pair_and_month(F.col("file_name")))
     )
 

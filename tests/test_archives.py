@@ -161,3 +161,9 @@ def test_a_member_of_many_blocks_keeps_every_line(spark, warehouse):
     ticks = read_tick_files(spark, warehouse.landing)
     totals = ticks.selectExpr("count(*)", "count(DISTINCT tick_time)", "sum(ask - bid)").first()
     assert tuple(totals) == (200_000,) * 3
+
+
+def test_archives_of_one_month_add_up_over_separate_runs(spark, warehouse):
+    for text in ("a,1,2", "b,1,2", "a,1,2"):
+        ingest.ingest_archives(archives(spark, zipped({JANUARY: text})), warehouse)
+    assert landed_times(warehouse) == {("a",): 1, ("b",): 1}
