@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quotemill import schemas
 from quotemill.operators import charts
 from quotemill.operators.deliveries import FIRST_MONTH, LAST_MONTH
+from quotemill.operators.strength import strength_map
 from quotemill.plans import backfill, ingest, resumable, serving
 from quotemill.queries import all_queries
 from quotemill.session import build_session
@@ -40,8 +41,8 @@ _OPTIONS = {
     "--catalog": dict(required=True, help="CSV file of the pairs to load"),
     "--rates": dict(required=True, help="CSV file of interest rates"),
     "--currencies": dict(required=True, help="CSV file of currency, country and map code"),
-    "--first-month": dict(default=FIRST_MONTH, metavar="yyyyMM"),
-    "--last-month": dict(default=LAST_MONTH, metavar="yyyyMM"),
+    "--first-month": dict(metavar="yyyyMM", help=f"default: {FIRST_MONTH} to load, any to publish"),
+    "--last-month": dict(metavar="yyyyMM", help=f"default: {LAST_MONTH} to load, any to publish"),
     "--latest-only": dict(action="store_true", help="let a newer download replace older ones"),
     "--url": dict(required=True, help="JDBC address of the database"),
     "--properties": dict(type=Path, help="JSON file of connection properties, such as credentials"),
@@ -74,30 +75,49 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
         arguments.ticks or warehouse.landing,
         arguments.rates,
         warehouse,
-        arguments.first_month,
-        arguments.last_month,
+        arguments.first_month or FIRST_MONTH,
+        arguments.last_month or LAST_MONTH,
     )
 
 
 def _resume(spark: SparkSession, arguments: Arguments) -> None:
-    """Load every tick file that no earlier run of this command finished."""
+    """Load every tick file that no earlier load finished."""
     warehouse = Warehouse(spark, arguments.warehouse)
     resumable.resume_backfill(arguments.ticks or warehouse.landing, warehouse)
 
 
-def _publish(spark: SparkSession, arguments: Arguments) -> None:
-    """Append months of the daily table to a database and replace its rates."""
-    warehouse = Warehouse(spark, arguments.warehouse)
+def _database(spark: SparkSession, arguments: Arguments) -> Database:
     properties = json.loads(arguments.properties.read_text()) if arguments.properties else {}
-    in_range = F.col("ym").between(arguments.first_month, arguments.last_month)
-    database = Database(spark, arguments.url, properties)
-    serving.publish(warehouse.daily.read().where(in_range), warehouse.rates.read(), database)
+    return Database(spark, arguments.url, properties)
+
+
+def _daily_table(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    if arguments.warehouse:
+        return serving.served_daily(Warehouse(spark, arguments.warehouse))
+    return serving.published_daily(_database(spark, arguments))
+
+
+def _rate_table(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    if arguments.warehouse:
+        return Warehouse(spark, arguments.warehouse).rates.read()
+    return serving.published_rates(_database(spark, arguments))
+
+
+def _publish(spark: SparkSession, arguments: Arguments) -> None:
+    """Append the served days, or those of some months, to a database and replace its rates."""
+    daily, month = _daily_table(spark, arguments), F.date_format("date", "yyyyMM")
+    if arguments.first_month:
+        daily = daily.where(month >= arguments.first_month)
+    if arguments.last_month:
+        daily = daily.where(month <= arguments.last_month)
+    serving.publish(daily, _rate_table(spark, arguments), _database(spark, arguments))
 
 
 def _map(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Show how far each currency moved against an anchor country's."""
-    maps = backfill.stored_strength_map(
-        Warehouse(spark, arguments.warehouse),
+    maps = strength_map(
+        _daily_table(spark, arguments),
+        _rate_table(spark, arguments),
         read_currencies(spark, arguments.currencies),
         window=arguments.between,
         rate_key=arguments.rate_key,
@@ -107,14 +127,14 @@ def _map(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _prices(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Show the daily bid and ask lines of some pairs."""
-    daily = Warehouse(spark, arguments.warehouse).daily.read()
+    daily = _daily_table(spark, arguments)
     lines = charts.price_lines(charts.price_series(daily, arguments.pairs))
     return charts.trailing_ranges(lines, [arguments.preset], end=charts.last_date(daily))
 
 
 def _rates(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Show the interest rates of both countries of some pairs."""
-    rates = Warehouse(spark, arguments.warehouse).rates.read()
+    rates = _rate_table(spark, arguments)
     pairs = spark.createDataFrame([(pair,) for pair in set(arguments.pairs)], schemas.PAIR_CATALOG)
     lines = charts.rate_lines(pairs, rates, read_currencies(spark, arguments.currencies))
     return charts.trailing_ranges(lines, [arguments.preset], end=charts.last_date(rates))
@@ -140,14 +160,17 @@ def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return all_queries()[arguments.name](spark, arguments.data)
 
 
+# Of options joined by a bar, exactly one must be given.
+_SOURCE = "--warehouse|--url --properties"
+
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None], str]] = {
     "ingest": (_ingest, "--warehouse --archives --latest-only"),
     "backfill": (_backfill, "--warehouse --catalog --rates --ticks --first-month --last-month"),
     "resume": (_resume, "--warehouse --ticks"),
     "publish": (_publish, "--warehouse --url --properties --first-month --last-month"),
-    "map": (_map, "--warehouse --currencies --anchor --between --rate-key --output"),
-    "prices": (_prices, "--warehouse --pairs --preset --output"),
-    "rates": (_rates, "--warehouse --currencies --pairs --preset --output"),
+    "map": (_map, f"{_SOURCE} --currencies --anchor --between --rate-key --output"),
+    "prices": (_prices, f"{_SOURCE} --pairs --preset --output"),
+    "rates": (_rates, f"{_SOURCE} --currencies --pairs --preset --output"),
     "stream": (_stream, "job --warehouse --inbox --parquet --every"),
     "query": (_query, "name --data --output"),
 }
@@ -160,7 +183,12 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options.split():
-            command.add_argument(option, **_OPTIONS[option])
+            if "|" in option:
+                choice = command.add_mutually_exclusive_group(required=True)
+                for alternative in option.split("|"):
+                    choice.add_argument(alternative, help=_OPTIONS[alternative]["help"])
+            else:
+                command.add_argument(option, **_OPTIONS[option])
     return parser
 
 

@@ -8,10 +8,11 @@ from quotemill.operators.ticks import clean_ticks
 
 
 def session_pieces(ticks: DataFrame, max_pause: int) -> DataFrame:
-    """Clean ticks folded into slots of `max_pause` ms, inside which no session can end."""
+    """Clean ticks folded by `day` into slots of `max_pause` ms, in which no session can end."""
+    day, slot = (clock.slot_of(F.col("millis"), length) for length in (clock.DAY, max_pause))
     return (
         clean_ticks(ticks)
-        .groupBy("pair", clock.slot_of(F.col("millis"), max_pause).alias("slot"))
+        .groupBy("pair", day.alias("day"), slot.alias("slot"))
         .agg(
             F.min("millis").alias("first"),
             F.max("millis").alias("last"),
@@ -23,7 +24,8 @@ def session_pieces(ticks: DataFrame, max_pause: int) -> DataFrame:
     )
 
 
-def _join_within_day(pieces: DataFrame, max_pause: int) -> DataFrame:
+def join_within_days(pieces: DataFrame, max_pause: int) -> DataFrame:
+    """Merge the pieces of a pair and `day` that overlap or are at most `max_pause` ms apart."""
     in_order = Window.partitionBy("day", "pair").orderBy("first")
     reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     folds = {"first": F.min, "last": F.max, "ticks": F.sum, "min_bid": F.min, "max_ask": F.max}
@@ -36,21 +38,12 @@ def _join_within_day(pieces: DataFrame, max_pause: int) -> DataFrame:
     )
 
 
-def join_sessions(pieces: DataFrame, max_pause: int) -> DataFrame:
-    """Merge the pieces or sessions of a pair that overlap or are at most `max_pause` ms apart.
+def join_across_midnight(daily: DataFrame, max_pause: int) -> DataFrame:
+    """Whole sessions from those of `join_within_days`.
 
-    They are cut at midnight and merged day by day. Only those near a midnight, two a day at most,
-    then lose their day and are merged across the pair's whole history.
+    Only those near a midnight, two a day at most, are merged across the pair's whole history.
     """
     first, last, midnight = F.col("first"), F.col("last"), F.col("day") * clock.DAY
-    days = F.sequence(clock.slot_of(first, clock.DAY), clock.slot_of(last, clock.DAY))
-    cut = pieces.withColumn("day", F.explode(days)).withColumns(
-        {
-            "first": F.greatest(first, midnight),
-            "last": F.least(last, midnight + clock.DAY),
-            "ticks": F.when(first >= midnight, F.col("ticks")).otherwise(0),
-        }
-    )
     is_whole = (first - midnight > max_pause) & (midnight + clock.DAY - last > max_pause)
-    daily = _join_within_day(cut, max_pause).withColumn("day", F.when(is_whole, F.col("day")))
-    return _join_within_day(daily, max_pause).drop("day")
+    undated = daily.withColumn("day", F.when(is_whole, F.col("day")))
+    return join_within_days(undated, max_pause).drop("day")

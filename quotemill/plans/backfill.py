@@ -1,49 +1,70 @@
 """The main batch load: monthly tick files to the daily table, and the rate file to the rate table.
 
-All files of a load are read in one scan, reduced in one aggregation and stored in one write.
+All files of a load are read in one scan and reduced in one aggregation. The days are stored
+by pair and month, and then handed to the serving copy, from which all questions are answered.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.cluster import collect_bounded, materialize
-from quotemill.operators.daily import daily_stats
-from quotemill.operators.deliveries import FIRST_MONTH, LAST_MONTH, expected_files
+from quotemill.cluster import materialize
+from quotemill.functions.file_names import tick_file_name
+from quotemill.operators.daily import daily_totals, quote_stats
+from quotemill.operators.deliveries import FIRST_MONTH, LAST_MONTH, expected_files, month_codes
 from quotemill.operators.rates import normalize_rates
 from quotemill.operators.strength import strength_map
+from quotemill.plans import serving
 from quotemill.plans.ingest import ingest_archives
 from quotemill.sources.csv_files import list_tick_files, read_rate_file, read_tick_files
 from quotemill.sources.tables import Warehouse
 
-# A load has one file per pair and month: enough for a thousand pairs over forty years.
-FILE_LIMIT = 500_000
+_PAIR_MONTH = ["pair", "ym"]
 
 
-def load_ticks(ticks: DataFrame, warehouse: Warehouse, load_no: int = 1) -> None:
-    """Store the daily statistics of whole monthly files, replacing just those pair-months.
+def load_ticks(
+    ticks: DataFrame, warehouse: Warehouse, load_no: int = 1, files: DataFrame | None = None
+) -> None:
+    """Store and serve the days of whole monthly files, replacing just those pair-months.
 
     A tick dated outside its file's month stays with its file, so a partition depends on one file.
+    Pair-months that are among the `files` but have no ticks are emptied.
     """
-    daily = daily_stats(ticks, keys=("pair", "ym"))
-    warehouse.daily.replace_partitions(daily.withColumn("load_no", F.lit(load_no)))
+    totals = materialize(daily_totals(ticks, _PAIR_MONTH))
+    if files is not None:
+        blank = files.select(*_PAIR_MONTH).join(totals, _PAIR_MONTH, "left_anti")
+        totals = totals.unionByName(blank.withColumn("ticks", F.lit(0)), allowMissingColumns=True)
+    shown = F.when(F.col("ticks") > 0, load_no).alias("load_no")
+    warehouse.daily.replace_partitions(totals.select(*_PAIR_MONTH, "date", *quote_stats(), shown))
+    serving.replace_files(totals, warehouse, load_no)
 
 
 def load_tick_files(
-    manifest: DataFrame, tick_folder: str, warehouse: Warehouse, load_no: int = 1
+    catalog: DataFrame,
+    tick_folder: str,
+    warehouse: Warehouse,
+    first_month: str = FIRST_MONTH,
+    last_month: str = LAST_MONTH,
+    load_no: int = 1,
 ) -> None:
-    """Load the manifest's files. Those that are absent are reported as `missing_files`.
+    """Load the catalog's files of some months. Absent ones are reported as `missing_files`.
 
-    Files that the manifest does not name are never opened. Any other problem fails the load.
+    Files of other pairs or months are never opened, and are reported as `unexpected_files`. Any
+    other problem fails the load.
     """
-    spark = warehouse.spark
+    spark, name, pair, ym = warehouse.spark, F.col("file_name"), F.col("pair"), F.col("ym")
+    manifest = expected_files(catalog, first_month, last_month)
     present = list_tick_files(spark, tick_folder)
-    matched = materialize(manifest.join(present, F.col("csv_name") == F.col("file_name"), "left"))
-    missing = matched.where(F.col("file_name").isNull()).select(*manifest.columns)
-    warehouse.report("missing_files", missing)
+    matched = materialize(manifest.join(present, F.col("csv_name") == name, "full"))
+    warehouse.report("missing_files", matched.where(name.isNull()).select(*manifest.columns))
+    warehouse.report("unexpected_files", matched.where(F.isnull("csv_name")).select(name))
 
-    found = collect_bounded(matched.select("file_name").dropna(), FILE_LIMIT, "files in one load")
-    is_expected = F.col("file_name").isin([name for (name,) in found])
-    load_ticks(read_tick_files(spark, tick_folder).where(is_expected), warehouse, load_no)
+    found = matched.where(F.col("csv_name") == name)
+    is_expected = (
+        pair.isin(found.agg(F.collect_set(pair)).first()[0])
+        & ym.isin(month_codes(first_month, last_month))
+        & (name == tick_file_name(pair, ym))
+    )
+    load_ticks(read_tick_files(spark, tick_folder).where(is_expected), warehouse, load_no, found)
 
 
 def load_rates(raw_rates: DataFrame, warehouse: Warehouse) -> None:
@@ -66,8 +87,7 @@ def backfill(
     load_no: int = 1,
 ) -> None:
     """Load the catalog's tick files of some months, then refresh the rates. Safe to rerun."""
-    manifest = expected_files(catalog, first_month, last_month)
-    load_tick_files(manifest, tick_folder, warehouse, load_no)
+    load_tick_files(catalog, tick_folder, warehouse, first_month, last_month, load_no)
     refresh_rates(rate_file, warehouse)
 
 
@@ -79,14 +99,8 @@ def backfill_from_archives(
     last_month: str = LAST_MONTH,
 ) -> None:
     """Ingestion and the load as one job: zip archives to landed files to the daily table."""
-    manifest = expected_files(catalog, first_month, last_month)
-    ingest_archives(archives, warehouse, manifest)
-    load_tick_files(manifest, warehouse.landing, warehouse)
-
-
-def stored_strength_map(warehouse: Warehouse, currencies: DataFrame, **options) -> DataFrame:
-    """`strength_map` of the warehouse's daily and rate tables."""
-    return strength_map(warehouse.daily.read(), warehouse.rates.read(), currencies, **options)
+    ingest_archives(archives, warehouse, expected_files(catalog, first_month, last_month))
+    load_tick_files(catalog, warehouse.landing, warehouse, first_month, last_month)
 
 
 def files_to_map(
@@ -96,6 +110,9 @@ def files_to_map(
     rate_file: str,
     warehouse: Warehouse,
 ) -> DataFrame:
-    """The whole product in one run: a full `backfill`, then every anchor's strength map."""
+    """The whole product in one run: a full `backfill`, then every anchor's strength map.
+
+    The map is that of the files as delivered: of two that hold a day, the larger mean counts.
+    """
     backfill(catalog, tick_folder, rate_file, warehouse)
-    return stored_strength_map(warehouse, currencies)
+    return strength_map(warehouse.daily.read(), warehouse.rates.read(), currencies)

@@ -1,83 +1,61 @@
 """A backfill that can stop at any moment and go on where it left off.
 
-Files load in steps. A step first replaces its pair-months in the daily table and only then adds
-its files to the load record. A stop in between leaves files that are written but not recorded:
-`finished_daily` hides them, and the next run writes them again.
+Files load in steps. A step ends with one merge into the serving copy, which both shows its days to
+readers and records its files as finished. Whatever a stopped step wrote before that is seen by no
+one, and the next run writes it again.
 """
 
-from itertools import batched, islice
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.cluster import collect_bounded, materialize
+from quotemill.cluster import materialize
 from quotemill.functions import file_names
-from quotemill.operators.daily import daily_totals, quote_stats
-from quotemill.plans.backfill import FILE_LIMIT
+from quotemill.plans import serving
+from quotemill.plans.backfill import load_ticks
 from quotemill.sources.csv_files import list_tick_files, read_tick_files
-from quotemill.sources.tables import Table, Warehouse
+from quotemill.sources.tables import Warehouse
 
 _PAIR_MONTH = ["pair", "ym"]
 
 
-def load_record(warehouse: Warehouse) -> Table:
-    """One row per finished file: its number of ticks, and the run that finished it."""
-    return warehouse.table("load_record", "pair STRING, ym STRING, ticks BIGINT, run_no INT")
-
-
 def pending_files(tick_folder: str, warehouse: Warehouse) -> DataFrame:
-    """The folder's well-named tick files that no run has finished."""
+    """The folder's well-named tick files that no load has finished."""
     name = F.col("file_name")
     return (
         list_tick_files(warehouse.spark, tick_folder)
         .where(file_names.is_tick_file_name(name))
         .withColumns(file_names.pair_and_month(name))
-        .join(load_record(warehouse).read(missing_ok=True), _PAIR_MONTH, "left_anti")
-    )
-
-
-def _load_step(files: DataFrame, ticks: DataFrame, warehouse: Warehouse, run_no: int) -> None:
-    totals = materialize(daily_totals(ticks, _PAIR_MONTH))
-    warehouse.daily.replace_partitions(
-        totals.select(*_PAIR_MONTH, "date", *quote_stats(), F.lit(run_no).alias("load_no"))
+        .join(serving.loaded_files(warehouse), _PAIR_MONTH, "left_anti")
     )
-    counts = totals.groupBy(*_PAIR_MONTH).agg(F.sum("ticks").alias("ticks"))
-    finished = files.join(counts, _PAIR_MONTH, "left").fillna({"ticks": 0})
-    load_record(warehouse).append(finished.withColumn("run_no", F.lit(run_no)))
 
 
 def resume_backfill(
     tick_folder: str, warehouse: Warehouse, files_per_step: int = 1_000, steps: int | None = None
 ) -> int:
-    """Load the files that are still pending, and return the number of this run.
+    """Load the files that are still pending, oldest first, and return the number of this run.
 
     With `steps`, the run ends after that many and leaves the rest to a later run.
     """
-    record = load_record(warehouse).read(missing_ok=True)
-    run_no = (record.agg(F.max("run_no")).first()[0] or 0) + 1
-    pending = materialize(pending_files(tick_folder, warehouse).orderBy("ym", "pair"))
+    run_no = (serving.loaded_files(warehouse).agg(F.max("load_no")).first()[0] or 0) + 1
+    left = pending = materialize(pending_files(tick_folder, warehouse))
     ticks = read_tick_files(warehouse.spark, tick_folder)
-
-    names = [row["file_name"] for row in collect_bounded(pending, FILE_LIMIT, "pending files")]
-    for step in islice(batched(names, files_per_step), steps):
-        in_step = F.col("file_name").isin(*step)
-        _load_step(pending.where(in_step), ticks.where(in_step), warehouse, run_no)
+    for _ in islice(count(), steps):
+        if not (step := left.orderBy("ym", "pair").take(files_per_step)):
+            break
+        in_step = F.col("file_name").isin([file["file_name"] for file in step])
+        load_ticks(ticks.where(in_step), warehouse, run_no, files=pending.where(in_step))
+        left = pending.where(F.concat("ym", "pair") > step[-1]["ym"] + step[-1]["pair"])
     return run_no
 
 
-def finished_daily(warehouse: Warehouse) -> DataFrame:
-    """The daily table without anything that a stopped run left behind."""
-    record = load_record(warehouse).read(missing_ok=True)
-    return warehouse.daily.read(missing_ok=True).join(record, _PAIR_MONTH, "left_semi")
-
-
 def load_progress(warehouse: Warehouse) -> DataFrame:
-    """The load record, with each file's number of `daily_rows` as counted in the daily table."""
-    stored = finished_daily(warehouse).groupBy(*_PAIR_MONTH).agg(F.count("*").alias("daily_rows"))
+    """Each finished file's `ticks`, its `daily_rows` in the daily table, and its `run_no`."""
+    stored = warehouse.daily.read(missing_ok=True).groupBy(*_PAIR_MONTH).count()
+    daily_rows = F.zeroifnull("count").alias("daily_rows")
     return (
-        load_record(warehouse)
-        .read(missing_ok=True)
+        serving.loaded_files(warehouse)
         .join(stored, _PAIR_MONTH, "left")
-        .fillna({"daily_rows": 0})
-        .select(*_PAIR_MONTH, "ticks", "daily_rows", "run_no")
+        .select(*_PAIR_MONTH, "ticks", daily_rows, F.col("load_no").alias("run_no"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators import daily
 from quotemill.operators.rates import monthly_rates, normalize_rates
+from quotemill.plans import serving
 from quotemill.plans.backfill import load_ticks
 from quotemill.sources.tables import Table, Warehouse
 
@@ -21,38 +22,19 @@ def is_late() -> Column:
     return F.substring("tick_time", 1, 6) != F.col("ym")
 
 
-def _day_totals(warehouse: Warehouse) -> Table:
-    schema = f"pair STRING, date DATE, {daily.TOTALS_SCHEMA}, late_ticks BIGINT, year INT"
-    return warehouse.table("day_totals", schema, partition_by=["year"], sort_by=["pair", "date"])
-
-
 def merge_ticks(ticks: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
     """Add a batch of ticks to the days they happened on, whatever file they came in.
 
     Days are stored as sums and counts, so the result equals a full recomputation without reading
     earlier ticks again. A `batch_id` is merged only once. Undated ticks are ignored.
     """
-    late = F.date_format("date", "yyyyMM") != F.col("ym")
-    changes = (
-        daily.dated_totals(ticks, keys=("pair", "ym"))
-        .withColumns(
-            {"late_ticks": F.when(late, F.col("ticks")).otherwise(0), "year": F.year("date")}
-        )
-        .drop("ym")
-    )
-
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(new)
-            .groupBy("pair", "date", "year")
-            .agg(*daily.combined_totals(), F.sum("late_ticks").alias("late_ticks"))
-        )
-
-    _day_totals(warehouse).merge(batch_id, changes, add_up)
+    totals = daily.dated_totals(ticks, keys=("pair", "ym"))
+    serving.add_totals(totals, warehouse, serving.MERGES, batch_id)
 
 
 def merged_days(warehouse: Warehouse) -> DataFrame:
-    """The days of `merge_ticks`, and whether late ticks 'updated', 'inserted' or 'kept' each."""
+    """The served days, and whether late ticks 'updated', 'inserted' or 'kept' each."""
+    if_late = F.when(F.date_format("date", "yyyyMM") != F.col("ym"), F.col("ticks")).otherwise(0)
     late_ticks = F.col("late_ticks")
     action = (
         F.when(late_ticks == 0, "kept")
@@ -60,8 +42,11 @@ def merged_days(warehouse: Warehouse) -> DataFrame:
         .otherwise("updated")
     )
     return (
-        _day_totals(warehouse)
-        .read()
+        serving.serving_copy(warehouse)
+        .read_merged()
+        .dropna(subset="date")
+        .groupBy("pair", "date")
+        .agg(*daily.combined_totals(), F.sum(if_late).alias("late_ticks"))
         .select("pair", "date", "ticks", late_ticks, *daily.quote_stats(), action.alias("action"))
     )
 

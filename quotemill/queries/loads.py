@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.cluster import materialize, new_work_folder
 from quotemill.operators import deliveries
-from quotemill.operators.daily import daily_stats
+from quotemill.operators.daily import daily_stats, daily_totals
 from quotemill.operators.ticks import dated_ticks
 from quotemill.plans import backfill, curation, ingest, serving, updates
 from quotemill.queries.sql import COMMON, STATS
@@ -126,9 +126,9 @@ FROM clean GROUP BY ALL"""
 def pair_partitioned_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the serving copy of the daily table, and fetch the default pair's history from it."""
     warehouse = Warehouse.scratch(spark)
-    daily = materialize(daily_stats(read_dataset(spark, data_dir, "ticks")))
-    serving.serving_copy(warehouse).overwrite(daily)
-    (default_pair,) = daily.agg(F.min("pair")).first()
+    totals = materialize(daily_totals(read_dataset(spark, data_dir, "ticks"), ("pair", "ym")))
+    serving.serving_copy(warehouse).overwrite(serving.from_source(totals, serving.FILES, 1))
+    (default_pair,) = totals.agg(F.min("pair")).first()
     return serving.pair_history(warehouse, default_pair)
 
 

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 from urllib.parse import quote
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.cluster import collect_bounded, materialize, new_work_folder
+from quotemill.cluster import materialize, new_work_folder
 from quotemill.sources.storage import (
     StoragePath,
     balanced_writer,
@@ -24,18 +24,30 @@ logger = logging.getLogger(__name__)
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-_PARTITION_LIMIT = 100_000
+# Up to this many partitions are opened by name; more are found by listing the whole table.
+_NAMED_PARTITIONS = 10_000
+
+
+def _by_partitions(rows: DataFrame, of: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join on partition columns, in which nulls are equal."""
+    others = of.select(F.struct(*columns).alias("other")).distinct()
+    return rows.join(others, F.struct(*columns) == F.col("other"), how)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files, split by `partition_by` and sorted by `sort_by` within files."""
+    """A folder of Parquet files, split by `partition_by` and sorted by `sort_by` within files.
+
+    Rows for which the SQL condition `shown` does not hold are placeholders that no reader sees.
+    Writing one is how a partition is replaced by nothing.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    shown: str = "true"
 
     def _at(self, name: str) -> StoragePath:
         return StoragePath(self.spark, f"{self.path}/{name}")
@@ -45,7 +57,7 @@ class Table:
             reader = self.spark.read.schema(self.schema).option("basePath", self.path)
             stored = schemas.conform(reader.parquet(*folders), self.schema)
         # A folder name cannot tell an empty code from a null one, and codes are never null.
-        return stored.fillna("", list(self.partition_by))
+        return stored.where(self.shown).fillna("", list(self.partition_by))
 
     def read(self, missing_ok: bool = False) -> DataFrame:
         """All rows. A table that was never written is an error, or empty with `missing_ok`."""
@@ -62,7 +74,9 @@ class Table:
             return self.read(missing_ok=True)
         column = self.partition_by[0]
         values = rows.select(column).distinct().select(F.col(column).cast("string"))
-        found = collect_bounded(values, _PARTITION_LIMIT, "partitions")
+        found = values.take(_NAMED_PARTITIONS + 1)
+        if len(found) > _NAMED_PARTITIONS:
+            return _by_partitions(self.read(), rows, [column], "left_semi")
         names = {partition_folder(column, value) for (value,) in found}
         folders = [f"{self.path}/{name}" for name in names if self._at(name).exists()]
         return self._scan(*folders) if folders else schemas.empty_frame(self.spark, self.schema)
@@ -84,10 +98,23 @@ class Table:
         with self._writer(rows) as writer:
             writer.mode("append").parquet(self.path)
 
+    def _unpublished(self, change: str) -> DataFrame | None:
+        """The rows of a merge that is fully staged, but perhaps not yet in place."""
+        if self._at(f"_staged/{change}/_WHOLE").exists() and not self._is_merged(change):
+            return self.spark.read.schema(self.schema).parquet(f"{self.path}/_staged/{change}")
+        return None
+
+    def read_merged(self, missing_ok: bool = False) -> DataFrame:
+        """Like `read`, but a merge that was interrupted shows either whole or not at all."""
+        rows = self.read(missing_ok)
+        for change in self._at("_staged").children():
+            if (staged := self._unpublished(change)) is not None:
+                rows = _by_partitions(rows, staged, self.partition_by, "left_anti").union(staged)
+        return rows
+
     def _publish(self, change: str) -> None:
         """Put the rows of a fully staged merge in place, unless that has been done."""
-        if self._at(f"_staged/{change}/_WHOLE").exists() and not self._is_merged(change):
-            staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/_staged/{change}")
+        if (staged := self._unpublished(change)) is not None:
             self.replace_partitions(staged)
             self._at(f"_merged/{change}").touch()
 
@@ -153,7 +180,8 @@ class Warehouse:
     def daily(self) -> Table:
         """Daily statistics per monthly file, with the number of the load that wrote them."""
         schema = f"pair STRING, ym STRING, date DATE, {schemas.QUOTE_STATS}, load_no INT"
-        return self.table("daily", schema, partition_by=("pair", "ym"), sort_by=("date",))
+        table = self.table("daily", schema, partition_by=("pair", "ym"), sort_by=("date",))
+        return replace(table, shown="load_no IS NOT NULL")
 
     @property
     def rates(self) -> Table:

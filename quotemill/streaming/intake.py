@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quotemill.cluster import materialize
+from quotemill.cluster import broadcast_if_small, materialize
 from quotemill.functions import clock
 from quotemill.operators import deliveries
 from quotemill.operators.ticks import distinct_quotes
@@ -33,7 +33,7 @@ def unique_ticks_job(
     """Append each clean tick the first time it is seen.
 
     `dropDuplicates` would keep every tick in the state store for ever. The table already holds
-    them, so a batch is checked against the periods of it that its ticks fall in.
+    them, so a batch is checked against the stored ticks of its own pairs and minutes.
     """
 
     def apply(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
@@ -43,7 +43,14 @@ def unique_ticks_job(
             .withColumn("quoted_at", clock.timestamp_of(millis))
             .select(*_TICK_KEY, period_start(clock.date_of(millis), period).alias("period"))
         )
-        seen = table.read_partitions_of(arrived).where(F.col("batch") < batch_id)
+        minute = (60 * F.hour("quoted_at") + F.minute("quoted_at")).alias("minute")
+        minutes = materialize(arrived.select("pair", "period", minute).distinct())
+        seen = (
+            table.read_partitions_of(minutes)
+            .where(F.col("batch") < batch_id)
+            .select("*", minute)
+            .join(broadcast_if_small(minutes), minutes.columns, "left_semi")
+        )
         new = arrived.join(seen, _TICK_KEY, "left_anti")
         table.replace_partitions(new.withColumn("batch", F.lit(batch_id)))
 

@@ -4,38 +4,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quotemill import schemas
 from quotemill.functions import clock, prices
 from quotemill.operators.currencies import with_countries
-from quotemill.operators.daily import quote_stats, tick_totals
-from quotemill.operators.sessions import join_sessions, session_pieces
-from quotemill.operators.ticks import clean_ticks, dated_ticks, slot_closes
+from quotemill.operators.daily import daily_totals
+from quotemill.operators.sessions import join_across_midnight, join_within_days, session_pieces
+from quotemill.operators.ticks import clean_ticks, slot_closes
+from quotemill.plans import serving
 from quotemill.sources.tables import Table, Warehouse
 from quotemill.streaming.runtime import for_each_batch
 
 
-def _live_daily(warehouse: Warehouse) -> Table:
-    schema = f"pair STRING, date DATE, ticks BIGINT, {schemas.QUOTE_STATS}, year INT"
-    return warehouse.table("live_daily", schema, partition_by=["year"], sort_by=["pair", "date"])
-
-
 def daily_stats_job(ticks: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Upsert the days that each batch changed."""
-    days = (
-        dated_ticks(ticks)
-        .groupBy("pair", "date")
-        .agg(*tick_totals())
-        .select("pair", "date", "ticks", *quote_stats(), F.year("date").alias("year"))
-    )
+    """Add each batch to the served days that it changes, on top of what files gave them."""
 
-    def apply(changed: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-        _live_daily(warehouse).upsert(batch_id, changed, key=["pair", "date"])
+    def apply(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+        serving.add_totals(daily_totals(batch, ("pair", "ym")), warehouse, serving.STREAM, batch_id)
 
-    return for_each_batch(days, warehouse, "live_daily", apply)
+    return for_each_batch(ticks, warehouse, "daily", apply)
 
 
 def read_daily_stats(warehouse: Warehouse) -> DataFrame:
-    return _live_daily(warehouse).read(missing_ok=True).drop("year")
+    return serving.served_daily(warehouse, missing_ok=True)
 
 
 def _board(warehouse: Warehouse) -> Table:
@@ -133,8 +122,11 @@ def read_move_alerts(warehouse: Warehouse) -> DataFrame:
 
 
 def _sessions(warehouse: Warehouse) -> Table:
-    schema = "pair STRING, first BIGINT, last BIGINT, ticks BIGINT, min_bid FLOAT, max_ask FLOAT"
-    return warehouse.table("sessions", schema, partition_by=["pair"], sort_by=["first"])
+    schema = (
+        "pair STRING, first BIGINT, last BIGINT, ticks BIGINT, min_bid FLOAT, max_ask FLOAT, "
+        "max_pause BIGINT, day BIGINT"
+    )
+    return warehouse.table("sessions", schema, partition_by=["day"], sort_by=["pair", "first"])
 
 
 def sessions_job(
@@ -143,22 +135,24 @@ def sessions_job(
     """Group each pair's ticks into bursts with no pause above `max_pause` ms.
 
     Spark's session windows would need a watermark, or else emit every session in every batch.
-    Merging into the stored sessions lets a tick of any age join two of them into one.
+    Merging into the stored sessions lets a tick of any age join two of them into one. Sessions are
+    stored by day and joined across midnight when read, so a batch touches only its own days.
     """
 
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        joined = join_within_days(stored.drop("max_pause").unionByName(new), max_pause)
+        return joined.withColumn("max_pause", F.lit(max_pause))
+
     def apply(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-        _sessions(warehouse).merge(
-            batch_id,
-            session_pieces(batch, max_pause),
-            lambda stored, new: join_sessions(stored.unionByName(new), max_pause),
-        )
+        _sessions(warehouse).merge(batch_id, session_pieces(batch, max_pause), combine)
 
     return for_each_batch(ticks, warehouse, "sessions", apply)
 
 
 def read_sessions(warehouse: Warehouse) -> DataFrame:
-    sessions = _sessions(warehouse).read(missing_ok=True)
-    return sessions.select(
+    stored = _sessions(warehouse).read_merged(missing_ok=True)
+    (max_pause,) = stored.select("max_pause").first() or [0]
+    return join_across_midnight(stored, max_pause).select(
         "pair",
         clock.timestamp_of(F.col("first")).alias("session_start"),
         clock.timestamp_of(F.col("last")).alias("session_end"),

@@ -9,6 +9,7 @@ import pytest
 
 from quotemill import schemas
 from quotemill.cli import main
+from quotemill.plans.backfill import refresh_rates
 from quotemill.plans.resumable import load_progress
 from quotemill.plans.serving import published_daily
 from quotemill.sources.database import Database
@@ -69,6 +70,35 @@ def test_months_are_published(spark, home):
     assert rows_of(published_daily(Database(spark, url)).select("avg_ask")) == {(3,): 1}
 
 
+def test_loaded_late_and_streamed_ticks_all_reach_charts_map_and_database(spark, home, tmp_path):
+    def answer(*arguments):
+        output = f"{tmp_path}/{uuid.uuid4().hex}"
+        main([*" ".join(arguments).split(), "--output", output])
+        return rows_of(spark.read.parquet(output))
+
+    files = {
+        ("ticks", "202101"): "20210101 1,1,2\n20210131 1,1,2\n20210131 2,1,2",
+        ("ticks", "202102"): "20210131 3,1,2",
+        ("inbox", "202103"): "20210131 4,1,6",
+    }
+    for (folder, ym), text in files.items():
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / csv_name("AAABBB", ym)).write_text(text)
+    refresh_rates(f"{home}/rates.csv", Warehouse(spark, f"{tmp_path}/warehouse"))
+    database = f"--url jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    run(tmp_path, "resume --ticks {home}/ticks")
+    run(tmp_path, "stream daily --inbox {home}/inbox")
+    run(tmp_path, f"publish {database}")
+
+    january = f"--currencies {home}/currencies.csv --between 2021-01-01 2021-01-31"
+    for source in (f"--warehouse {tmp_path}/warehouse", database):
+        assert answer("prices --pairs AAABBB", source) == Counter(
+            ("All", "AAABBB", f"AAABBB {side}", date(2021, 1, day), price)
+            for side, day, price in [("Bid", 1, 1), ("Ask", 1, 2), ("Bid", 31, 1), ("Ask", 31, 3)]
+        )
+        assert ("BBL", "AAABBB", "AAL", 50, "AAL", None) in answer("map", january, source)
+
+
 def test_landed_files_can_be_loaded_resumably(spark, home):
     run(home, "resume")
     assert load_progress(Warehouse(spark, f"{home}/warehouse")).count() == 2
@@ -85,7 +115,7 @@ def test_arriving_tick_files_are_each_counted_once(spark, home, tmp_path):
     for ym in ("202001", "202002"):
         (tmp_path / csv_name("AAABBB", ym)).write_text("20200131 100000000,1,2,0\r\n")
         run(home, f"stream daily --inbox {tmp_path}")
-    days = read_daily_stats(Warehouse(spark, f"{home}/warehouse"))
+    days = read_daily_stats(Warehouse(spark, f"{home}/warehouse")).where("date = '2020-01-31'")
     assert rows_of(days.select("pair", "ticks", "avg_ask")) == {("AAABBB", 2, 2): 1}
 
 

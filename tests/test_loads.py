@@ -60,6 +60,37 @@ def test_a_backfill_loads_expected_files_and_reports_missing_ones(
         )
         assert rows_of(warehouse.rates.read()) == {("AAL", 1.5, date(2020, 1, 1)): 1}
         assert rows_of(warehouse.read_report("missing_files").select("ym")) == {("202004",): 1}
+        unexpected = rows_of(warehouse.read_report("unexpected_files"))
+        assert len(unexpected) == 3 and (csv_name("AAABBB", "202001"),) in unexpected
+
+
+def test_reloading_a_file_that_is_now_blank_clears_its_month_but_not_merged_ticks(
+    spark, catalog, tick_folder, warehouse
+):
+    (tick_folder / f"{csv_name('AAABBB', '202002')}.gz").write_text("opening this would fail")
+    backfill.load_tick_files(catalog, str(tick_folder), warehouse, "202002", "202002")
+    updates.merge_ticks(ticks_frame(spark, [tick("AAABBB", "2020-02-02", 7, 8)]), warehouse, "late")
+    (tick_folder / csv_name("AAABBB", "202002")).write_text("\n")
+    backfill.load_tick_files(catalog, str(tick_folder), warehouse, "202002", "202002", load_no=2)
+    assert warehouse.daily.read().isEmpty()
+    assert rows_of(serving.served_daily(warehouse).select("ticks", "avg_ask")) == {(1, 8): 1}
+
+
+def test_files_become_a_map(spark, catalog, tick_folder, rate_file, warehouse):
+    for ym, ask in (("201709", 2), ("202001", 2.5)):
+        (tick_folder / csv_name("AAABBB", ym)).write_text(f"{ym}01 1,1,{ask},0\n")
+    months = enumerate(month_codes("201709", "202002"))
+    rate_file.write_text("header\n" + "".join(f"AAL,,,,M,{m[:4]}-{m[4:]},{n}\n" for n, m in months))
+    currencies = frame(spark, schemas.CURRENCIES, [("AAA", "AAL", "AAL"), ("BBB", "BBL", "BBL")])
+    maps = backfill.files_to_map(catalog, currencies, str(tick_folder), str(rate_file), warehouse)
+    assert rows_of(maps.select("anchor", "country", "percent_change", "interest_rate")) == Counter(
+        [
+            ("AAL", "AAL", 0, 28),
+            ("AAL", "BBL", -25, None),
+            ("BBL", "BBL", 0, None),
+            ("BBL", "AAL", 25, 28),
+        ]
+    )
 
 
 def test_a_reload_replaces_its_months_and_leaves_the_others_files_alone(
@@ -80,10 +111,12 @@ def test_any_error_but_a_missing_tick_file_fails_the_backfill(catalog, tick_fold
 
 
 def test_a_backfill_that_died_between_writing_and_recording_resumes(tick_folder, warehouse):
-    with interrupted_after(Table, "replace_partitions", call_no=2), pytest.raises(Interrupted):
+    with interrupted_after(Table, "replace_partitions", call_no=3), pytest.raises(Interrupted):
         resumable.resume_backfill(str(tick_folder), warehouse, files_per_step=2)
-    assert warehouse.daily.read().count() == 9
-    assert rows_of(resumable.finished_daily(warehouse).select("ym")) == {("202001",): 3}
+    assert Path(warehouse.daily.path, "pair=AAABBB/ym=202003").exists()
+    assert rows_of(serving.served_daily(warehouse).select("date", "ticks")) == Counter(
+        (day, 1) for day in (date(2020, 1, 2), date(2020, 1, 3), None)
+    )
 
     (tick_folder / csv_name("AAABBB", "202001")).write_text("finished files are not read again")
     assert resumable.resume_backfill(str(tick_folder), warehouse) == 2

@@ -3,8 +3,8 @@ from collections import Counter
 
 import pytest
 
-from quotemill.functions.clock import HOUR
-from quotemill.operators.sessions import join_sessions
+from quotemill.functions.clock import DAY, HOUR
+from quotemill.operators.sessions import join_across_midnight, join_within_days
 from tests.builders import frame, rows_of
 
 PIECES = "pair STRING, first BIGINT, last BIGINT, ticks BIGINT, min_bid FLOAT, max_ask FLOAT"
@@ -21,6 +21,13 @@ def merged_in_one_pass(pieces, max_pause):
     return Counter(sessions)
 
 
+def cut_at_midnight(pieces):
+    for pair, first, last, ticks, *prices in pieces:
+        for day in range(first // DAY, last // DAY + 1):
+            start, end = max(first, day * DAY), min(last, (day + 1) * DAY - 1)
+            yield pair, start, end, ticks * (start == first), *prices, day
+
+
 @pytest.mark.parametrize("max_pause", [1, HOUR, 5 * HOUR, 30 * HOUR])
 def test_sessions_join_across_midnights_and_swallow_the_pieces_inside_them(spark, max_pause):
     pick, pieces = random.Random(4), []
@@ -28,5 +35,6 @@ def test_sessions_join_across_midnights_and_swallow_the_pieces_inside_them(spark
         first = pick.randrange(-500, 2_000) * HOUR + pick.choice([-1, 0, 0, 1])
         last = first + pick.choices([0, 1, 24, 100], [30, 10, 2, 1])[0] * HOUR
         pieces.append((pick.choice("AB"), first, last, 1, pick.randrange(9), pick.randrange(9)))
-    sessions = join_sessions(frame(spark, PIECES, pieces), max_pause)
+    by_day = frame(spark, f"{PIECES}, day BIGINT", cut_at_midnight(pieces))
+    sessions = join_across_midnight(join_within_days(by_day, max_pause), max_pause)
     assert rows_of(sessions) == merged_in_one_pass(pieces, max_pause)

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -152,3 +153,26 @@ def test_probes_match_ticks_that_came_before_or_after_them(run, warehouse):
     assert rows_of(matching.read_probe_matches(warehouse)) == Counter(
         [(1, 3, 3, 2), (2, 3, 5, 4), (3, 0, None, None), (4, 0, None, None)]
     )
+
+
+@pytest.mark.parametrize(
+    ("job", "inputs"),
+    [
+        (monitors.sessions_job, ["ticks"]),
+        (intake.unique_ticks_job, ["ticks"]),
+        (matching.probe_matching_job, ["price_probes", "ticks"]),
+    ],
+)
+def test_a_batch_of_one_tick_leaves_other_days_unread(spark, warehouse, tmp_path, job, inputs):
+    def deliver(*times):
+        probes = [(number, "AAABBB", None, at(time), None) for number, time in enumerate(times)]
+        for name, rows in {"ticks": [quote(t, 1, 2) for t in times], "price_probes": probes}.items():
+            pq.write_to_dataset(arrow_table(schemas.DATASETS[name], rows), tmp_path / name)
+        streams = [read_inbox(spark, str(tmp_path / x), schemas.DATASETS[x]) for x in inputs]
+        catch_up(job(*streams, warehouse=warehouse))
+        return set(Path(warehouse.root).rglob("*.parquet"))
+
+    history = deliver("2012-06-10 10:00", "2020-06-08 10:00", "2020-06-12 10:00")
+    for file in history:
+        file.write_text("corrupted on purpose, so that reading it fails")
+    assert deliver("2020-06-10 10:00") > history

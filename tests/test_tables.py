@@ -64,6 +64,7 @@ def test_the_next_merge_finishes_an_interrupted_one_first(spark, table):
     first, second = (frame(spark, SCHEMA, [(2020, "a", total)]) for total in (10, 100))
     with interrupted_after(StoragePath, "touch"), pytest.raises(Interrupted):
         table.merge("first", first, add_up)
+    assert rows_of(table.read_merged().select("total")) == Counter([(1,), (12,), (3,)])
     table.merge("second", second, add_up)
     table.merge("first", first, add_up)
     assert table.read().where("year = 2020").first()["total"] == 112
