@@ -6,6 +6,9 @@ why operators on daily rows may window over a whole pair.
 """
 
 from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -65,11 +68,11 @@ def _aggregate_days(ticks: DataFrame, keys: Sequence[str], *aggregates: Column)
     """
     written = F.col("written_day")
     # Tying the date to an aggregate stops later filters on it from moving back down to the ticks.
-    date = F.when(F.count("*") > 0, clock.tick_date(written))
+    parsed = F.when(F.count("*") > 0, clock.tick_date(written))
     return (
         ticks.withColumn("written_day", F.substring("tick_time", 1, 8))
         .groupBy(*keys, written)
-        .agg(date.alias("date"), *aggregates)
+        .agg(parsed.alias("date"), *aggregates)
         .drop("written_day")
     )
 
@@ -94,6 +97,17 @@ def daily_stats(ticks: DataFrame, keys: Sequence[str] = ("pair",)) -> DataFrame:
     return daily_totals(ticks, keys).select(*keys, "date", *quote_stats())
 
 
+def stats_on(ticks: DataFrame, days: Sequence[date | None]) -> DataFrame:
+    """The `daily_stats` of just some days, and a row without values for every pair.
+
+    The days are matched as text, which reaches the scan; the pairs come from their column alone.
+    """
+    prefixes = [day.isoformat().replace("-", "") for day in days if day]
+    wanted = reduce(or_, map(F.col("tick_time").startswith, prefixes), F.lit(False))
+    pairs = ticks.select("pair").distinct()
+    return dated_stats(ticks.where(wanted)).unionByName(pairs, allowMissingColumns=True)
+
+
 def dated_stats(ticks: DataFrame) -> DataFrame:
     """`daily_stats` without the null-date rows, for one shuffle less."""
     return dated_totals(ticks).select("pair", "date", *quote_stats())

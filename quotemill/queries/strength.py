@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators import strength
-from quotemill.operators.daily import daily_prices, daily_stats
+from quotemill.operators.daily import daily_prices, daily_stats, stats_on
 from quotemill.operators.rates import normalize_rates
 from quotemill.queries.currencies import DEFAULT_ANCHOR
 from quotemill.queries.sql import COMMON
@@ -15,7 +15,7 @@ def pair_percent_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's change in mean ask over the window that the rate table sets."""
     ticks, rates = read_datasets(spark, data_dir, "ticks", "raw_rates")
     start, end = strength.comparison_window(normalize_rates(rates))
-    return strength.pair_changes(daily_stats(ticks), start, end)
+    return strength.pair_changes(stats_on(ticks, [start, end]), start, end)
 
 
 _CHANGES = f"""{COMMON},
@@ -50,7 +50,9 @@ FROM counterparts JOIN changes USING (pair)"""
 def anchor_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every anchor's map: each counterpart's move against it, with map code and interest rate."""
     ticks, rates, currencies = read_datasets(spark, data_dir, "ticks", "raw_rates", "currencies")
-    return strength.strength_map(daily_stats(ticks), normalize_rates(rates), currencies)
+    rates = normalize_rates(rates)
+    window = strength.comparison_window(rates)
+    return strength.strength_map(stats_on(ticks, window), rates, currencies, window)
 
 
 _ENTRIES = """

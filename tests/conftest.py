@@ -43,6 +43,8 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A data folder of ordinary size and dirtiness."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

@@ -16,17 +16,37 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plan of every step that is checkpointed, which the result's own plan no longer shows."""
+    frame_type, seen = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def recording(frame):
+        seen.append(physical_plan(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording)
+    return seen
+
+
+def assert_distributable(*plans):
+    for plan in plans:
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+        assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_result_matches_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_result_matches_sql_by_distributable_steps(spark, data_dir, plans, name):
+    result = QUERIES[name](spark, data_dir)
+    assert_distributable(*plans, physical_plan(result))
+    assert_matches_sql(result, data_dir, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_input_with_a_distributable_plan(spark, empty_dir, name):
+def test_runs_on_empty_input_with_a_distributable_plan(spark, empty_dir, plans, name):
     result = QUERIES[name](spark, empty_dir)
-    plan = physical_plan(result)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
+    assert_distributable(*plans, physical_plan(result))
     assert result.count() == (2 if name == "series_date_extent" else 0)
 
 
@@ -49,3 +69,8 @@ def test_daily_prices_parse_dates_after_the_ticks_are_folded(spark, sample_dir):
 def test_a_pair_lookup_prunes_partitions(spark, sample_dir):
     plan = physical_plan(QUERIES["pair_partitioned_lookup"](spark, sample_dir))
     assert re.search(r"PartitionFilters: \[[^]]*pair#", plan)
+
+
+def test_the_maps_two_days_are_pushed_into_the_scan(spark, sample_dir):
+    plan = physical_plan(QUERIES["anchor_strength"](spark, sample_dir))
+    assert "StringStartsWith(tick_time" in plan
