@@ -32,7 +32,7 @@ class Architecture:
 
     stride: int = 8
     width: int = 16
-    hidden: int = 32
+    hidden: int = 16
     classes: int = 24
     own_symbols: int = 2048
     shared_symbols: int = 32

@@ -48,7 +48,8 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (9002, ""),
         (9003, " \t\n\x0b\x0c\r"),
         (9004, "One"),
-        (9005, " ÉCOLE école ΟΔΟΣ İ it's 12,5 a b c\x1cd\x00 😀 漢字<|endoftext|>x\n"),
+        (9005, " ÉCOLE e\u0301cole ΟΔΟΣ İ it's 12,5 a\u00a0b\u2003c\x1cd\x00"),
+        (9014, "😀 漢字<|endoftext|>x\n"),
         (9006, prose(9006, 12_000)),
         (9007, "long" * 3_000),
         (9008, "again " * 700),

@@ -34,7 +34,7 @@ def encoder():
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.sampled_from([" ", "\n", "́", "'s", "Σ", "<|endoftext|>"])))
+@given(st.lists(st.text() | st.sampled_from([" ", "\n", "\u0301", "'s", "Σ", "<|endoftext|>"])))
 def test_word_by_word_encoding_equals_the_tokenizer(encoder, parts):
     text = "".join(parts)
     ids, _ = encoder.encode_texts(split_words(pa.array([text])), end_id=1)

@@ -15,7 +15,7 @@ from tests.llm.corpus import words_of
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(" \t\n\x0b\x0c\r\x1c\x85 aé"), max_size=6))
+@given(st.lists(st.text(" \t\n\x0b\x0c\r\x1c\x85\u00a0aé"), max_size=6))
 def test_words_end_at_ascii_white_space_only(texts):
     words = split_words(pa.array(["cut off", *texts]).slice(1))
     lists = arrays.to_lists(words.distinct.take(words.codes), words.offsets)

@@ -59,7 +59,7 @@ def model(spark):
 
 
 def test_disguised_insults_are_caught_anywhere_and_odd_rows_are_clean(spark, model):
-    forms = ["IDIOT!", "i.d.i.o.t", "m o r o n", "stu​pid", "worthxless", "stuupid", "morron"]
+    forms = ["IDIOT!", "i.d.i.o.t", "m o r o n", "stu\u200bpid", "worthxless", "stuupid", "morron"]
     toxic = [(-n, f"{prose(n, 30)} {form} {prose(n + 50, 9)}") for n, form in enumerate(forms, 1)]
     toxic += [(-99, f"{prose(99, 20_000)} moron")]
     clean = odd_rows() + [(n, prose(n, 80)) for n in range(1000, 1050)]
