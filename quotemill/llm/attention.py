@@ -16,8 +16,8 @@ import numpy as np
 
 from quotemill.llm import arrays
 
-_WINDOWS_PER_STEP = 768
-_LEAST_STEPS_PER_PASS = 12
+_WINDOWS_PER_STEP = 1_536
+_LEAST_STEPS_PER_PASS = 24
 _LOGIT_RANGE = 30.0
 _WARM_UP_STEPS = 10
 
@@ -197,8 +197,10 @@ class Network:
         d_current = d_hidden @ weights.from_token.T + d_queries @ weights.query.T
         d_seen[:, stride:] += d_current.reshape(queries.shape)
         symbols = batch.inputs.ravel().astype(np.intp)
-        for column, values in zip(grads.embedding.T, d_seen.reshape(-1, width).T):
-            np.add.at(column, symbols, values)
+        # Seen as complex numbers, two columns are added up in one scatter.
+        pairs = np.promote_types(vector.dtype.name, np.complex64)
+        for column, values in zip(grads.embedding.view(pairs).T, d_seen.view(pairs).T):
+            np.add.at(column, symbols, values.T.ravel())
         return log_probabilities
 
     def _output(
