@@ -16,7 +16,7 @@ from quotemill.llm.arrays import Batches
 from quotemill.llm.attention import Architecture, Network
 from quotemill.llm.documents import KEY, KEY_SCHEMA, keyed_texts
 from quotemill.llm.jobs import per_worker, store, sum_over_tasks, temporary
-from quotemill.llm.subwords import SubwordEncoder, Vocabulary, read_vocabulary
+from quotemill.llm.subwords import RankFileEncoder, Vocabulary, WordEncoder, read_rank_file
 from quotemill.llm.words import count_words, positions_in, split_by_frequency, split_words
 
 # One for each round of training.
@@ -36,7 +36,7 @@ _ENCODED_SCHEMA = (
 def score_documents(
     docs: DataFrame,
     held_out: Column,
-    tokenizer_path: str,
+    rank_file: str,
     architecture: Architecture = Architecture(),
     learning_rates: tuple[float, ...] = LEARNING_RATES,
 ) -> DataFrame:
@@ -53,8 +53,8 @@ def score_documents(
     A null or empty text is just the end. A null in `held_out` is false. Repeated rows train and
     are scored each time. Without training rows `base_score` is 0 and the model is near uniform.
     """
-    vocabulary = read_vocabulary(tokenizer_path)
-    encoder = per_worker(docs.sparkSession, SubwordEncoder, vocabulary.definition, vocabulary.dtype)
+    spark, vocabulary = docs.sparkSession, read_rank_file(rank_file)
+    encoder = per_worker(spark, RankFileEncoder, vocabulary.definition, vocabulary.dtype)
     texts = keyed_texts(docs, trains=~F.coalesce(held_out, F.lit(False)))
     share = F.pmod(F.hash(*KEY), F.lit(len(learning_rates)))
 
@@ -88,7 +88,7 @@ def score_documents(
 
 
 def _encode(
-    frequent: Broadcast, encoder: Callable[[], SubwordEncoder], end_id: int, batches: Batches
+    frequent: Broadcast, encoder: Callable[[], WordEncoder], end_id: int, batches: Batches
 ) -> Batches:
     """Subword ids, the baseline's sums over the frequent words, and the other words."""
     counts = np.append(arrays.to_numpy(frequent.value["marked"]), 0)

@@ -1,6 +1,6 @@
 """The corpus operators with their usual settings, as functions of `(spark, data_dir)`.
 
-A data folder holds `documents`, `labels` and `embeddings` as Parquet datasets. The tokenizer is
+A data folder holds `documents`, `labels` and `embeddings` as Parquet datasets. Tokenizers are
 read from the folder in the environment variable `TOKENIZER_DIR`. Where a result would be as large
 as the corpus, the query reports its digests.
 """
@@ -25,6 +25,7 @@ from quotemill.llm import (
 )
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 PAD_ID = 0
@@ -33,8 +34,8 @@ MAX_BIT_DISTANCE = 4
 PASSAGE_WORDS = 50
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE, folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -53,8 +54,8 @@ def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFra
 
 def attention_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each text is to a language model and by word counts; fold 1 is held out."""
-    docs = read_table(spark, data_dir)
-    return lm_scoring.score_documents(docs, in_fold(1), tokenizer_path()).drop("text_hash")
+    docs, rank_file = read_table(spark, data_dir), tokenizer_path(RANK_FILE)
+    return lm_scoring.score_documents(docs, in_fold(1), rank_file).drop("text_hash")
 
 
 def packed_token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:

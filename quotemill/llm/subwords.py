@@ -1,26 +1,36 @@
-"""Subword ids from a ready-made `tokenizers` file, worked out one distinct word at a time."""
+"""Subword ids from a ready-made tokenizer file, worked out one distinct word at a time."""
 
+import base64
 import os
-from itertools import batched
+from abc import ABC, abstractmethod
+from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-from quotemill.llm.arrays import from_blobs, to_blobs
+from quotemill.llm.arrays import from_blobs, offsets_from, to_blobs, to_numpy
 from quotemill.llm.words import WordCache, Words
 
 _WORDS_PER_CALL = 200
 
+# How the byte-level vocabularies in tiktoken's rank files split a text before merging.
+_RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+
 
 class Vocabulary(NamedTuple):
-    """A tokenizer's definition, its number of ids, and the smallest type that holds one more."""
+    """A tokenizer's definition and its number of ids."""
 
     definition: str
     size: int
-    dtype: str
+
+    @property
+    def dtype(self) -> str:
+        """The smallest type that holds all ids and one more."""
+        return "<u2" if self.size < 1 << 16 else "<u4"
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -34,25 +44,49 @@ def read_vocabulary(path: str) -> Vocabulary:
     if first + second != both:
         raise ValueError(f"{path} encodes white space, so its words cannot be encoded one by one.")
     size = max(tokenizer.get_vocab().values()) + 1
-    return Vocabulary(tokenizer.to_str(), size, "<u2" if size < 1 << 16 else "<u4")
+    return Vocabulary(tokenizer.to_str(), size)
+
+
+def read_rank_file(path: str) -> Vocabulary:
+    """Load a byte-level vocabulary in tiktoken's format."""
+    definition = Path(path).read_text(encoding="ascii")
+    return Vocabulary(definition, len(definition.splitlines()))
+
+
+class WordEncoder(ABC):
+    """Encodes texts inside a worker, which remembers the ids of the words it has seen."""
+
+    def __init__(self, dtype: str):
+        self._dtype = dtype
+        self._cache = WordCache(self.encode_words)
+
+    @abstractmethod
+    def encode_words(self, words: pa.Array) -> pa.BinaryArray:
+        """The packed ids of each word."""
+
+    def encode_texts(self, words: Words, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some texts, each followed by `end_id`, and the offsets of the texts."""
+        ids, bounds = from_blobs(self._cache(words.distinct).take(words.codes), self._dtype)
+        offsets = bounds[words.offsets]
+        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
-class SubwordEncoder:
-    """Encodes words inside a worker."""
+class SubwordEncoder(WordEncoder):
+    """Encodes exactly as the tokenizer of `read_vocabulary` does."""
 
     def __init__(self, definition: str, dtype: str):
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._dtype = Tokenizer.from_str(definition), dtype
+        self._tokenizer = Tokenizer.from_str(definition)
         # No word holds a line end, so it can separate the many words of one call.
         self._tokenizer.add_special_tokens(["\n"])
         self._separator = self._tokenizer.token_to_id("\n")
-        self._cache = WordCache(self.encode_words)
+        super().__init__(dtype)
 
     def encode_words(self, words: pa.Array) -> pa.BinaryArray:
         """The packed ids of each word."""
         parts = [np.zeros(0, np.uint32)]
-        for group in batched(words.cast(pa.binary()).to_pylist(), _WORDS_PER_CALL):
+        for group in batched(to_numpy(words.cast(pa.binary())), _WORDS_PER_CALL):
             lines = b"\n".join([*group, b""]).decode(errors="replace")
             (encoding,) = self._tokenizer.encode_batch_fast([lines], add_special_tokens=False)
             parts.append(np.array(encoding.ids, np.uint32))
@@ -60,8 +94,20 @@ class SubwordEncoder:
         ends = np.flatnonzero(ids == self._separator) - np.arange(len(words))
         return to_blobs(ids[ids != self._separator].astype(self._dtype), np.append(0, ends))
 
-    def encode_texts(self, words: Words, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some texts, each followed by `end_id`, and the offsets of the texts."""
-        ids, bounds = from_blobs(self._cache(words.distinct).take(words.codes), self._dtype)
-        offsets = bounds[words.offsets]
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+
+class RankFileEncoder(WordEncoder):
+    """Encodes each word, after a space, with a byte-level vocabulary. No character is lost."""
+
+    def __init__(self, definition: str, dtype: str):
+        lines = map(str.split, definition.splitlines())
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
+        self._encoding = tiktoken.Encoding(
+            "words", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+        super().__init__(dtype)
+
+    def encode_words(self, words: pa.Array) -> pa.BinaryArray:
+        encode, listed = self._encoding.encode_ordinary, to_numpy(words.cast(pa.binary()))
+        lists = [encode(" " + word.decode(errors="replace")) for word in listed]
+        ids = np.fromiter(chain.from_iterable(lists), self._dtype)
+        return to_blobs(ids, offsets_from([*map(len, lists)]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.attention import Architecture, Network
 from quotemill.llm.lm_scoring import score_documents
-from quotemill.llm.queries import tokenizer_path
+from quotemill.llm.queries import RANK_FILE, tokenizer_path
 from tests.llm.corpus import ascii_lower, documents, odd_rows, words_of
 
 TINY = Architecture(stride=3, width=4, hidden=6, classes=3, own_symbols=6, shared_symbols=2)
@@ -54,13 +54,16 @@ def test_the_gradient_matches_finite_differences(model):
     np.testing.assert_allclose(gradient, np.array(slopes) / 2e-6, atol=1e-6)
 
 
+def scored(spark, rows, held_out):
+    return score_documents(documents(spark, rows), held_out, tokenizer_path(RANK_FILE)).collect()
+
+
 def test_the_baseline_is_exact_and_the_model_learns_word_order(spark):
     chance, phrases = random.Random(0), ["The cat sat down.", "A dog ran off.", "We eat ripe figs."]
     ordered = [" ".join(chance.choices(phrases, k=60)) for _ in range(200)]
     rows = odd_rows() + [*enumerate(ordered)]
     rows += [(1001, " ".join(chance.sample(ordered[1].split(), 240)))]
-    result = score_documents(documents(spark, rows), F.col("doc_id") % 5 == 1, tokenizer_path())
-    found = result.collect()
+    found = scored(spark, rows, held_out=F.col("doc_id") % 5 == 1)
 
     tokens = [(doc_id, [*words_of(ascii_lower(text)), None]) for doc_id, text in rows]
     held_out = {doc_id for doc_id, _ in rows if doc_id and doc_id % 5 == 1}
@@ -84,7 +87,7 @@ def test_the_baseline_is_exact_and_the_model_learns_word_order(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, "all is held out")]])
 def test_nothing_to_train_on(spark, rows):
-    found = score_documents(documents(spark, rows), F.lit(True), tokenizer_path()).collect()
+    found = scored(spark, rows, held_out=F.lit(True))
     assert len(found) == len(rows)
     assert all((row.n_known, row.train_tokens, row.base_score) == (0, 0, 0) for row in found)
     assert all(row.score / row.n_subwords == pytest.approx(-4.7, abs=0.2) for row in found)
