@@ -49,7 +49,7 @@ _LOOK_AHEAD = 4_096
 
 
 def swing_candidates(ticks: DataFrame, move: float, slice_size: int = ROWS_PER_SLICE) -> DataFrame:
-    """The `sliced_quotes` that set a new high or low of their slice, or follow a full move in it."""
+    """The `sliced_quotes` that set a new high or low of their slice, or follow a full move."""
     mid, high, low = F.col("mid"), F.col("high"), F.col("low")
     before, so_far = (in_slice().rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
     is_full_move = (mid <= (1 - move) * high) | (mid >= (1 + move) * low)

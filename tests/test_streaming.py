@@ -166,7 +166,8 @@ def test_probes_match_ticks_that_came_before_or_after_them(run, warehouse):
 def test_a_batch_of_one_tick_leaves_other_days_unread(spark, warehouse, tmp_path, job, inputs):
     def deliver(*times):
         probes = [(number, "AAABBB", None, at(time), None) for number, time in enumerate(times)]
-        for name, rows in {"ticks": [quote(t, 1, 2) for t in times], "price_probes": probes}.items():
+        ticks = [quote(time, 1, 2) for time in times]
+        for name, rows in {"ticks": ticks, "price_probes": probes}.items():
             pq.write_to_dataset(arrow_table(schemas.DATASETS[name], rows), tmp_path / name)
         streams = [read_inbox(spark, str(tmp_path / x), schemas.DATASETS[x]) for x in inputs]
         catch_up(job(*streams, warehouse=warehouse))

@@ -13,7 +13,8 @@ PRICES = "pair STRING, date DATE, price DOUBLE"
 def test_carry_is_a_twelfth_of_the_previous_months_rate_differential(spark):
     closes = {date(2020, 1, 2): 9, date(2020, 1, 31): 2, date(2020, 2, 28): 3, date(2020, 3, 2): 3}
     daily = frame(spark, PRICES, [("AAABBB", *close) for close in closes.items()])
-    rates = [("AAL", 7, date(2020, 1, 1)), ("BBL", 1, date(2020, 1, 1)), ("AAL", 5, date(2020, 2, 1))]
+    january, february = date(2020, 1, 1), date(2020, 2, 1)
+    rates = [("AAL", 7, january), ("BBL", 1, january), ("AAL", 5, february)]
     currencies = frame(spark, schemas.CURRENCIES, [("AAA", "AAL", "X"), ("BBB", "BBL", "Y")])
     result = carry.carry_returns(daily, frame(spark, schemas.RATES, rates), currencies)
     assert rows_of(result) == Counter(
