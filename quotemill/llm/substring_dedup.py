@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
+from quotemill.cluster import BROADCAST_ROW_LIMIT
 from quotemill.llm import arrays
 from quotemill.llm.arrays import Batches
 from quotemill.llm.documents import KEY, KEY_SCHEMA, keyed_texts
@@ -46,7 +47,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     spans = store(duplicate_spans(docs, min_words).groupBy(*KEY).agg(in_order))
     # The text travels beside the row, which only remembers whether it was null.
     row = F.struct("*").withField("text", F.col("text").isNotNull())
-    rows = keyed_texts(docs, row=row).join(spans, KEY, "left").select("text", "spans", "row")
+    rows = _with_lists(keyed_texts(docs, row=row), spans, "spans", "left").drop(*KEY)
     results = "text string, n_words long, n_removed long, spans array<struct<start long, end long>>"
     cut = rows.mapInArrow(_remove_spans, StructType.fromDDL(results).add(rows.schema["row"]))
     whole = (
@@ -68,7 +69,8 @@ def duplicate_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
     if min_words < 1:
         raise ValueError("min_words must be positive.")
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
-    holders = texts.join(_shared_stretches(texts, min_words), KEY).dropDuplicates(KEY)
+    stretches = _shared_stretches(texts, min_words)
+    holders = _with_lists(texts, stretches, "stretches", "inner").dropDuplicates(KEY)
     schema = f"{KEY_SCHEMA}, block long, start long, text string, windows array<long>"
     with temporary(holders.mapInArrow(partial(_cut_blocks, min_words), schema)) as blocks:
         targets = blocks.drop("windows").join(_references(blocks), "block")
@@ -80,6 +82,12 @@ def duplicate_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
         )
 
 
+def _with_lists(texts: DataFrame, lists: DataFrame, column: str, how: str) -> DataFrame:
+    """Join stored lists of positions to their texts, which are shuffled only if there are many."""
+    entries = lists.agg(F.sum(F.size(column))).first()[0] or 0
+    return texts.join(F.broadcast(lists) if entries <= BROADCAST_ROW_LIMIT else lists, KEY, how)
+
+
 def _shared_stretches(texts: DataFrame, min_words: int) -> DataFrame:
     """Per document, the `first` and `last` window of each block. Blocks are numbered by id."""
     schema = f"{KEY_SCHEMA}, anchor long, first long, last long"
