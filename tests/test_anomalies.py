@@ -1,11 +1,14 @@
 """Errors are planted in a made-up random walk, and must be found without being shown."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill.models import anomalies
+from quotemill.operators.ticks import clean_ticks
 from quotemill.queries.models import tick_anomaly_scores
 from tests.builders import frame, tick, ticks_frame
 from tests.comparison import assert_matches_sql
@@ -65,6 +68,24 @@ def test_a_frozen_feed_is_suspect_from_end_to_end_even_across_slots(spark, profi
     assert set(reasons(ticks_frame(spark, stuck), no_events, profiles)) == {"frozen"}
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_nearly_all_ticks_of_days_stuck_at_one_price_are_flagged(spark, sample_dir, size):
+    data_dir = str(Path(sample_dir).with_name(size))
+    flagged, ticks = (
+        clean_ticks(tick_anomaly_scores(spark, data_dir))
+        .groupBy("pair", F.substring("tick_time", 1, 8))
+        .agg(
+            F.expr("min(mid) = max(mid) AND count(DISTINCT millis) >= 5 AS stuck"),
+            F.count("reason").alias("flagged"),
+            F.count("*").alias("ticks"),
+        )
+        .where("stuck")
+        .agg(F.sum("flagged"), F.sum("ticks"))
+        .first()
+    )
+    assert flagged >= 0.95 * ticks
+
+
 def test_a_lasting_shift_in_the_middle_of_a_minute_is_no_error(spark, profiles):
     start = datetime(2020, 6, 1, 10)
     bids = [(1.5 if step < 33 else 1.53) + step * 1e-6 for step in range(66)]
