@@ -24,14 +24,8 @@ logger = logging.getLogger(__name__)
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Up to this many partitions are opened by name; more are found by listing the whole table.
-_NAMED_PARTITIONS = 10_000
-
-
-def _by_partitions(rows: DataFrame, of: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join on partition columns, in which nulls are equal."""
-    others = of.select(F.struct(*columns).alias("other")).distinct()
-    return rows.join(others, F.struct(*columns) == F.col("other"), how)
+# Up to this many partitions are opened by name; for more, listing the whole table is faster.
+_NAMED_PARTITIONS = 48
 
 
 @dataclass(frozen=True)
@@ -68,7 +62,7 @@ class Table:
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the top-level partitions that `rows` belong to.
 
-        Unlike a filter, this does not even list the others, so it stays fast as they pile up.
+        For a few of them this does not even list the others, so it stays fast as they pile up.
         """
         if not self.partition_by or not StoragePath(self.spark, self.path).exists():
             return self.read(missing_ok=True)
@@ -76,7 +70,9 @@ class Table:
         values = rows.select(column).distinct().select(F.col(column).cast("string"))
         found = values.take(_NAMED_PARTITIONS + 1)
         if len(found) > _NAMED_PARTITIONS:
-            return _by_partitions(self.read(), rows, [column], "left_semi")
+            name = F.coalesce(F.col(column).cast("string"), F.lit(""))
+            wanted = values.agg(F.collect_set(name)).scalar()
+            return self.read().where(F.array_contains(wanted, name))
         names = {partition_folder(column, value) for (value,) in found}
         folders = [f"{self.path}/{name}" for name in names if self._at(name).exists()]
         return self._scan(*folders) if folders else schemas.empty_frame(self.spark, self.schema)
@@ -109,7 +105,9 @@ class Table:
         rows = self.read(missing_ok)
         for change in self._at("_staged").children():
             if (staged := self._unpublished(change)) is not None:
-                rows = _by_partitions(rows, staged, self.partition_by, "left_anti").union(staged)
+                partition = F.struct(*self.partition_by)
+                replaced = staged.select(partition.alias("replaced")).distinct()
+                rows = rows.join(replaced, partition == replaced[0], "left_anti").union(staged)
         return rows
 
     def _publish(self, change: str) -> None:

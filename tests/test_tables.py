@@ -78,6 +78,11 @@ def test_partitions_are_found_whatever_characters_their_values_hold(spark, wareh
     assert rows_of(table.read_partitions_of(rows)) == rows_of(rows)
 
 
+def test_very_many_partitions_are_found_too(spark, table):
+    rows = frame(spark, SCHEMA, [(year, "a", 0) for year in [None, *range(1900, 2020)]])
+    assert rows_of(table.read_partitions_of(rows)) == Counter([(2019, "a", 1), (None, None, 3)])
+
+
 def test_a_hot_partition_is_written_by_several_tasks(spark, table):
     rows = spark.range(0, 200_000, numPartitions=8).selectExpr(
         "IF(id < 10, 2019, 2020) AS year", "string(id) AS key", "id AS total"
