@@ -20,7 +20,9 @@ from quotemill.llm.jobs import per_worker, store, temporary
 from quotemill.llm.subwords import SubwordEncoder, Vocabulary, read_vocabulary
 from quotemill.llm.words import count_words, positions_in, split_by_frequency, split_words
 
-_PIECES_PER_POOL = 200_000
+# Handing a row to Python costs far more than a lookup, so a row takes several ids through the join.
+_IDS_PER_ROW = 8
+_ROWS_PER_POOL = 30_000
 
 
 def encode(docs: DataFrame, tokenizer_path: str, frequent_words: int = 500_000) -> DataFrame:
@@ -119,11 +121,21 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     pieces = store(encoded.sparkSession.createDataFrame(table).coalesce(1))
 
     carried = F.struct("*").withField("decoded", F.lit(True)).dropFields("ids").alias("row")
-    numbered = F.posexplode_outer("ids").alias("at", "id")
-    tokens = encoded.select(carried, "ids").select("row", numbered)
-    # Only a row's first piece carries its other columns.
-    first = F.when(F.coalesce("at", F.lit(0)) == 0, F.col("row")).alias("row")
-    joined = tokens.join(F.broadcast(pieces), "id", "left").select(first, "piece")
+    starts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
+    at, lanes = F.col("at"), range(_IDS_PER_ROW)
+    # Only a row's first ids carry its other columns.
+    tokens = (
+        encoded.select(carried, "ids")
+        .withColumn("at", F.explode(starts))
+        .select(
+            F.when(at == 0, F.col("row")).alias("row"),
+            *(F.get("ids", at + lane).alias(f"id_{lane}") for lane in lanes),
+        )
+    )
+    for lane in lanes:
+        own = F.broadcast(pieces).toDF(f"id_{lane}", f"piece_{lane}")
+        tokens = tokens.join(own, f"id_{lane}", "left")
+    joined = tokens.select("row", F.array(*(f"piece_{lane}" for lane in lanes)).alias("pieces"))
     schema = StructType([joined.schema["row"]]).add("text", "string")
     texts = joined.mapInArrow(partial(_join_pieces, tokenizer.decoder), schema)
     whole = F.col("row").withField("decoded", F.col("text")).alias("row")
@@ -133,7 +145,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 def _whole_rows(batches: Batches) -> Batches:
     """Cut a stream of pieces only where a new row begins."""
     held = []
-    for pool in arrays.pools(batches, _PIECES_PER_POOL):
+    for pool in arrays.pools(batches, _ROWS_PER_POOL):
         starts = pc.indices_nonzero(pool["row"].is_valid())
         if len(starts):
             yield pa.concat_batches([*held, pool.slice(0, starts[-1].as_py())])
@@ -147,9 +159,10 @@ def _whole_rows(batches: Batches) -> Batches:
 def _join_pieces(decoder: Decoder | None, batches: Batches) -> Batches:
     for batch in _whole_rows(batches):
         starts = np.flatnonzero(arrays.to_numpy(batch["row"].is_valid()))
-        unknown = np.flatnonzero(arrays.to_numpy(batch["piece"].is_null()))
-        bounds = np.append(starts, len(batch))
-        lists = arrays.to_lists(batch["piece"].drop_null(), bounds - unknown.searchsorted(bounds))
+        pieces = batch["pieces"].flatten()
+        unknown = np.flatnonzero(arrays.to_numpy(pieces.is_null()))
+        bounds = np.append(starts, len(batch)) * _IDS_PER_ROW
+        lists = arrays.to_lists(pieces.drop_null(), bounds - unknown.searchsorted(bounds))
         if decoder is None:
             texts = pc.binary_join(lists, " ")
         else:
