@@ -67,5 +67,4 @@ def labelled_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
     found = keyed_texts(docs).join(F.broadcast(sample), "doc_id")
     label = F.max("label").alias("label")
     per_id = found.groupBy("doc_id").agg(F.make_valid_utf8(F.max("text")).alias("text"), label)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return per_id.repartition(cores, "text").groupBy("text").agg(label)
+    return per_id.groupBy("text").agg(label)
