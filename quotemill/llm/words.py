@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import Batches, chunks, from_blobs, offsets_from, to_numpy
+from quotemill.llm.arrays import Batches, chunks, offsets_from, to_numpy
 from quotemill.llm.jobs import most_used
 
 _FREQUENT_WORD_BYTES = 40
