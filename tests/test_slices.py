@@ -1,7 +1,6 @@
 """Ordered work on a made-up feed with a third of its ticks in one hour and a third in copies."""
 
 import random
-from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
