@@ -10,7 +10,7 @@ from quotemill.operators.daily import monthly_changes
 from quotemill.operators.rates import currency_rates, rate_moves, rates_in_force
 
 
-def _with_differential(rows: DataFrame, by_currency: DataFrame) -> DataFrame:
+def with_differential(rows: DataFrame, by_currency: DataFrame) -> DataFrame:
     """Add `base_rate`, `quote_rate` and their `differential` for each row's `rate_month`."""
     rows = with_currencies(rows)
     lookup = by_currency.select("currency", "month", "rate")
@@ -25,7 +25,7 @@ def prices_with_rates(daily: DataFrame, rates: DataFrame, currencies: DataFrame)
     daily = materialize(daily)
     in_force = rates_in_force(rates, currencies, until=daily.agg(F.max("date")).scalar())
     months = daily.withColumn("rate_month", F.trunc("date", "month"))
-    return _with_differential(months, in_force).select(
+    return with_differential(months, in_force).select(
         "pair", "date", "price", "base_rate", "quote_rate", "differential"
     )
 
@@ -35,7 +35,7 @@ def changes_with_differential(
 ) -> DataFrame:
     """Each month's `price_change` with the rate `differential` of exactly the month before."""
     changes = monthly_changes(daily).withColumn("rate_month", F.add_months("month", -1))
-    return _with_differential(changes, currency_rates(rates, currencies)).select(
+    return with_differential(changes, currency_rates(rates, currencies)).select(
         "pair", "month", "price_change", "differential"
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.functions import clock, prices
+from quotemill.operators.ticks import clean_ticks
 
 SIDES = ("bid", "ask")
 
@@ -124,6 +125,12 @@ def daily_prices(ticks: DataFrame) -> DataFrame:
     return price_attempts(ticks).dropna(subset=["date", "price"])
 
 
+def daily_quotes(ticks: DataFrame) -> DataFrame:
+    """What could be traded at: the mean `bid` and `ask` of the clean ticks per pair and date."""
+    days = clean_ticks(ticks).groupBy("pair", clock.date_of(F.col("millis")).alias("date"))
+    return days.agg(*(F.avg(side).alias(side) for side in SIDES))
+
+
 def daily_returns(daily: DataFrame) -> DataFrame:
     """The `log_return` of each daily price since the pair's previous priced date."""
     log_return = F.ln(F.col("price") / F.lag("price").over(by_date()))

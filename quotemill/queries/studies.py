@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.models.regression import differential_fit
-from quotemill.operators import carry, events
-from quotemill.operators.daily import daily_prices
+from quotemill.operators import carry, events, strategies
+from quotemill.operators.daily import daily_prices, daily_quotes
 from quotemill.operators.rates import normalize_rates
 from quotemill.queries.sql import COMMON
-from quotemill.sources.datasets import read_datasets
+from quotemill.sources.datasets import read_dataset, read_datasets
 
 
 def _prices_rates_currencies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
@@ -82,6 +82,71 @@ JOIN means b ON b.pair = p.pair AND b.month = m.month - INTERVAL 1 MONTH
 JOIN means a ON a.pair = p.pair AND a.month = m.month + INTERVAL 1 MONTH"""
 
 
+def _quotes_rates_currencies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    ticks, rates, currencies = read_datasets(spark, data_dir, "ticks", "raw_rates", "currencies")
+    return daily_quotes(ticks), normalize_rates(rates), currencies
+
+
+def forward_hedge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a three-month forward would have gained or lost on each foreign-currency amount."""
+    probes = read_dataset(spark, data_dir, "price_probes")
+    return strategies.forward_hedges(probes, *_quotes_rates_currencies(spark, data_dir))
+
+
+_DAY_QUOTES = f"""{COMMON},
+day_quotes AS (
+    SELECT pair, date, avg(bid::DOUBLE) AS bid, avg(ask::DOUBLE) AS ask FROM clean GROUP BY ALL)"""
+
+FORWARD_HEDGE_OUTCOMES_SQL = f"""{_DAY_QUOTES},
+deals AS (
+    SELECT DISTINCT probe_id, pair, amount, amount > 0 AND NOT isnan(amount) AS buys,
+           probe_time::DATE AS spot_date, (spot_date + INTERVAL 3 MONTH)::DATE AS due_date,
+           date_trunc('month', spot_date) - INTERVAL 1 MONTH AS rate_month
+    FROM price_probes),
+priced AS (
+    SELECT d.*,
+           arg_max(if(buys, ask, bid), date) FILTER (spot_date - date BETWEEN 0 AND 7)
+               AS spot_price,
+           arg_max(if(buys, ask, bid), date) FILTER (due_date - date BETWEEN 0 AND 7) AS due_price
+    FROM deals d LEFT JOIN day_quotes q ON q.pair = d.pair GROUP BY ALL)
+SELECT probe_id, due_date, spot_price,
+       spot_price * (1 + q.rate::DOUBLE / 400) / nullif(1 + b.rate::DOUBLE / 400, 0)
+           AS forward_price,
+       due_price, amount * (due_price - forward_price) AS hedge_gain
+FROM priced
+LEFT JOIN currency_rates b ON b.currency = left(pair, 3) AND b.month = rate_month
+LEFT JOIN currency_rates q ON q.currency = right(pair, 3) AND q.month = rate_month"""
+
+
+def carry_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A portfolio that each month holds the five pairs with the widest rate gaps, after spreads."""
+    positions = strategies.carry_positions(*_quotes_rates_currencies(spark, data_dir))
+    return strategies.backtest(positions, sizes=[5]).drop("size")
+
+
+CARRY_STRATEGY_BACKTEST_SQL = f"""{_DAY_QUOTES},
+month_quotes AS (
+    SELECT pair, date_trunc('month', date)::DATE AS month,
+           arg_max(bid, date) AS bid, arg_max(ask, date) AS ask
+    FROM day_quotes GROUP BY ALL),
+holdings AS (
+    SELECT was.pair, (was.month + INTERVAL 1 MONTH)::DATE AS held, b.rate::DOUBLE - q.rate AS gap,
+           abs(gap) / 12
+               + coalesce(100 * if(gap > 0, now.bid / was.ask - 1, 1 - now.ask / was.bid), 0)
+               AS earning
+    FROM month_quotes was
+    JOIN currency_rates b ON b.currency = left(was.pair, 3) AND b.month = was.month
+    JOIN currency_rates q ON q.currency = right(was.pair, 3) AND q.month = was.month
+    LEFT JOIN month_quotes now ON now.pair = was.pair AND now.month = was.month + INTERVAL 1 MONTH
+    WHERE gap <> 0 AND held <= (SELECT max(month) FROM month_quotes)
+    QUALIFY row_number() OVER (PARTITION BY held ORDER BY abs(gap) DESC, was.pair) <= 5),
+portfolio AS (
+    SELECT held AS month, list(pair ORDER BY abs(gap) DESC, pair) AS pairs,
+           avg(earning) AS percent_return
+    FROM holdings GROUP BY held)
+SELECT *, 100 * product(1 + percent_return / 100) OVER (ORDER BY month) AS equity FROM portfolio"""
+
+
 def event_anchor_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each event, how far every counterpart moved against the currency of its country."""
     inputs = read_datasets(spark, data_dir, "world_events", "ticks", "currencies")

@@ -24,7 +24,8 @@ def duck(data_dir: str | Path, sql: str) -> duckdb.DuckDBPyRelation:
 
 
 def _in_fixed_order(table: pa.Table) -> pa.Table:
-    exact_first = sorted(table.schema, key=lambda field: field.type == pa.float64())
+    sortable = [field for field in table.schema if not pa.types.is_list(field.type)]
+    exact_first = sorted(sortable, key=lambda field: field.type == pa.float64())
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
