@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import schemas
+from quotemill.cluster import materialize
 from quotemill.functions import clock
+from quotemill.functions.file_names import is_tick_file_name
+from quotemill.operators import reconciliation
 from quotemill.operators.quality import classify_lines
 from quotemill.operators.ticks import defective_ticks, distinct_quotes
 from quotemill.sources.tables import Table, Warehouse
@@ -57,3 +60,14 @@ def compact_ticks(ticks: DataFrame, warehouse: Warehouse) -> None:
         )
     )
     set_aside_ticks(warehouse).overwrite(defective_ticks(ticks))
+
+
+def reconcile(file_ticks: DataFrame, feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Check the ticks of well-named files against a second delivery, day by day.
+
+    Every file tick that the feed contradicts goes to the report `disputed_ticks`, with its match.
+    """
+    well_named = file_ticks.where(is_tick_file_name(F.col("file_name")))
+    compared = materialize(reconciliation.compare_deliveries(well_named, feed))
+    warehouse.report("disputed_ticks", reconciliation.disputed_ticks(compared))
+    return reconciliation.daily_agreement(compared)

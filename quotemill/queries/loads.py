@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.cluster import materialize, new_work_folder
+from quotemill.functions.file_names import pair_and_month
 from quotemill.operators import deliveries
 from quotemill.operators.daily import daily_stats, daily_totals
-from quotemill.operators.ticks import dated_ticks
+from quotemill.operators.ticks import dated_ticks, with_tick_fields
 from quotemill.plans import backfill, curation, ingest, serving, updates
 from quotemill.queries.sql import COMMON, STATS
 from quotemill.sources import archives, csv_files
@@ -111,6 +112,31 @@ SELECT line_id, file_name,
 FROM parsed_lines WHERE reason IS NOT NULL"""
 
 
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick files against the feed: days that either lacks, and quotes they disagree on."""
+    lines, feed = read_datasets(spark, data_dir, "tick_lines", "ticks")
+    file_ticks = with_tick_fields(lines).withColumns(pair_and_month(F.col("file_name")))
+    return curation.reconcile(file_ticks, feed, Warehouse.scratch(spark))
+
+
+DELIVERY_RECONCILIATION_SQL = f"""{COMMON},
+filed AS (
+    SELECT line_id, file_name[11:16] AS pair, date, quoted_at, (bid::DOUBLE + ask) / 2 AS mid
+    FROM parsed_lines
+    WHERE well_named AND quoted_at IS NOT NULL AND isfinite(ask) AND 0 < bid AND bid <= ask),
+gaps AS (
+    SELECT f.pair, f.date, true AS in_file, 10000 * abs(f.mid / c.mid - 1) AS gap
+    FROM filed f LEFT JOIN clean c
+      ON c.pair = f.pair
+     AND c.quoted_at BETWEEN f.quoted_at - INTERVAL 1 MINUTE AND f.quoted_at + INTERVAL 1 MINUTE
+    QUALIFY 1 = row_number() OVER (PARTITION BY line_id ORDER BY
+        abs(epoch_ms(c.quoted_at) - epoch_ms(f.quoted_at)), c.quoted_at, c.bid DESC, c.ask DESC))
+SELECT pair, date, count(*) FILTER (NOT in_file) AS feed_ticks,
+       count(*) FILTER (in_file) AS file_ticks, count(gap) AS matched,
+       count(*) FILTER (gap > 50) AS disputed, max(gap) AS max_gap
+FROM (FROM gaps UNION ALL SELECT pair, date, false, NULL FROM clean) GROUP BY ALL"""
+
+
 def tick_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the typed tick store: no repeats, and each tick under the month it happened in."""
     warehouse = Warehouse.scratch(spark)
