@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.operators import charts
+from quotemill.operators.dashboard import all_panels
 from quotemill.operators.deliveries import FIRST_MONTH, LAST_MONTH
 from quotemill.operators.strength import strength_map
-from quotemill.plans import backfill, ingest, resumable, serving
+from quotemill.plans import backfill, curation, ingest, resumable, serving, updates
 from quotemill.queries import all_queries
 from quotemill.session import build_session
 from quotemill.sources.archives import read_archive_folder
@@ -43,6 +44,8 @@ _OPTIONS = {
     "--currencies": dict(required=True, help="CSV file of currency, country and map code"),
     "--first-month": dict(metavar="yyyyMM", help=f"default: {FIRST_MONTH} to load, any to publish"),
     "--last-month": dict(metavar="yyyyMM", help=f"default: {LAST_MONTH} to load, any to publish"),
+    "--month": dict(required=True, metavar="yyyyMM"),
+    "--feed": dict(required=True, help="Parquet ticks of a second delivery of the same market"),
     "--latest-only": dict(action="store_true", help="let a newer download replace older ones"),
     "--url": dict(required=True, help="JDBC address of the database"),
     "--properties": dict(type=Path, help="JSON file of connection properties, such as credentials"),
@@ -51,6 +54,7 @@ _OPTIONS = {
     "--rate-key": dict(choices=["code", "country"], default="code"),
     "--pairs": dict(required=True, nargs="+"),
     "--preset": dict(choices=list(charts.PRESET_MONTHS), default="All"),
+    "--until": dict(type=date.fromisoformat, help="day to count back from (default: last drawn)"),
     "job": dict(choices=list(_STREAM_JOBS)),
     "--inbox": dict(required=True, help="folder in which tick files, or zip archives, arrive"),
     "--parquet": dict(action="store_true", help="ticks arrive as Parquet, not as monthly CSV"),
@@ -86,6 +90,21 @@ def _resume(spark: SparkSession, arguments: Arguments) -> None:
     resumable.resume_backfill(arguments.ticks or warehouse.landing, warehouse)
 
 
+def _reload(spark: SparkSession, arguments: Arguments) -> None:
+    """Load one month's tick files again, keeping what the stream and late ticks added."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    load_no = (serving.loaded_files(warehouse).agg(F.max("load_no")).first()[0] or 0) + 1
+    updates.reload_month(arguments.ticks or warehouse.landing, warehouse, arguments.month, load_no)
+
+
+def _reconcile(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Compare the tick files with a second delivery, and report the quotes they disagree on."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    file_ticks = read_tick_files(spark, arguments.ticks or warehouse.landing)
+    feed = spark.read.schema(schemas.TICKS).parquet(arguments.feed)
+    return curation.reconcile(file_ticks, feed, warehouse)
+
+
 def _database(spark: SparkSession, arguments: Arguments) -> Database:
     properties = json.loads(arguments.properties.read_text()) if arguments.properties else {}
     return Database(spark, arguments.url, properties)
@@ -126,10 +145,12 @@ def _map(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _prices(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Show the daily bid and ask lines of some pairs."""
-    daily = _daily_table(spark, arguments)
-    lines = charts.price_lines(charts.price_series(daily, arguments.pairs))
-    return charts.trailing_ranges(lines, [arguments.preset], end=charts.last_date(daily))
+    """Show the daily bid and ask lines of some pairs. No other pair's rows are read."""
+    lines = charts.price_lines(charts.price_series(_daily_table(spark, arguments), arguments.pairs))
+    if not arguments.until:
+        return charts.trailing_ranges(lines, [arguments.preset])
+    end = F.lit(arguments.until)
+    return charts.trailing_ranges(lines.where(F.col("date") <= end), [arguments.preset], end)
 
 
 def _rates(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -140,6 +161,12 @@ def _rates(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return charts.trailing_ranges(lines, [arguments.preset], end=charts.last_date(rates))
 
 
+def _dashboard(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Show every pair's price and rate charts and every anchor's map, as one table."""
+    currencies = read_currencies(spark, arguments.currencies)
+    return all_panels(_daily_table(spark, arguments), _rate_table(spark, arguments), currencies)
+
+
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a table current from arriving ticks or archives."""
     if arguments.job == "archives":
@@ -167,10 +194,13 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None]
     "ingest": (_ingest, "--warehouse --archives --latest-only"),
     "backfill": (_backfill, "--warehouse --catalog --rates --ticks --first-month --last-month"),
     "resume": (_resume, "--warehouse --ticks"),
+    "reload": (_reload, "--warehouse --month --ticks"),
+    "reconcile": (_reconcile, "--warehouse --feed --ticks --output"),
     "publish": (_publish, "--warehouse --url --properties --first-month --last-month"),
     "map": (_map, f"{_SOURCE} --currencies --anchor --between --rate-key --output"),
-    "prices": (_prices, f"{_SOURCE} --pairs --preset --output"),
+    "prices": (_prices, f"{_SOURCE} --pairs --preset --until --output"),
     "rates": (_rates, f"{_SOURCE} --currencies --pairs --preset --output"),
+    "dashboard": (_dashboard, f"{_SOURCE} --currencies --output"),
     "stream": (_stream, "job --warehouse --inbox --parquet --every"),
     "query": (_query, "name --data --output"),
 }

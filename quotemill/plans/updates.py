@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.file_names import is_tick_file_name, pair_and_month
 from quotemill.operators import daily
 from quotemill.operators.rates import monthly_rates, normalize_rates
 from quotemill.plans import serving
 from quotemill.plans.backfill import load_ticks
+from quotemill.sources.csv_files import list_tick_files, read_tick_files
 from quotemill.sources.tables import Table, Warehouse
 
 
@@ -17,6 +19,17 @@ def load_months(
     load_ticks(ticks.where(F.col("ym").between(first_month, last_month)), warehouse, load_no)
 
 
+def reload_month(tick_folder: str, warehouse: Warehouse, month: str, load_no: int) -> None:
+    """Load a month's (yyyyMM) well-named files again, in place of what they gave before.
+
+    A file that is now blank gives nothing. Streamed and merged ticks of that month stay.
+    """
+    spark, name = warehouse.spark, F.col("file_name")
+    chosen = is_tick_file_name(name) & (F.col("ym") == month)
+    files = list_tick_files(spark, tick_folder).withColumns(pair_and_month(name)).where(chosen)
+    load_ticks(read_tick_files(spark, tick_folder).where(chosen), warehouse, load_no, files)
+
+
 def is_late() -> Column:
     """Whether a dated tick came in another month's file."""
     return F.substring("tick_time", 1, 6) != F.col("ym")

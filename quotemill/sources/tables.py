@@ -100,9 +100,15 @@ class Table:
             return self.spark.read.schema(self.schema).parquet(f"{self.path}/_staged/{change}")
         return None
 
-    def read_merged(self, missing_ok: bool = False) -> DataFrame:
-        """Like `read`, but a merge that was interrupted shows either whole or not at all."""
-        rows = self.read(missing_ok)
+    def read_merged(
+        self, missing_ok: bool = False, partitions_of: DataFrame | None = None
+    ) -> DataFrame:
+        """Like `read`, but a merge that was interrupted shows either whole or not at all.
+
+        With `partitions_of`, other partitions are not opened, and show only if that merge has them.
+        """
+        narrowed = partitions_of is not None
+        rows = self.read_partitions_of(partitions_of) if narrowed else self.read(missing_ok)
         for change in self._at("_staged").children():
             if (staged := self._unpublished(change)) is not None:
                 partition = F.struct(*self.partition_by)
