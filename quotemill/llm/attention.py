@@ -18,6 +18,7 @@ from quotemill.llm import arrays
 
 _WINDOWS_PER_STEP = 1_536
 _LEAST_STEPS_PER_PASS = 24
+_PRODUCTS_PER_BLOCK = 1_000_000
 _LOGIT_RANGE = 30.0
 _WARM_UP_STEPS = 10
 
@@ -58,30 +59,49 @@ class Windows(NamedTuple):
     opens: np.ndarray
 
     def rows(self, index: np.ndarray | slice) -> "Windows":
-        return Windows(*(field[index] for field in self))
+        if isinstance(index, slice):
+            return Windows(*(field[index] for field in self))
+        return Windows(*(field.take(index, axis=0) for field in self))
 
 
-def _softmax(logits: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
-    """In place. Clipping and a product replace NumPy's reductions, which are slow on short rows."""
-    odds = np.exp(logits.clip(-_LOGIT_RANGE, _LOGIT_RANGE, out=logits), out=logits)
-    if mask is not None:
-        odds *= mask
-    odds *= (1 / (odds @ np.ones(odds.shape[1], odds.dtype)))[:, None]
+def _odds(logits: np.ndarray) -> np.ndarray:
+    """In place. Clipping replaces the subtraction of a maximum, which is slow on short rows."""
+    return np.exp(logits.clip(-_LOGIT_RANGE, _LOGIT_RANGE, out=logits), out=logits)
+
+
+def _softmax(logits: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    """In place. A product with ones gives every entry its row's sum, faster than broadcasting."""
+    odds = _odds(logits)
+    odds *= mask
+    odds /= _project(odds, np.ones((odds.shape[1],) * 2, odds.dtype))
     return odds
 
 
+def _project(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """`rows @ matrix`, in blocks small enough for BLAS to multiply without repacking them."""
+    matrix = np.ascontiguousarray(matrix)
+    product = np.empty((len(rows), matrix.shape[1]), rows.dtype)
+    step = max(1, _PRODUCTS_PER_BLOCK // matrix.size)
+    for at in range(0, len(rows), step):
+        np.matmul(rows[at : at + step], matrix, out=product[at : at + step])
+    return product
+
+
 def _choose(
     states: np.ndarray, weights: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """One softmax level: the targets' probabilities and, when learning, the states' gradient."""
-    probabilities = _softmax(states @ weights.T)
-    chosen = np.arange(0, probabilities.size, len(weights)) + targets
-    likelihoods = probabilities.take(chosen)
+    odds = _odds(_project(states, weights.T))
+    totals = odds @ np.ones(len(weights), odds.dtype)
+    chosen = np.arange(0, odds.size, len(weights)) + targets
+    own = odds.take(chosen)
     if gradient is None:
-        return likelihoods, None
-    probabilities.put(chosen, likelihoods - 1)
-    np.matmul(probabilities.T, states, out=gradient)
-    return likelihoods, probabilities @ weights
+        return own / totals, None
+    odds.put(chosen, own - totals)
+    # The odds are never normalised: dividing the narrow factors by their totals does the same.
+    divisors = totals.repeat(states.shape[1]).reshape(states.shape)
+    np.matmul(odds.T, states / divisors, out=gradient)
+    return own / totals, _project(odds, weights) / divisors
 
 
 class Network:
@@ -162,14 +182,14 @@ class Network:
 
         seen = weights.embedding.take(batch.inputs, axis=0)
         current = seen[:, stride:].reshape(-1, width)
-        queries = (current @ weights.query).reshape(count, stride, width)
+        queries = _project(current, weights.query).reshape(count, stride, width)
         scores = (queries @ seen.mT).reshape(count, -1)
         scores += weights.distance_bias[self._distances]
         mask = self._masks.take(batch.opens, axis=0).reshape(-1, 2 * stride)
         attention = _softmax(scores.reshape(mask.shape), mask).reshape(count, stride, -1)
         context = (attention @ seen).reshape(-1, width)
-        hidden = current @ weights.from_token
-        hidden += context @ weights.from_context
+        hidden = _project(current, weights.from_token)
+        hidden += _project(context, weights.from_context)
         active = hidden > 0
         # The first unit is constant, which makes the first output weights biases.
         active[:, 0] = False
@@ -184,7 +204,7 @@ class Network:
         d_hidden *= active
         grads.from_token[:] = current.T @ d_hidden
         grads.from_context[:] = context.T @ d_hidden
-        d_context = d_hidden @ weights.from_context.T
+        d_context = _project(d_hidden, weights.from_context.T)
         expected = (d_context * context) @ np.ones(width, vector.dtype)
         d_context = d_context.reshape(queries.shape)
         d_scores = d_context @ seen.mT
@@ -194,7 +214,8 @@ class Network:
         d_queries = (d_scores @ seen).reshape(-1, width)
         grads.query[:] = current.T @ d_queries
         d_seen = np.hstack([attention, d_scores]).mT @ np.hstack([d_context, queries])
-        d_current = d_hidden @ weights.from_token.T + d_queries @ weights.query.T
+        d_current = _project(d_hidden, weights.from_token.T)
+        d_current += _project(d_queries, weights.query.T)
         d_seen[:, stride:] += d_current.reshape(queries.shape)
         symbols = batch.inputs.ravel().astype(np.intp)
         # Seen as complex numbers, two columns are added up in one scatter.
