@@ -1,6 +1,7 @@
 """Nested Arrow arrays as flat NumPy values with row offsets, and batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -95,3 +96,14 @@ def pools(
             yield pool
     if held:
         yield pa.concat_batches(held)
+
+
+def releasing(task: Callable[..., Batches]) -> Callable[..., Batches]:
+    """Return a task's freed Arrow memory to the system, or its idle worker would keep it."""
+
+    @wraps(task)
+    def run(*inputs) -> Batches:
+        yield from task(*inputs)
+        pa.default_memory_pool().release_unused()
+
+    return run

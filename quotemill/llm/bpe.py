@@ -19,10 +19,15 @@ from quotemill.llm.documents import KEY, KEY_SCHEMA, join_by_key, keyed_texts
 from quotemill.llm.jobs import per_worker, store, temporary
 from quotemill.llm.subwords import SubwordEncoder, Vocabulary, read_vocabulary
 from quotemill.llm.words import count_words, positions_in, split_by_frequency, split_words
+from quotemill.session import session_settings
 
 # Handing a row to Python costs far more than a lookup, so a row takes several ids through the join.
 _IDS_PER_ROW = 8
-_ROWS_PER_POOL = 30_000
+_ROWS_PER_POOL = 10_000
+
+# A task that encodes and then decodes has two Python workers, so each must hold little at a time.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": arrays.CHUNK_BYTES * 3 // 4}
+_TEXT_BYTES = arrays.CHUNK_BYTES // 4
 
 
 def encode(docs: DataFrame, tokenizer_path: str, frequent_words: int = 500_000) -> DataFrame:
@@ -37,7 +42,10 @@ def encode(docs: DataFrame, tokenizer_path: str, frequent_words: int = 500_000)
     """
     vocabulary = read_vocabulary(tokenizer_path)
     texts = keyed_texts(docs)
-    with temporary(_word_table(texts, vocabulary)) as table:
+    with (
+        session_settings(docs.sparkSession, _SMALL_BATCHES),
+        temporary(_word_table(texts, vocabulary)) as table,
+    ):
         frequent, others = split_by_frequency(table, frequent_words)
         schema = f"{KEY_SCHEMA}, position int, word string"
         wanted = texts.mapInArrow(partial(_rare_words, frequent), schema)
@@ -56,6 +64,7 @@ def _word_table(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     spark = texts.sparkSession
     encoder = per_worker(spark, SubwordEncoder, vocabulary.definition, vocabulary.dtype)
 
+    @arrays.releasing
     def with_ids(batches: Batches) -> Batches:
         for batch in batches:
             yield batch.append_column("ids", encoder().encode_words(batch["word"]))
@@ -63,8 +72,9 @@ def _word_table(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return count_words(texts).mapInArrow(with_ids, "word string, uses long, ids binary")
 
 
+@arrays.releasing
 def _rare_words(frequent: Broadcast, batches: Batches) -> Batches:
-    for chunk in arrays.chunks(batches, "text"):
+    for chunk in arrays.chunks(batches, "text", _TEXT_BYTES):
         words = split_words(chunk["text"])
         is_rare = positions_in(words.distinct, frequent.value["word"]) < 0
         rare = np.flatnonzero(is_rare[words.codes])
@@ -77,21 +87,23 @@ def _rare_words(frequent: Broadcast, batches: Batches) -> Batches:
         )
 
 
+@arrays.releasing
 def _compress(batches: Batches) -> Batches:
     compress = zstandard.ZstdCompressor().compress
-    for chunk in arrays.chunks(batches, "text"):
+    for chunk in arrays.chunks(batches, "text", _TEXT_BYTES):
         texts = map(compress, chunk["text"].cast(pa.binary()).to_pylist())
         yield chunk.select(KEY).append_column("text", pa.array(texts, pa.binary()))
 
 
+@arrays.releasing
 def _assemble(frequent: Broadcast, dtype: str, batches: Batches) -> Batches:
     """Put the ids of the frequent and of the rare words at their positions."""
     decompress = zstandard.ZstdDecompressor().decompress
     plain = (
         chunk.set_column(len(KEY), "text", pa.array(map(decompress, chunk["text"].to_pylist())))
-        for chunk in arrays.chunks(batches, "text", arrays.CHUNK_BYTES // 4)
+        for chunk in arrays.chunks(batches, "text", _TEXT_BYTES // 3)
     )
-    for chunk in arrays.chunks(plain, "text"):
+    for chunk in arrays.chunks(plain, "text", _TEXT_BYTES):
         words = split_words(chunk["text"].view(pa.string()))
         sources = positions_in(words.distinct, frequent.value["word"])[words.codes]
         rare_ids = chunk["rare_ids"].flatten()
@@ -156,6 +168,7 @@ def _whole_rows(batches: Batches) -> Batches:
         yield pa.concat_batches(held)
 
 
+@arrays.releasing
 def _join_pieces(decoder: Decoder | None, batches: Batches) -> Batches:
     for batch in _whole_rows(batches):
         starts = np.flatnonzero(arrays.to_numpy(batch["row"].is_valid()))
