@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep warehouse tables current as data arrives.
 
 Ticks can come weeks late and none may be lost, so no job uses a watermark. Spark's state store
-holds only what the calendar bounds, such as one row per pair and day. What grows with the ticks
-lives in tables, of which a batch reads just the partitions it touches.
+would then never let go of anything, so state lives in tables, of which a batch reads just the
+partitions it touches.
 
 Each job returns a `DataStreamWriter`; choose a trigger and call `start()`. Its checkpoint lies in
 the warehouse, and every write can be replayed, so a job may be stopped or lost at any point.

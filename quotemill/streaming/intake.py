@@ -13,7 +13,7 @@ from quotemill.functions import clock
 from quotemill.operators import deliveries
 from quotemill.operators.ticks import distinct_quotes
 from quotemill.schemas import empty_frame
-from quotemill.sources.archives import INSPECTED, inspect_archives, unpack_members
+from quotemill.sources.archives import inspect_archives, unpack_members
 from quotemill.sources.csv_files import lines_per_month
 from quotemill.sources.storage import StoragePath, replacing
 from quotemill.sources.tables import Table, Warehouse
@@ -61,8 +61,19 @@ def read_unique_ticks(warehouse: Warehouse) -> DataFrame:
     return _unique_ticks(warehouse).read(missing_ok=True).select(*_TICK_KEY)
 
 
-def _archive_log(warehouse: Warehouse) -> Table:
-    return warehouse.table("archive_log", f"{INSPECTED}, batch BIGINT", partition_by=["batch"])
+def _landed_members(warehouse: Warehouse) -> Table:
+    schema = "digest STRING, pair STRING, line_count BIGINT, ym STRING, batch BIGINT"
+    return warehouse.table("landed_members", schema, partition_by=["ym", "batch"])
+
+
+def _report_unreadable(inspected: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+    """Add a batch's broken archives to the report. The first batch makes it even without any."""
+    broken = deliveries.unreadable(inspected)
+    if batch_id == 0 or not broken.isEmpty():
+        schema = f"{broken.schema.toNullable().toDDL()}, batch BIGINT"
+        log = warehouse.table("broken_archives", schema, partition_by=["batch"])
+        log.replace_partitions(broken.withColumn("batch", F.lit(batch_id)))
+        warehouse.report("unreadable_archives", log.read(missing_ok=True).drop("batch"))
 
 
 def landing_folder(warehouse: Warehouse) -> str:
@@ -73,18 +84,19 @@ def landing_folder(warehouse: Warehouse) -> str:
 def archive_intake_job(archives: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Land the tick files of each readable archive whose bytes have not been seen before.
 
-    The report `unreadable_archives` lists all the broken ones so far.
+    Copies of an archive hold the same files, so a batch is checked only against what has landed
+    for its own months. The report `unreadable_archives` lists all the broken ones so far.
     """
 
     def apply(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-        log = _archive_log(warehouse)
-        log.replace_partitions(inspect_archives(batch).withColumn("batch", F.lit(batch_id)))
-        logged = log.read()
-        warehouse.report("unreadable_archives", deliveries.unreadable(logged))
-        seen = logged.where(F.col("batch") < batch_id)
-        new = logged.where(F.col("batch") == batch_id).join(seen, "digest", "left_anti")
-
-        blocks = unpack_members(batch, deliveries.tick_members(deliveries.originals(new)))
+        inspected, landed = materialize(inspect_archives(batch)), _landed_members(warehouse)
+        _report_unreadable(inspected, batch_id, warehouse)
+        members = deliveries.tick_members(inspected)
+        seen = landed.read_partitions_of(members).where(F.col("batch") < batch_id)
+        new = materialize(deliveries.originals(members).join(seen, "digest", "left_anti"))
+        landed.replace_partitions(new.withColumn("batch", F.lit(batch_id)))
+
+        blocks = unpack_members(batch, new)
         rows = blocks.select("pair", "ym", F.lit(batch_id).alias("batch"), "text")
         replacing(rows.write.partitionBy("pair", "ym", "batch")).text(landing_folder(warehouse))
 
@@ -97,7 +109,8 @@ def read_intake_summary(warehouse: Warehouse) -> DataFrame:
     if not StoragePath(spark, landing).exists():
         return empty_frame(spark, "pair STRING, ym STRING, archives BIGINT, line_count BIGINT")
     sources = (
-        deliveries.tick_members(_archive_log(warehouse).read())
+        _landed_members(warehouse)
+        .read(missing_ok=True)
         .where(F.col("line_count") > 0)
         .groupBy("pair", "ym")
         .agg(F.count_distinct("digest").alias("archives"))

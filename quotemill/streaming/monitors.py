@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quotemill.cluster import materialize
 from quotemill.functions import clock, prices
 from quotemill.operators.currencies import with_countries
 from quotemill.operators.daily import daily_totals
@@ -11,7 +12,7 @@ from quotemill.operators.sessions import join_across_midnight, join_within_days,
 from quotemill.operators.ticks import clean_ticks, slot_closes
 from quotemill.plans import serving
 from quotemill.sources.tables import Table, Warehouse
-from quotemill.streaming.runtime import for_each_batch
+from quotemill.streaming.runtime import Period, for_each_batch, period_start
 
 
 def daily_stats_job(ticks: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -77,12 +78,26 @@ def read_quote_board(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _alerts(warehouse: Warehouse) -> Table:
+def _windows(warehouse: Warehouse, name: str) -> Table:
     schema = (
         "pair STRING, window_start TIMESTAMP_NTZ, ticks BIGINT, low_mid DOUBLE, high_mid DOUBLE, "
-        "move_percent DOUBLE, year INT"
+        "move_percent DOUBLE, period DATE"
+    )
+    return warehouse.table(name, schema, partition_by=["period"], sort_by=["window_start"])
+
+
+def _widen_ranges(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return (
+        stored.drop("move_percent")
+        .unionByName(new)
+        .groupBy("pair", "window_start", "period")
+        .agg(
+            F.sum("ticks").alias("ticks"),
+            F.min("low_mid").alias("low_mid"),
+            F.max("high_mid").alias("high_mid"),
+        )
+        .withColumn("move_percent", prices.percent_growth(F.col("low_mid"), F.col("high_mid")))
     )
-    return warehouse.table("alerts", schema, partition_by=["year"], sort_by=["window_start"])
 
 
 def move_alerts_job(
@@ -91,34 +106,37 @@ def move_alerts_job(
     at_least_percent: float = 0.5,
     length: str = "15 minutes",
     every: str = "5 minutes",
+    period: Period = "month",
 ) -> DataStreamWriter:
     """Upsert an alert for each sliding window in which a pair's mid ranges widely.
 
     Further ticks can only widen a window's range, so an alert is updated but never withdrawn.
+    As no window ever closes, ranges are kept in a table and not in the state store. A batch opens
+    only its own periods, which hold one row per pair and window however busy the feed is.
     """
-    alerts = (
-        clean_ticks(ticks)
-        .withColumn("quoted_at", clock.timestamp_of(F.col("millis")))
-        .groupBy("pair", F.window("quoted_at", length, every))
-        .agg(
-            F.count("*").alias("ticks"),
-            F.min("mid").alias("low_mid"),
-            F.max("mid").alias("high_mid"),
-        )
-        .withColumn("move_percent", prices.percent_growth(F.col("low_mid"), F.col("high_mid")))
-        .where(F.col("move_percent") >= at_least_percent)
-        .withColumns({"window_start": F.col("window.start"), "year": F.year("window.start")})
-        .drop("window")
-    )
 
-    def apply(changed: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-        _alerts(warehouse).upsert(batch_id, changed, key=["pair", "window_start"])
+    def apply(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+        arrived = materialize(
+            clean_ticks(batch)
+            .withColumn("quoted_at", clock.timestamp_of(F.col("millis")))
+            .groupBy("pair", F.window("quoted_at", length, every)["start"].alias("window_start"))
+            .agg(
+                F.count("*").alias("ticks"),
+                F.min("mid").alias("low_mid"),
+                F.max("mid").alias("high_mid"),
+            )
+            .withColumn("period", period_start(F.col("window_start").cast("date"), period))
+        )
+        ranges = _windows(warehouse, "window_ranges")
+        ranges.merge(batch_id, arrived, _widen_ranges)
+        wide = ranges.read_partitions_of(arrived).where(F.col("move_percent") >= at_least_percent)
+        _windows(warehouse, "alerts").upsert(batch_id, wide, key=["pair", "window_start"])
 
-    return for_each_batch(alerts, warehouse, "alerts", apply)
+    return for_each_batch(ticks, warehouse, "alerts", apply)
 
 
 def read_move_alerts(warehouse: Warehouse) -> DataFrame:
-    return _alerts(warehouse).read(missing_ok=True).drop("year")
+    return _windows(warehouse, "alerts").read_merged(missing_ok=True).drop("period")
 
 
 def _sessions(warehouse: Warehouse) -> Table:

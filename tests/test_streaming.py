@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotemill import schemas
+from quotemill.sources.csv_files import lines_per_month
 from quotemill.sources.tables import Table
 from quotemill.streaming import intake, matching, monitors
 from quotemill.streaming.runtime import catch_up, read_inbox
@@ -97,6 +98,17 @@ def test_an_alert_can_arise_from_ticks_of_different_batches(run, warehouse):
     }
 
 
+def test_an_alert_can_span_the_turn_of_a_year(run, warehouse):
+    run(
+        monitors.move_alerts_job,
+        ticks=[[quote("2020-01-01 00:04", 2, 2), JUNK], [quote("2019-12-31 23:50", 1, 1)]],
+    )
+    assert rows_of(monitors.read_move_alerts(warehouse)) == {
+        ("AAABBB", at("2019-12-31 23:50"), 2, 1, 2, 100): 1
+    }
+    assert not Path(warehouse.folder("checkpoints/alerts/state")).exists()
+
+
 def test_a_late_tick_joins_two_sessions(run, warehouse):
     times = ["2019-12-31 23:56", "2020-01-01 00:06", "2020-01-01 00:11:00.001"]
     run(
@@ -158,6 +170,7 @@ def test_probes_match_ticks_that_came_before_or_after_them(run, warehouse):
 @pytest.mark.parametrize(
     ("job", "inputs"),
     [
+        (partial(monitors.move_alerts_job, at_least_percent=0, period="day"), ["ticks"]),
         (monitors.sessions_job, ["ticks"]),
         (intake.unique_ticks_job, ["ticks"]),
         (matching.probe_matching_job, ["price_probes", "ticks"]),
@@ -177,3 +190,22 @@ def test_a_batch_of_one_tick_leaves_other_days_unread(spark, warehouse, tmp_path
     for file in history:
         file.write_text("corrupted on purpose, so that reading it fails")
     assert deliver("2020-06-10 10:00") > history
+
+
+def test_a_batch_of_archives_leaves_other_months_unread(spark, warehouse, tmp_path):
+    schema, inbox = schemas.DATASETS["tick_archives"], tmp_path / "inbox"
+
+    def deliver(archive_id, ym):
+        row = archive_id, "x.zip", at("2020-03-01"), zipped({csv_name("AAABBB", ym): "a,1,2"})
+        pq.write_to_dataset(arrow_table(schema, [row]), inbox)
+        catch_up(intake.archive_intake_job(read_inbox(spark, str(inbox), schema), warehouse))
+
+    deliver(1, "202001")
+    assert warehouse.read_report("unreadable_archives").isEmpty()
+    for file in Path(warehouse.root).rglob("*.parquet"):
+        file.write_text("corrupted on purpose, so that reading it fails")
+    deliver(2, "202002")
+    deliver(3, "202002")
+    assert rows_of(lines_per_month(spark, intake.landing_folder(warehouse))) == Counter(
+        ("AAABBB", ym, 1) for ym in ("202001", "202002")
+    )
