@@ -4,13 +4,15 @@ Lines land as they were delivered. Use one of the two jobs per warehouse: they d
 several downloads of a month add up or supersede each other.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.cluster import materialize
 from quotemill.operators import deliveries
 from quotemill.sources.archives import inspect_archives, unpack_members
-from quotemill.sources.csv_files import lines_per_month
+from quotemill.sources.csv_files import lines_per_month, list_tick_parts, write_tick_blocks
 from quotemill.sources.storage import replacing
 from quotemill.sources.tables import Table, Warehouse
 
@@ -23,10 +25,23 @@ def _inspect_and_report(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     return inspected
 
 
-def _land(archives: DataFrame, chosen: DataFrame, warehouse: Warehouse, folders: list[str]) -> None:
-    """Each task writes what it unpacked, so the unpacked ticks are never shuffled."""
-    blocks = unpack_members(archives, chosen).select(*folders, "text")
-    replacing(blocks.write.partitionBy(*folders)).text(warehouse.landing)
+def _bundle_log(warehouse: Warehouse) -> Table:
+    """Which archives each call set out to land, and the `bundle` that names its subfolders."""
+    return warehouse.table("bundles", "pair STRING, ym STRING, bundle STRING, digest STRING")
+
+
+def _landed(warehouse: Warehouse) -> DataFrame:
+    """The `digest` of every archive in the landing folder, per pair and month.
+
+    A logged archive counts only where its subfolder exists, so what an interrupted call left out
+    lands later. A subfolder that is not in the log holds the one archive that it is named after.
+    """
+    present = list_tick_parts(warehouse.spark, warehouse.landing, "digest")
+    return (
+        present.withColumnRenamed("digest", "bundle")
+        .join(_bundle_log(warehouse).read(missing_ok=True), [*_PAIR_MONTH, "bundle"], "left")
+        .select(*_PAIR_MONTH, F.coalesce("digest", "bundle").alias("digest"))
+    )
 
 
 def ingest_archives(
@@ -34,8 +49,9 @@ def ingest_archives(
 ) -> None:
     """Land the tick files of all readable archives, or only those that a `manifest` expects.
 
-    Each archive lands under its own digest. So byte-identical ones count once and different ones of
-    a pair and month add up, in one call or over many. Reports `unreadable_archives`.
+    Byte-identical archives count once and different ones of a pair and month add up, in one call or
+    over many. A call bundles its new archives into one subfolder per pair and month, as a file for
+    each would cost more than its ticks. One call at a time. Reports `unreadable_archives`.
     """
     originals = deliveries.originals(_inspect_and_report(archives, warehouse))
     if manifest is None:
@@ -43,7 +59,12 @@ def ingest_archives(
     else:
         expected = F.col("file_name") == manifest["csv_name"]
         chosen = deliveries.members(originals).join(manifest, expected, "left_semi")
-    _land(archives, chosen, warehouse, [*_PAIR_MONTH, "digest"])
+    new = materialize(chosen.join(_landed(warehouse), [*_PAIR_MONTH, "digest"], "left_anti"))
+    bundle = F.lit(uuid.uuid4().hex)
+    if not new.isEmpty():
+        _bundle_log(warehouse).append(new.withColumn("bundle", bundle))
+    blocks = unpack_members(archives, new).withColumn("digest", bundle)
+    write_tick_blocks(blocks, warehouse.landing, "digest")
 
 
 def _delivery_log(warehouse: Warehouse) -> Table:
@@ -64,7 +85,9 @@ def ingest_latest(archives: DataFrame, warehouse: Warehouse) -> None:
     logged = log.read(missing_ok=True)
     log.append(offered.select(*logged.columns).distinct().join(logged, key, "left_anti"))
     winners = offered.join(deliveries.latest_deliveries(log.read()), key, "left_semi")
-    _land(archives, winners, warehouse, _PAIR_MONTH)
+    # A pair-month has one winner, so each task can write what it unpacked without a shuffle.
+    blocks = unpack_members(archives, winners).select(*_PAIR_MONTH, "text")
+    replacing(blocks.write.partitionBy(*_PAIR_MONTH)).text(warehouse.landing)
 
 
 def landed_deliveries(warehouse: Warehouse) -> DataFrame:

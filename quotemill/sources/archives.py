@@ -28,6 +28,7 @@ INSPECTED = (
 )
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_UNPACKED = "archive_id BIGINT, digest STRING, file_name STRING, block_no BIGINT, text STRING"
 _BLOCK_BYTES = 1 << 20
 _BLOCKS_PER_BATCH = 32
 _FILLED_LINE = re.compile(rb"^ *[^ \n]", re.MULTILINE)
@@ -120,11 +121,12 @@ def _wanted_blocks(batch: pa.RecordBatch) -> Iterator[dict]:
         with zipfile.ZipFile(io.BytesIO(row["content"])) as archive:
             for member in archive.infolist():
                 if member.filename in row["wanted"]:
-                    for block in _blocks(archive, member):
+                    for block_no, block in enumerate(_blocks(archive, member)):
                         yield {
                             "archive_id": row["archive_id"],
                             "digest": row["digest"],
                             "file_name": member.filename,
+                            "block_no": block_no,
                             "text": block.removesuffix(b"\n").decode(errors="replace"),
                         }
 
@@ -145,7 +147,7 @@ def unpack_members(archives: DataFrame, chosen: DataFrame) -> DataFrame:
     return (
         _on_all_cores(archives.select("archive_id", "content"))
         .join(broadcast_if_small(materialize(wanted)), "archive_id")
-        .mapInArrow(_unpack, "archive_id BIGINT, digest STRING, file_name STRING, text STRING")
+        .mapInArrow(_unpack, _UNPACKED)
         .withColumns(file_names.pair_and_month(F.col("file_name")))
     )
 

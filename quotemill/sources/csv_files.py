@@ -11,7 +11,7 @@ from quotemill.functions import file_names
 from quotemill.functions.lines import CSV_DIALECT, is_blank, with_fields
 from quotemill.functions.pairs import is_pair_code
 from quotemill.operators.ticks import with_tick_fields
-from quotemill.sources.storage import balanced_writer, listing, replacing
+from quotemill.sources.storage import StoragePath, balanced_writer, listing, replacing
 
 
 def _identified(scan: DataFrame) -> DataFrame:
@@ -38,11 +38,21 @@ def read_tick_files(spark: SparkSession, folder: str, as_stream: bool = False) -
     return ticks.select("file_name", "pair", "ym", "tick_time", "bid", "ask")
 
 
+def _files_in(spark: SparkSession, folder: str) -> DataFrame:
+    with listing(spark):
+        return spark.read.format("binaryFile").load(folder)
+
+
 def list_tick_files(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct `file_name`s of a tick folder. No file is opened."""
-    with listing(spark):
-        files = spark.read.format("binaryFile").load(folder)
-    return _identified(files).select("file_name").distinct()
+    return _identified(_files_in(spark, folder)).select("file_name").distinct()
+
+
+def list_tick_parts(spark: SparkSession, folder: str, part: str) -> DataFrame:
+    """The `pair=/ym=/<part>=` subfolders that hold files, if there are any. No file is opened."""
+    if StoragePath(spark, folder).exists() and part in (files := _files_in(spark, folder)).columns:
+        return files.select("pair", "ym", part).distinct()
+    return schemas.empty_frame(spark, f"pair STRING, ym STRING, {part} STRING")
 
 
 def lines_per_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +74,19 @@ def write_tick_files(ticks: DataFrame, folder: str) -> None:
         replacing(writer).options(**CSV_DIALECT).csv(folder)
 
 
+def write_tick_blocks(blocks: DataFrame, folder: str, part: str) -> None:
+    """Write unpacked blocks under `pair=/ym=/<part>=`, replacing the subfolders they belong to.
+
+    A subfolder's members share its files, whose number goes by their bytes alone.
+    """
+    # Readers skip a byte-order mark only at the start of a file, where a member may no longer be.
+    text, subfolders = F.col("text"), ["pair", "ym", part]
+    is_marked = (F.col("block_no") == 0) & text.startswith("\ufeff")
+    unmarked = F.when(is_marked, F.substr(text, F.lit(2))).otherwise(text).alias("text")
+    with balanced_writer(blocks.select(*subfolders, unmarked), subfolders) as writer:
+        replacing(writer).text(folder)
+
+
 def _read_with_header(spark: SparkSession, path: str, schema: str) -> DataFrame:
     # Spark's CSV reader fails on a line of very many fields, so it only drops each file's header.
     whole_lines = {**CSV_DIALECT, "sep": "\x1f\x1e\x1d", "quote": "", "header": True}

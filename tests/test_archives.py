@@ -5,19 +5,23 @@ import re
 import zipfile
 from collections import Counter, defaultdict
 from datetime import datetime
+from hashlib import sha256
 from itertools import permutations
+from pathlib import Path
 
 import pytest
 
 from quotemill import schemas
-from quotemill.plans import ingest
+from quotemill.plans import backfill, ingest
 from quotemill.queries import loads
 from quotemill.queries.quality import archive_integrity_audit
 from quotemill.queries.sql import COMMON, STATS
 from quotemill.sources.csv_files import read_tick_files
+from quotemill.sources.tables import Table
 from tests import odd_market
 from tests.builders import csv_name, frame, rows_of, with_failed_checksum, zip_name, zipped
 from tests.comparison import assert_matches_sql, duck
+from tests.failures import Interrupted, interrupted_after
 
 TICK_MEMBER = re.compile(r"DAT_ASCII_([A-Z]{6})_T_([0-9]{6})\.csv")
 JANUARY = csv_name("AAABBB", "202001")
@@ -167,3 +171,57 @@ def test_archives_of_one_month_add_up_over_separate_runs(spark, warehouse):
     for text in ("a,1,2", "b,1,2", "a,1,2"):
         ingest.ingest_archives(archives(spark, zipped({JANUARY: text})), warehouse)
     assert landed_times(warehouse) == {("a",): 1, ("b",): 1}
+
+
+def many_archives(spark, texts):
+    """One made-up download of the same month for each text."""
+    rows = [
+        (number, "download.zip", datetime(2020, 2, 1), zipped({JANUARY: text}))
+        for number, text in enumerate(texts)
+    ]
+    return frame(spark, schemas.ARCHIVES, rows)
+
+
+def landed_files(warehouse):
+    return set(Path(warehouse.landing).rglob("part-*"))
+
+
+def test_a_month_of_many_small_archives_is_loaded_from_one_file(spark, warehouse):
+    catalog = frame(spark, schemas.PAIR_CATALOG, [("AAABBB",)])
+    texts = [f"20200102 100000000,{bid},50" for bid in range(41)]
+    for _ in range(2):
+        backfill.backfill_from_archives(catalog, many_archives(spark, texts), warehouse)
+        days = warehouse.daily.read().select("min_bid", "max_bid", "avg_bid")
+        assert rows_of(days) == {(0, 40, 20): 1}
+        assert len(landed_files(warehouse)) == 1
+
+
+def test_an_interrupted_ingest_loses_and_doubles_nothing(spark, warehouse):
+    first, second = zipped({JANUARY: "a,1,2"}), zipped({JANUARY: "b,1,2"})
+    with interrupted_after(Table, "append"), pytest.raises(Interrupted):
+        ingest.ingest_archives(archives(spark, first, second), warehouse)
+    ingest.ingest_archives(archives(spark, second), warehouse)
+    ingest.ingest_archives(archives(spark, first, second), warehouse)
+    assert landed_times(warehouse) == {("a",): 1, ("b",): 1}
+
+
+def test_an_archive_landed_under_its_own_digest_does_not_land_again(spark, warehouse):
+    first, second = zipped({JANUARY: "a,1,2"}), zipped({JANUARY: "b,1,2"})
+    folder = Path(warehouse.landing, f"pair=AAABBB/ym=202001/digest={sha256(first).hexdigest()}")
+    folder.mkdir(parents=True)
+    (folder / "part-0.txt").write_text("a,1,2\n")
+    ingest.ingest_archives(archives(spark, first, second), warehouse)
+    assert landed_times(warehouse) == {("a",): 1, ("b",): 1}
+
+
+def test_members_that_a_manifest_left_out_can_land_later(spark, warehouse):
+    both = archives(spark, zipped({JANUARY: "a,1,2", csv_name("AAABBB", "202002"): "b,1,2"}))
+    ingest.ingest_archives(both, warehouse, frame(spark, "csv_name STRING", [(JANUARY,)]))
+    ingest.ingest_archives(both, warehouse)
+    assert landed_times(warehouse) == {("a",): 1, ("b",): 1}
+
+
+def test_a_byte_order_mark_is_skipped_at_the_start_of_each_member(spark, warehouse):
+    texts = ["\ufeffa,1,2", "\ufeffb,1,2\n\ufeffc,1,2"]
+    ingest.ingest_archives(many_archives(spark, texts), warehouse)
+    assert landed_times(warehouse) == {("a",): 1, ("b",): 1, ("\ufeffc",): 1}
