@@ -14,8 +14,8 @@ from quotemill.operators import deliveries
 from quotemill.operators.ticks import distinct_quotes
 from quotemill.schemas import empty_frame
 from quotemill.sources.archives import inspect_archives, unpack_members
-from quotemill.sources.csv_files import lines_per_month
-from quotemill.sources.storage import StoragePath, replacing
+from quotemill.sources.csv_files import lines_per_month, write_tick_blocks
+from quotemill.sources.storage import StoragePath
 from quotemill.sources.tables import Table, Warehouse
 from quotemill.streaming.runtime import Period, for_each_batch, period_start
 
@@ -96,9 +96,8 @@ def archive_intake_job(archives: DataFrame, warehouse: Warehouse) -> DataStreamW
         new = materialize(deliveries.originals(members).join(seen, "digest", "left_anti"))
         landed.replace_partitions(new.withColumn("batch", F.lit(batch_id)))
 
-        blocks = unpack_members(batch, new)
-        rows = blocks.select("pair", "ym", F.lit(batch_id).alias("batch"), "text")
-        replacing(rows.write.partitionBy("pair", "ym", "batch")).text(landing_folder(warehouse))
+        blocks = unpack_members(batch, new).withColumn("batch", F.lit(batch_id))
+        write_tick_blocks(blocks, landing_folder(warehouse), "batch")
 
     return for_each_batch(archives, warehouse, "archive_intake", apply)
 

@@ -225,3 +225,13 @@ def test_a_byte_order_mark_is_skipped_at_the_start_of_each_member(spark, warehou
     texts = ["\ufeffa,1,2", "\ufeffb,1,2\n\ufeffc,1,2"]
     ingest.ingest_archives(many_archives(spark, texts), warehouse)
     assert landed_times(warehouse) == {("a",): 1, ("b",): 1, ("\ufeffc",): 1}
+
+
+def test_overlapping_runs_add_one_file_for_their_new_archives(spark, warehouse):
+    texts, files = [f"{number},1,2" for number in range(30)], []
+    for offered in (texts[:20], texts[10:], texts):
+        ingest.ingest_archives(many_archives(spark, offered), warehouse)
+        files.append(landed_files(warehouse))
+    assert list(map(len, files)) == [1, 2, 2]
+    assert files[0] < files[1] == files[2]
+    assert landed_times(warehouse) == {(str(number),): 1 for number in range(30)}

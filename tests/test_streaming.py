@@ -209,3 +209,13 @@ def test_a_batch_of_archives_leaves_other_months_unread(spark, warehouse, tmp_pa
     assert rows_of(lines_per_month(spark, intake.landing_folder(warehouse))) == Counter(
         ("AAABBB", ym, 1) for ym in ("202001", "202002")
     )
+
+
+def test_a_batch_of_small_archives_lands_as_one_file_per_month(spark, warehouse, tmp_path):
+    schema, inbox = schemas.DATASETS["tick_archives"], tmp_path / "inbox"
+    name = csv_name("AAABBB", "202001")
+    rows = [(n, "x.zip", at("2020-03-01"), zipped({name: f"{n},1,2"})) for n in range(20)]
+    pq.write_to_dataset(arrow_table(schema, rows), inbox)
+    catch_up(intake.archive_intake_job(read_inbox(spark, str(inbox), schema), warehouse))
+    assert rows_of(intake.read_intake_summary(warehouse)) == {("AAABBB", "202001", 20, 20): 1}
+    assert len(list(Path(intake.landing_folder(warehouse)).rglob("part-*"))) == 1
