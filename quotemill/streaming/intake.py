@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quotemill.cluster import broadcast_if_small, materialize
 from quotemill.functions import clock
 from quotemill.operators import deliveries
-from quotemill.operators.ticks import distinct_quotes
+from quotemill.operators.ticks import clean_ticks
 from quotemill.schemas import empty_frame
 from quotemill.sources.archives import inspect_archives, unpack_members
 from quotemill.sources.csv_files import lines_per_month, write_tick_blocks
@@ -27,31 +27,48 @@ def _unique_ticks(warehouse: Warehouse) -> Table:
     return warehouse.table("unique_ticks", schema, ["period", "batch"], sort_by=["quoted_at"])
 
 
+def _stored_near(arrived: DataFrame, table: Table, period: Period) -> DataFrame:
+    """The stored ticks between the first and the last `arrived` one of the same pair and day."""
+    time = F.col("quoted_at")
+    spans = materialize(
+        arrived.groupBy(F.col("pair").alias("of_pair"), time.cast("date").alias("day")).agg(
+            F.min(time).alias("first"), F.max(time).alias("last")
+        )
+    )
+    stored = table.read_partitions_of(
+        spans.select(period_start(F.col("day"), period).alias("period"))
+    )
+    is_inside = [
+        F.col("pair") == F.col("of_pair"),
+        time.cast("date") == F.col("day"),
+        time.between(F.col("first"), F.col("last")),
+    ]
+    return stored.join(broadcast_if_small(spans), is_inside, "left_semi")
+
+
 def unique_ticks_job(
     ticks: DataFrame, warehouse: Warehouse, period: Period = "day"
 ) -> DataStreamWriter:
     """Append each clean tick the first time it is seen.
 
     `dropDuplicates` would keep every tick in the state store for ever. The table already holds
-    them, so a batch is checked against the stored ticks of its own pairs and minutes.
+    them, so a batch is checked against the stored ticks of its own pairs and days. One aggregation
+    folds its copies and drops what is stored.
     """
 
     def apply(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-        table, millis = _unique_ticks(warehouse), F.col("millis")
-        arrived = materialize(
-            distinct_quotes(batch)
-            .withColumn("quoted_at", clock.timestamp_of(millis))
-            .select(*_TICK_KEY, period_start(clock.date_of(millis), period).alias("period"))
-        )
-        minute = (60 * F.hour("quoted_at") + F.minute("quoted_at")).alias("minute")
-        minutes = materialize(arrived.select("pair", "period", minute).distinct())
-        seen = (
-            table.read_partitions_of(minutes)
-            .where(F.col("batch") < batch_id)
-            .select("*", minute)
-            .join(broadcast_if_small(minutes), minutes.columns, "left_semi")
+        table, quoted_at = _unique_ticks(warehouse), clock.timestamp_of(F.col("millis"))
+        arrived = clean_ticks(batch).withColumn("quoted_at", quoted_at).select(*_TICK_KEY)
+        rows = arrived.withColumn("is_new", F.lit(True))
+        if batch_id > 0:
+            seen = _stored_near(arrived, table, period).where(F.col("batch") < batch_id)
+            rows = rows.union(seen.select(*_TICK_KEY, F.lit(False)))
+        new = (
+            rows.groupBy(*_TICK_KEY)
+            .agg(F.every("is_new").alias("is_new"))
+            .where("is_new")
+            .withColumn("period", period_start(F.col("quoted_at").cast("date"), period))
         )
-        new = arrived.join(seen, _TICK_KEY, "left_anti")
         table.replace_partitions(new.withColumn("batch", F.lit(batch_id)))
 
     return for_each_batch(ticks, warehouse, "unique_ticks", apply)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotemill import schemas
+from quotemill.cluster import materialize
 from quotemill.sources.csv_files import lines_per_month
 from quotemill.sources.tables import Table
 from quotemill.streaming import intake, matching, monitors
@@ -219,3 +220,22 @@ def test_a_batch_of_small_archives_lands_as_one_file_per_month(spark, warehouse,
     catch_up(intake.archive_intake_job(read_inbox(spark, str(inbox), schema), warehouse))
     assert rows_of(intake.read_intake_summary(warehouse)) == {("AAABBB", "202001", 20, 20): 1}
     assert len(list(Path(intake.landing_folder(warehouse)).rglob("part-*"))) == 1
+
+
+@pytest.mark.parametrize("period", ["day", "month"])
+def test_spotting_repeats_sets_aside_one_row_per_pair_and_day(run, warehouse, monkeypatch, period):
+    sizes = []
+
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(intake, "materialize", counted)
+    times = [f"2020-03-08 {hour:02d}:30" for hour in range(24)]
+    ticks = [quote(time, 1, 2) for time in times]
+    run(partial(intake.unique_ticks_job, period=period), ticks=[ticks[:8] + ticks[-8:], ticks * 2])
+    assert rows_of(intake.read_unique_ticks(warehouse)) == Counter(
+        ("AAABBB", at(time), 1, 2) for time in times
+    )
+    assert max(sizes) == 1
